@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowvigil.functions.columns import packet_size, source_bin, time_bucket
+from flowvigil.functions.columns import packet_size, source_bin, synthetic_timestamp, time_bucket
 from flowvigil.operators import alerts as alert_ops
 from flowvigil.operators import cleaning, features, iforest, ordering, summaries, verdicts
 from flowvigil.schema import (
@@ -26,7 +26,9 @@ from flowvigil.schema import (
     TOP_ALERTS,
     WIDE_FEATURES,
 )
+from flowvigil.plans import stages
 from flowvigil.session import ensure_checkpoint_dir, new_run_dir
+from flowvigil.sources import flows, jdbc, tables, uploads
 from flowvigil.sources.tables import TableStore, read_input
 
 
@@ -42,7 +44,10 @@ def _store(spark: SparkSession, data_dir: str, name: str) -> TableStore:
     return TableStore(
         spark,
         new_run_dir(spark, name),
-        sources={"loaded_traffic": f"{data_dir.rstrip('/')}/traffic_log.parquet"},
+        sources={
+            "loaded_traffic": f"{data_dir.rstrip('/')}/traffic_log.parquet",
+            "raw_traffic": f"{data_dir.rstrip('/')}/traffic_log.parquet",
+        },
     )
 
 
@@ -346,3 +351,131 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, time span and column count of the loaded traffic."""
     return summaries.ingest_summary(_traffic(spark, data_dir))
+
+
+# -- flow exports ---------------------------------------------------------------------
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "flow_records")
+
+
+def row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gapless 1-based ids of distinct export lines in file order."""
+    lines = flows.distinct_lines(_records(spark, data_dir).select("file_name", "line_no"))
+    return flows.row_ids(lines).select("file_name", "line_no", "row_id")
+
+
+def synthetic_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The synthetic clock of every distinct export line: one second per line in file order."""
+    return row_ids(spark, data_dir).select(
+        "file_name", "line_no", synthetic_timestamp("row_id").alias("timestamp")
+    )
+
+
+def redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines that arrived more than once, with their number of copies."""
+    return flows.redelivery_audit(_records(spark, data_dir))
+
+
+def late_flow_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines stamped over ten minutes before earlier lines of their file, stored as ``late_flows``."""
+    store = _store(spark, data_dir, "late")
+    return store.replace(flows.late_flows(_records(spark, data_dir)), "late_flows")
+
+
+def ingest_flow_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the export files into ``raw_traffic``; the load report is stored beside it."""
+    store = _store(spark, data_dir, "ingest")
+    report = stages.ingest_stage(_records(spark, data_dir), store)
+    store.replace(report, "ingest_summary")
+    return store.scan("raw_traffic")
+
+
+def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean rows as ``raw_traffic`` twice over a table of other rows and columns."""
+    store = _store(spark, data_dir, "replace")
+    store.replace(spark.range(3).withColumnRenamed("id", "old_column"), "raw_traffic")
+    for _ in range(2):
+        cleaned = cleaning.clean_flows(store.scan("loaded_traffic").select(*RAW_TRAFFIC_COLUMNS))
+        store.replace(cleaned, "raw_traffic")
+    return store.scan("raw_traffic")
+
+
+def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the stored table ``traffic_log`` by name, failing clearly when it is missing."""
+    store = TableStore(spark, new_run_dir(spark, "scan"),
+                       sources={"traffic_log": f"{data_dir.rstrip('/')}/traffic_log.parquet"})
+    return store.scan("traffic_log")
+
+
+def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns, types and sizes of the stored traffic table."""
+    return tables.table_profile(_traffic(spark, data_dir))
+
+
+def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the traffic table to a CSV folder and report the rows written."""
+    out = f"{new_run_dir(spark, 'export')}/traffic_log_csv"
+    return tables.csv_export(_traffic(spark, data_dir), out, "traffic_log")
+
+
+def db_type_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Target database column types for the tables to publish."""
+    named = {name: read_input(spark, data_dir, name) for name in ("traffic_log", "detector_verdicts", "detector_runs")}
+    return jdbc.type_mapping(spark, named)
+
+
+# -- CSV uploads -------------------------------------------------------------------------
+def _upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "flow_csv_lines")
+
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text of every flow field of every uploaded line, bound by header name."""
+    return uploads.csv_scan(_upload_lines(spark, data_dir))
+
+
+def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded lines in the typed flow schema; unreadable values are null."""
+    return uploads.conform_schema(uploads.csv_scan(_upload_lines(spark, data_dir)))
+
+
+def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each upload's header: missing, unknown and reordered columns, and acceptance."""
+    return uploads.header_check(_upload_lines(spark, data_dir))
+
+
+def csv_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per upload: data, blank and short lines and unreadable fields."""
+    return uploads.line_audit(_upload_lines(spark, data_dir))
+
+
+def ingest_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted uploads as ``raw_traffic``; rejected files are stored with the reason."""
+    store = _store(spark, data_dir, "uploads")
+    lines = _upload_lines(spark, data_dir)
+    store.replace(uploads.rejected_files(lines), "rejected_uploads")
+    raw = store.replace(uploads.ingest_uploads(lines), "raw_traffic")
+    store.replace(summaries.label_distribution(raw), "label_distribution")
+    store.replace(summaries.ingest_summary(raw), "ingest_summary")
+    return raw
+
+
+# -- stages --------------------------------------------------------------------------------
+def feature_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature stage alone over the loaded traffic; returns the processed traffic."""
+    store = _store(spark, data_dir, "feature-stage")
+    stages.feature_stage(store)
+    return store.scan("processed_traffic")
+
+
+def detection_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detection stage alone over processed traffic built from the loaded traffic."""
+    store, processed = _processed(spark, data_dir, "detection-stage")
+    store.replace(processed, "processed_traffic")
+    return stages.detection_stage(store)
+
+
+def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest, feature and detection stages from the export files; one row of counts."""
+    store = _store(spark, data_dir, "full-run")
+    return stages.full_run(_records(spark, data_dir), store)

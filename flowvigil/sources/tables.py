@@ -65,8 +65,10 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 class TableStore:
     """Named, versioned Parquet tables under one root folder.
 
-    ``sources`` maps names to existing Parquet paths that are read as they are
-    (for example the loaded traffic handed in by an upstream system).
+    ``sources`` maps names to existing Parquet paths that serve as a table's
+    first version (for example the loaded traffic handed in by an upstream
+    system).  Replacing such a table stores a new version in the store; the
+    source path itself is never written.
     """
 
     def __init__(self, spark: SparkSession, root: str, sources: dict[str, str] | None = None):
@@ -87,10 +89,18 @@ class TableStore:
         return done
 
     def current_path(self, name: str) -> str | None:
-        if name in self.sources:
-            return self.sources[name] if path_exists(self.spark, self.sources[name]) else None
         versions = self._versions(name)
-        return f"{self.table_dir(name)}/{versions[-1]}" if versions else None
+        if versions:
+            return f"{self.table_dir(name)}/{versions[-1]}"
+        if name in self.sources and path_exists(self.spark, self.sources[name]):
+            return self.sources[name]
+        return None
+
+    def versions(self, name: str) -> list[str]:
+        """Paths of every readable version of ``name``, oldest first."""
+        stored = [f"{self.table_dir(name)}/{v}" for v in self._versions(name)]
+        src = [self.sources[name]] if name in self.sources and path_exists(self.spark, self.sources[name]) else []
+        return src + stored
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
@@ -114,8 +124,6 @@ class TableStore:
 
         The new version becomes visible only once its write has committed.
         """
-        if name in self.sources:
-            raise ValueError(f"{name!r} is a read-only source table")
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -127,9 +135,9 @@ class TableStore:
 
         Appends must keep the table's schema.
         """
-        if name in self.sources:
-            raise ValueError(f"{name!r} is a read-only source table")
         path = self.current_path(name)
+        if path is not None and name in self.sources and path == self.sources[name]:
+            raise ValueError(f"{name!r} is an input table; replace it before appending")
         if path is None:
             df.write.mode("errorifexists").parquet(self._new_version_path(name))
         else:
@@ -177,3 +185,24 @@ def csv_export(df: DataFrame, path: str, table_name: str) -> DataFrame:
     return df.sparkSession.createDataFrame(
         [(table_name, rows)], "table_name string, rows_written bigint"
     )
+
+
+# Reference SQL (DuckDB dialect) over the loaded table `traffic_log`.
+TABLE_SCAN_SQL = "SELECT * FROM traffic_log"
+
+CSV_EXPORT_SQL = "SELECT 'traffic_log' AS table_name, count(*)::BIGINT AS rows_written FROM traffic_log"
+
+# DuckDB type names and the Spark SQL names they correspond to.
+_SPARK_TYPE_SQL = (
+    "CASE column_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double' "
+    "WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'VARCHAR' THEN 'string' WHEN 'VARCHAR[]' THEN 'array<string>' "
+    "ELSE lower(column_type) END"
+)
+
+TABLE_PROFILE_SQL = f"""
+WITH d AS (SELECT (row_number() OVER ())::INTEGER AS position, column_name, {_SPARK_TYPE_SQL} AS data_type
+           FROM (DESCRIBE traffic_log))
+SELECT position, column_name, data_type, (SELECT count(*) FROM d)::INTEGER AS column_count,
+       (SELECT count(*) FROM traffic_log)::BIGINT AS row_count
+FROM d
+"""
