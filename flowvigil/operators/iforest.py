@@ -291,11 +291,19 @@ class IsolationForestModel:
         return IsolationForestModel(meta["features"], trees, int(meta["psi"]), int(meta["n_trees"]),
                                     int(meta["max_depth"]), int(meta["seed"]))
 
+    def _broadcast(self, spark: SparkSession, tree_ids=None):
+        """The packed trees as a broadcast variable, made once per set of trees."""
+        key = None if tree_ids is None else tuple(tree_ids)
+        cache = self.__dict__.setdefault("_broadcasts", {})
+        if key not in cache:
+            cache[key] = spark.sparkContext.broadcast(self.packed(tree_ids))
+        return cache[key]
+
     def _path_sum_udf(self, spark: SparkSession, tree_ids=None):
         from flowvigil.functions.shipping import ship_package
 
         ship_package()
-        bc = spark.sparkContext.broadcast(self.packed(tree_ids))
+        bc = self._broadcast(spark, tree_ids)
 
         @F.pandas_udf(T.DoubleType())
         def path_sum(*cols: pd.Series) -> pd.Series:
@@ -429,3 +437,26 @@ def predict(
     return scored.withColumn("anomaly_score", F.col(raw_col) - F.lit(cutoff)).withColumn(
         "prediction", F.when(F.col("anomaly_score") < 0, F.lit(-1)).otherwise(F.lit(1)).cast("int")
     )
+
+
+def fit_with_cutoff(
+    df: DataFrame,
+    features: list[str],
+    n_trees: int = N_TREES,
+    max_samples: int = MAX_SAMPLES,
+    seed: int = SEED,
+    contamination: float = CONTAMINATION,
+    id_col: str = "row_id",
+) -> tuple[IsolationForestModel, float]:
+    """Fit a forest and the contamination cutoff of its raw scores on the training rows.
+
+    New rows are then flagged by ``raw_score - cutoff < 0`` without refitting.
+    """
+    from flowvigil.operators.quantiles import exact_quantile
+    from flowvigil.session import ensure_checkpoint_dir
+
+    model = IsolationForest(features, n_trees, max_samples, seed, id_col).fit(df)
+    ensure_checkpoint_dir(df.sparkSession)
+    scored = model.score(df.select(id_col, *features)).checkpoint()
+    q = exact_quantile(scored, "raw_score", prob=contamination)
+    return model, (float(q["cutoff"].iloc[0]) if len(q) else 0.0)
