@@ -24,7 +24,10 @@ FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 # A finite decimal number: optional sign, digits with an optional point, optional exponent.
 DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-_EXPECTED = F.array(*[F.lit(c) for c in FLOW_COLUMNS])
+
+
+def _expected() -> F.Column:
+    return F.array(*[F.lit(c) for c in FLOW_COLUMNS])
 
 
 def _text(line: F.Column) -> F.Column:
@@ -50,13 +53,14 @@ def headers(lines: DataFrame) -> DataFrame:
 def header_check(lines: DataFrame) -> DataFrame:
     """Per file: column count, missing and unknown names, order, and whether it is accepted."""
     names = F.col("names")
-    present_in_header_order = F.filter(names, lambda x: F.array_contains(_EXPECTED, x))
-    present_in_canonical_order = F.filter(_EXPECTED, lambda x: F.array_contains(names, x))
-    unknown = F.filter(names, lambda x: ~F.array_contains(_EXPECTED, x))
+    expected = _expected()
+    present_in_header_order = F.filter(names, lambda x: F.array_contains(expected, x))
+    present_in_canonical_order = F.filter(expected, lambda x: F.array_contains(names, x))
+    unknown = F.filter(names, lambda x: ~F.array_contains(expected, x))
     return headers(lines).select(
         "file_name",
         F.size(names).cast("int").alias("column_count"),
-        F.filter(_EXPECTED, lambda x: ~F.array_contains(names, x)).alias("missing_columns"),
+        F.filter(expected, lambda x: ~F.array_contains(names, x)).alias("missing_columns"),
         unknown.alias("unknown_columns"),
         (present_in_header_order != present_in_canonical_order).alias("reordered"),
         (F.size(unknown) == 0).alias("accepted"),
