@@ -37,6 +37,18 @@ def clean_flows(
     return df.filter(is_clean(required, bound))
 
 
+def audit_columns(required: list[str] = REQUIRED_COLUMNS, bound: float = PROTOCOL_BOUND) -> list:
+    """The audit's aggregate expressions, usable in ``agg`` or ``observe``."""
+    clean = is_clean(required, bound)
+    return [
+        F.count(F.lit(1)).alias("rows_before"),
+        F.count_if(has_null(required)).alias("rows_with_nulls"),
+        F.count_if(protocol_out_of_range(bound=bound)).alias("rows_out_of_range"),
+        F.count_if(~clean).alias("rows_removed"),
+        F.count_if(clean).alias("rows_remaining"),
+    ]
+
+
 def cleaning_audit(
     df: DataFrame, required: list[str] = REQUIRED_COLUMNS, bound: float = PROTOCOL_BOUND
 ) -> DataFrame:
@@ -44,14 +56,7 @@ def cleaning_audit(
 
     Rows with a null and rows out of range may overlap; a row in both is removed once.
     """
-    clean = is_clean(required, bound)
-    return df.agg(
-        F.count(F.lit(1)).alias("rows_before"),
-        F.count_if(has_null(required)).alias("rows_with_nulls"),
-        F.count_if(protocol_out_of_range(bound=bound)).alias("rows_out_of_range"),
-        F.count_if(~clean).alias("rows_removed"),
-        F.count_if(clean).alias("rows_remaining"),
-    )
+    return df.agg(*audit_columns(required, bound))
 
 
 # Reference SQL over the loaded table `traffic_log`, used to check the operators.

@@ -379,15 +379,19 @@ class IsolationForest:
     def _fit_full(self, x: DataFrame, psi: int) -> pd.DataFrame:
         """Every tree grows on all rows: copy the rows once per chunk of trees, not per tree."""
         spark = x.sparkSession
-        n_chunks = max(1, min(self.n_trees, spark.sparkContext.defaultParallelism))
+        n_chunks = max(1, min(self.n_trees, 2 * spark.sparkContext.defaultParallelism))
         fit_chunk = _fit_full_fn(self.features, psi, self.seed, self.id_col, self.n_trees, n_chunks)
         copies = x.select(F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))).alias("_chunk"), "*")
+        # Tree building is CPU-bound: an explicit repartition is never coalesced into
+        # fewer tasks, and twice as many partitions as chunks keeps hash collisions rare.
+        copies = copies.repartition(2 * n_chunks, "_chunk")
         return copies.groupBy("_chunk").applyInPandas(fit_chunk, FOREST_SCHEMA).toPandas()
 
     def fit(self, df: DataFrame) -> IsolationForestModel:
         from flowvigil.functions.shipping import ship_package
 
         ship_package()
+        spark = df.sparkSession
         x = df.select(
             F.col(self.id_col),
             *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in self.features],
@@ -409,6 +413,9 @@ class IsolationForest:
                 .withColumn("_u", self._uniform(F.col("tree_id")))
                 .filter(F.col("_u") < F.lit(p))
             )
+            # Tree building is CPU-bound: keep the trees spread over many small tasks
+            # (an explicit repartition is never coalesced), each holding whole trees.
+            pairs = pairs.repartition(max(1, self.n_trees), "tree_id")
             trees = pairs.groupBy("tree_id").applyInPandas(fit_group, FOREST_SCHEMA).toPandas()
             short = len(trees) < self.n_trees or bool((trees["sample_rows"] < psi).any())
             if not short or p >= 1.0:

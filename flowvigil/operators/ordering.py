@@ -59,6 +59,34 @@ def positions(
     )
 
 
+def sequence_numbers(
+    df: DataFrame,
+    name_col: str,
+    seq_col: str,
+    out_col: str,
+    chunk: int = 100_000,
+) -> DataFrame:
+    """Gapless 1-based numbers in (name, seq) order, for rows unique on (name, integer seq).
+
+    Rows are cut into chunks of ``chunk`` consecutive sequence values per name.  A
+    small table of chunk sizes (one row per non-empty chunk) gives each chunk its
+    offset; inside a chunk, rows are numbered by a window over at most ``chunk``
+    rows.  Every step is deterministic, so nothing has to be materialised, and a
+    name holding most of the rows is still spread over many tasks.
+    """
+    keyed = df.withColumn("_chunk", F.floor(F.col(seq_col) / F.lit(chunk)))
+    sizes = keyed.groupBy(name_col, "_chunk").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy(name_col, "_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0))).drop("_size")
+    inside = Window.partitionBy(name_col, "_chunk").orderBy(seq_col)
+    return (
+        keyed.withColumn("_local", F.row_number().over(inside))
+        .join(offsets, [name_col, "_chunk"])
+        .withColumn(out_col, (F.col("_offset") + F.col("_local")).cast("long"))
+        .drop("_chunk", "_local", "_offset")
+    )
+
+
 def uniform_hash(seed: int, id_col: str) -> F.Column:
     """A repeatable uniform number in [0, 1) from (seed, id)."""
     h = F.xxhash64(F.lit(int(seed)), F.col(id_col))

@@ -14,9 +14,10 @@ never destroyed when the feature stage stores the cleaned rows under the same na
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from flowvigil.operators import alerts as alert_ops
@@ -54,31 +55,55 @@ class DetectorSettings:
 def ingest_stage(records: DataFrame, store: TableStore) -> DataFrame:
     """Load exported flows into ``raw_traffic``; returns the load summary (one row).
 
-    The label mix is stored beside it as ``label_distribution``.
+    The summary is gathered while the table is written; the label mix is stored
+    beside it as ``label_distribution``.
     """
-    raw = store.replace(flows.to_raw_traffic(records), "raw_traffic")
-    store.replace(summaries.label_distribution(raw), "label_distribution")
-    return summaries.ingest_summary(raw)
+    raw = flows.to_raw_traffic(records)
+    stored, m = store.replace_observed(
+        raw,
+        "raw_traffic",
+        row_count=F.count(F.lit(1)),
+        first_timestamp=F.min("timestamp"),
+        last_timestamp=F.max("timestamp"),
+    )
+    store.replace(summaries.label_distribution(stored), "label_distribution")
+    return store.spark.createDataFrame(
+        [(int(m["row_count"]), m["first_timestamp"], m["last_timestamp"], len(stored.columns))],
+        "row_count bigint, first_timestamp timestamp_ntz, last_timestamp timestamp_ntz, column_count int",
+    )
 
 
 def feature_stage(store: TableStore, sigma: float = HEAVY_SIGMA) -> DataFrame:
     """Clean, aggregate, flag and enrich the loaded traffic; returns one report row.
 
     Reads ``raw_traffic`` (failing clearly if the ingest stage has not run) and
-    writes the cleaned rows back as a new version of ``raw_traffic``.
+    writes the cleaned rows back as a new version of ``raw_traffic``.  The cleaning
+    audit, the group statistics behind the heavy-hitter threshold and all counts are
+    observed during the writes, so the stage makes one pass per stored table.
     """
     loaded = store.scan("raw_traffic").select(*RAW_TRAFFIC_COLUMNS)
-    audit = cleaning.cleaning_audit(loaded).first()
-    cleaned = store.replace(cleaning.clean_flows(loaded), "raw_traffic")
-    aggs = store.replace(features.window_aggregates(cleaned), "ip_window_aggregates")
-    thr = features.threshold_value(features.sigma_threshold(aggs, sigma))
-    heavy = store.replace(features.heavy_hitters(aggs, thr), "heavy_hitters")
-    processed = store.replace(
+    audit_obs = Observation(f"audit_{uuid.uuid4().hex[:8]}")
+    audited = loaded.observe(audit_obs, *cleaning.audit_columns())
+    cleaned = store.replace(cleaning.clean_flows(audited), "raw_traffic")
+    audit = audit_obs.get
+    aggs, stats = store.replace_observed(
+        features.window_aggregates(cleaned),
+        "ip_window_aggregates",
+        groups=F.count(F.lit(1)),
+        mean_total=F.avg("total_bytes_sent"),
+        stddev_total=F.stddev_pop("total_bytes_sent"),
+        max_total=F.max("total_bytes_sent"),
+        min_total=F.min("total_bytes_sent"),
+    )
+    thr = None
+    if stats["groups"] and stats["max_total"] > stats["min_total"]:
+        thr = float(stats["mean_total"] + sigma * stats["stddev_total"])
+    _, heavy = store.replace_observed(features.heavy_hitters(aggs, thr), "heavy_hitters")
+    _, processed = store.replace_observed(
         features.processed_flows(cleaned, features.flag_groups(aggs, thr)), "processed_traffic"
     )
-    spark = store.spark
-    return spark.createDataFrame(
-        [(int(audit["rows_removed"]), aggs.count(), heavy.count(), processed.count(), thr)],
+    return store.spark.createDataFrame(
+        [(int(audit["rows_removed"]), int(stats["groups"]), int(heavy["rows"]), int(processed["rows"]), thr)],
         "rows_removed bigint, groups bigint, heavy_hitters bigint, processed_rows bigint, threshold double",
     )
 
@@ -110,7 +135,9 @@ def detection_stage(store: TableStore, settings: DetectorSettings | None = None)
     sample = store.replace(alert_ops.plot_sample(scored, s.plot_sample_size, s.seed), "plot_sample")
     store.replace(alert_ops.sample_class_counts(sample), "plot_sample_counts")
     alert_rows = alert_ops.alerts(scored, with_run=False)
-    return store.replace(alert_ops.sort_alerts(alert_rows), "alerts").select(*ALERT_COLUMNS)
+    stored, m = store.replace_observed(alert_ops.sort_alerts(alert_rows), "alerts")
+    store.last_rows = m["rows"]
+    return stored.select(*ALERT_COLUMNS)
 
 
 def _run_stage(name: str, fn, *args):
@@ -129,7 +156,7 @@ def full_run(records: DataFrame, store: TableStore, settings: DetectorSettings |
     ingest = _run_stage("ingest", ingest_stage, records, store).first()
     feature = _run_stage("feature", feature_stage, store).first()
     alert_rows = _run_stage("detection", detection_stage, store, settings)
-    written = alert_rows.count()
+    written = int(store.last_rows)
     return spark.createDataFrame(
         [(int(ingest["row_count"]), int(feature["processed_rows"]), int(written))],
         "rows_ingested bigint, rows_processed bigint, alerts_written bigint",

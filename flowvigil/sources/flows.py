@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowvigil.functions.columns import measures_nan_to_null, synthetic_timestamp
-from flowvigil.operators.ordering import positions
+from flowvigil.operators.ordering import sequence_numbers
 from flowvigil.schema import FLOW_COLUMNS, RAW_TRAFFIC_COLUMNS
 
 LINE_KEYS = ["file_name", "line_no"]
@@ -39,7 +39,7 @@ def row_ids(lines: DataFrame) -> DataFrame:
     Numbering never sends all rows to one task, so a file holding a large share
     of the lines is still split across many tasks.
     """
-    return positions(lines, order_cols=LINE_KEYS, out_col="row_id")
+    return sequence_numbers(lines, "file_name", "line_no", "row_id")
 
 
 def number_and_stamp(records: DataFrame) -> DataFrame:

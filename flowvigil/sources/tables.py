@@ -75,6 +75,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.sources = dict(sources or {})
+        self.last_rows = None
 
     # -- locations -----------------------------------------------------------------
     def table_dir(self, name: str) -> str:
@@ -130,6 +131,17 @@ class TableStore:
         writer.parquet(self._new_version_path(name))
         return self.scan(name)
 
+    def replace_observed(self, df: DataFrame, name: str, **metrics) -> tuple[DataFrame, dict]:
+        """Like :meth:`replace`, also computing aggregate ``metrics`` over the rows written.
+
+        The metrics are gathered by the write job itself (``DataFrame.observe``), so
+        they cost no extra pass over the data.
+        """
+        obs = Observation(f"{name}_{uuid.uuid4().hex[:8]}")
+        exprs = [e.alias(k) for k, e in metrics.items()] or [F.count(F.lit(1)).alias("rows")]
+        stored = self.replace(df.observe(obs, *exprs), name)
+        return stored, dict(obs.get)
+
     def append(self, df: DataFrame, name: str) -> None:
         """Append rows to ``name``, creating the table on first append.
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowvigil.functions.columns import synthetic_timestamp
-from flowvigil.operators.ordering import positions
+from flowvigil.operators.ordering import sequence_numbers
 from flowvigil.schema import FLOW_COLUMNS, LABEL_COLUMN, MEASURE_COLUMNS, RAW_TRAFFIC_COLUMNS
 
 # A comma separates fields only when an even number of double quotes follows it.
@@ -182,5 +182,5 @@ def ingest_uploads(lines: DataFrame) -> DataFrame:
     """Rows of accepted files as the numbered, time-stamped raw traffic table."""
     accepted = header_check(lines).filter(F.col("accepted")).select("file_name")
     typed = conform_schema(csv_scan(lines.join(accepted, "file_name", "left_semi")))
-    numbered = positions(typed, order_cols=["file_name", "line_no"], out_col="row_id")
+    numbered = sequence_numbers(typed, "file_name", "line_no", "row_id")
     return numbered.withColumn("timestamp", synthetic_timestamp("row_id")).select(*RAW_TRAFFIC_COLUMNS)
