@@ -112,3 +112,15 @@ def pct(part: Column, whole: Column) -> Column:
 def ratio_or_zero(num: Column, den: Column) -> Column:
     """num / den, 0.0 on a zero denominator."""
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
+
+
+def buckets_since(column: str | Column, origin=CLOCK_ORIGIN, minutes: int = WINDOW_MINUTES) -> Column:
+    """Whole ``minutes``-wide steps from ``origin`` to a TIMESTAMP_NTZ, computed without time zones."""
+    start = F.lit(origin.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    gap = _col(column) - start
+    total_minutes = (
+        F.extract(F.lit("DAY"), gap).cast("long") * 1440
+        + F.extract(F.lit("HOUR"), gap).cast("long") * 60
+        + F.extract(F.lit("MINUTE"), gap).cast("long")
+    )
+    return F.floor(total_minutes / F.lit(minutes)).cast("long")

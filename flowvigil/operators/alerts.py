@@ -8,13 +8,13 @@ is reported as it decided.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowvigil.functions.columns import packet_size
+from flowvigil.functions.columns import buckets_since, packet_size, source_bin, time_bucket
 from flowvigil.operators.ordering import positions, seeded_sample
 from flowvigil.operators.verdicts import top_alerts_per_run
-from flowvigil.schema import ALERT_COLUMNS, PLOT_SAMPLE_SIZE, SEED, TOP_ALERTS
+from flowvigil.schema import ALERT_COLUMNS, PLOT_SAMPLE_SIZE, SEED, TOP_ALERTS, WINDOW_MINUTES
 
 # Flow columns an alert carries from the processed traffic.
 ALERT_CONTEXT = [
@@ -88,6 +88,53 @@ def plot_sample(scored: DataFrame, k: int = PLOT_SAMPLE_SIZE, seed: int = SEED)
     return seeded_sample(pts, k, seed)
 
 
+def alert_episodes(scored: DataFrame) -> DataFrame:
+    """Runs of consecutive five-minute windows in which a source bin raised alerts.
+
+    ``scored`` holds distinct verdicts with the flow's ``SourceIP`` and ``timestamp``.
+    Windows are first aggregated per (run, bin, window); windows with at least one
+    alert that follow each other without a gap form one episode (gaps and islands:
+    window index minus its rank is constant along an episode).  The window over a
+    (run, bin) pair sees one row per alerting window, not one per flow.
+    """
+    per_window = (
+        scored.withColumn("source_ip_bin", source_bin("SourceIP"))
+        .withColumn("window_start", time_bucket("timestamp"))
+        .groupBy("run_id", "source_ip_bin", "window_start")
+        .agg(
+            F.count(F.lit(1)).alias("flows"),
+            F.count_if(F.col("prediction") == -1).alias("alerts"),
+            F.min(F.when(F.col("prediction") == -1, F.col("anomaly_score"))).alias("min_score"),
+        )
+        .filter(F.col("alerts") > 0)
+    )
+    order = Window.partitionBy("run_id", "source_ip_bin").orderBy("window_start")
+    islands = per_window.withColumn(
+        "_island", buckets_since("window_start") - F.row_number().over(order)
+    )
+    return (
+        islands.groupBy("run_id", "source_ip_bin", "_island")
+        .agg(
+            F.min("window_start").alias("episode_start"),
+            F.max("window_start").alias("_last"),
+            F.count(F.lit(1)).alias("windows"),
+            F.sum("flows").alias("flows"),
+            F.sum("alerts").alias("alerts"),
+            F.min("min_score").alias("min_score"),
+        )
+        .select(
+            "run_id",
+            "source_ip_bin",
+            "episode_start",
+            (F.col("_last") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(WINDOW_MINUTES))).alias("episode_end"),
+            "windows",
+            F.col("flows").cast("long").alias("flows"),
+            F.col("alerts").cast("long").alias("alerts"),
+            "min_score",
+        )
+    )
+
+
 def sample_class_counts(sample: DataFrame) -> DataFrame:
     """Sampled points per prediction class (the scatter's legend counts)."""
     return sample.groupBy("prediction").agg(F.count(F.lit(1)).alias("points"))
@@ -140,3 +187,25 @@ SELECT run_id,
        count_if(is_heavy_hitter <> 1 AND prediction <> -1)::BIGINT AS light_normal
 FROM ({SCORED_PROCESSED_SQL}) s GROUP BY run_id
 """
+
+ALERT_EPISODES_SQL = """
+WITH s AS (
+  SELECT v.run_id, v.anomaly_score, v.prediction,
+         (round(CAST(CAST(c.SourceIP AS VARCHAR) AS DECIMAL(38,18)), 1)::DOUBLE + 0.0::DOUBLE) AS source_ip_bin,
+         time_bucket(INTERVAL 5 MINUTE, c."timestamp") AS window_start
+  FROM (SELECT DISTINCT run_id, row_id, anomaly_score, prediction FROM detector_verdicts) v
+  JOIN (SELECT * FROM traffic_log
+        WHERE SourceIP IS NOT NULL AND DestinationIP IS NOT NULL AND BytesSent IS NOT NULL
+          AND BytesReceived IS NOT NULL AND PacketsSent IS NOT NULL AND PacketsReceived IS NOT NULL
+          AND Duration IS NOT NULL AND Protocol IS NOT NULL AND abs(Protocol) <= 3.0) c USING (row_id)),
+w AS (SELECT run_id, source_ip_bin, window_start, count(*) AS flows, count_if(prediction = -1) AS alerts,
+             min(CASE WHEN prediction = -1 THEN anomaly_score END) AS min_score
+      FROM s GROUP BY ALL HAVING count_if(prediction = -1) > 0),
+i AS (SELECT *, (epoch(window_start) / 300)::BIGINT
+                - row_number() OVER (PARTITION BY run_id, source_ip_bin ORDER BY window_start) AS island
+      FROM w)
+SELECT run_id, source_ip_bin, min(window_start) AS episode_start,
+       max(window_start) + INTERVAL 5 MINUTE AS episode_end, count(*)::BIGINT AS windows,
+       sum(flows)::BIGINT AS flows, sum(alerts)::BIGINT AS alerts, min(min_score) AS min_score
+FROM i GROUP BY run_id, source_ip_bin, island
+"""

@@ -182,6 +182,27 @@ def feature_tables(clean: DataFrame, sigma: float = HEAVY_SIGMA):
     return aggs, stats, thr, flag_groups(aggs, thr)
 
 
+def window_bytes_zscore(aggs: DataFrame) -> DataFrame:
+    """Each window's bytes sent against its own source bin's history.
+
+    Per source bin: number of windows, mean and population deviation of the
+    windows' bytes sent; per window: the z-score, null when the bin's windows do
+    not vary.  Unlike the global heavy-hitter threshold, this finds windows that
+    are unusual for their source even when the source is small overall.
+    """
+    stats = aggs.groupBy("source_ip_bin").agg(
+        F.count(F.lit(1)).alias("bin_windows"),
+        F.avg("total_bytes_sent").alias("bin_mean"),
+        F.stddev_pop("total_bytes_sent").alias("bin_stddev"),
+        (F.max("total_bytes_sent") > F.min("total_bytes_sent")).alias("_varies"),
+    )
+    z = F.when(F.col("_varies"), (F.col("total_bytes_sent") - F.col("bin_mean")) / F.col("bin_stddev"))
+    return aggs.join(stats, "source_ip_bin").select(
+        "source_ip_bin", "window_start", "total_bytes_sent", "bin_windows", "bin_mean", "bin_stddev",
+        z.alias("z_score"),
+    )
+
+
 def label_rate_by_bin(clean: DataFrame) -> DataFrame:
     """Per source bin: flows, labelled flows, labelled anomalies and their share."""
     return (
@@ -310,3 +331,14 @@ SELECT source_ip_bin, count(*)::BIGINT AS flows, count(IsAnomaly)::BIGINT AS lab
 FROM ({CLEAN_KEYED_SQL}) c
 GROUP BY source_ip_bin
 """
+
+WINDOW_BYTES_ZSCORE_SQL = f"""
+WITH a AS ({WINDOW_AGGREGATES_SQL}),
+s AS (SELECT source_ip_bin, count(*)::BIGINT AS bin_windows, avg(total_bytes_sent) AS bin_mean,
+             stddev_pop(total_bytes_sent) AS bin_stddev,
+             max(total_bytes_sent) > min(total_bytes_sent) AS varies
+      FROM a GROUP BY source_ip_bin)
+SELECT a.source_ip_bin, a.window_start, a.total_bytes_sent, s.bin_windows, s.bin_mean, s.bin_stddev,
+       CASE WHEN s.varies THEN (a.total_bytes_sent - s.bin_mean) / s.bin_stddev END AS z_score
+FROM a JOIN s USING (source_ip_bin)
+"""

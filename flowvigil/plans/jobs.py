@@ -181,6 +181,16 @@ def processed_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.replace(processed, "processed_traffic")
 
 
+def window_bytes_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each window's bytes sent as a z-score within its own source bin."""
+    return features.window_bytes_zscore(features.window_aggregates(_clean_traffic(spark, data_dir)))
+
+
+def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive alerting five-minute windows per run and source bin."""
+    return alert_ops.alert_episodes(_scored(spark, data_dir, ["SourceIP", "timestamp"]))
+
+
 def label_rate_by_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source bin, how many clean flows carry an anomaly label."""
     return features.label_rate_by_bin(_clean_traffic(spark, data_dir))

@@ -134,7 +134,7 @@ def test_label_sum_is_null_when_all_labels_null(spark):
     "drop_incomplete", "drop_out_of_range", "clean_flows", "cleaning_audit", "source_bins",
     "time_buckets", "feature_matrix", "window_aggregates", "window_cardinality", "sigma_threshold",
     "heavy_hitters", "heavy_hitter_rate", "top_windows", "top_heavy_hitters", "join_window_features",
-    "join_heavy_flag", "processed_flows", "label_rate_by_bin",
+    "join_heavy_flag", "processed_flows", "label_rate_by_bin", "window_bytes_zscore",
 ])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_jobs_match_reference_sql(spark, request, name, folder):
@@ -158,6 +158,7 @@ def test_jobs_match_reference_sql(spark, request, name, folder):
         "join_heavy_flag": features.JOIN_HEAVY_FLAG_SQL,
         "processed_flows": features.PROCESSED_FLOWS_SQL,
         "label_rate_by_bin": features.LABEL_RATE_BY_BIN_SQL,
+        "window_bytes_zscore": features.WINDOW_BYTES_ZSCORE_SQL,
     }[name]
     assert_same(getattr(jobs, name)(spark, data), duck(data).sql(sql).df())
 

@@ -30,6 +30,7 @@ SQL = {
     "precision_at_k": alert_ops.PRECISION_AT_K_SQL,
     "ingest_summary": summaries.INGEST_SUMMARY_SQL,
     "label_distribution": summaries.LABEL_DISTRIBUTION_SQL,
+    "alert_episodes": alert_ops.ALERT_EPISODES_SQL,
 }
 
 
@@ -120,3 +121,22 @@ def test_approx_cutoff_rank_error(spark, sf001):
         assert approx.loc[run, "scored_rows"] == n and a in set(g.anomaly_score)
         target, slack = runs.loc[run, "contamination"] * n, 0.001 * n + 1
         assert (g.anomaly_score < a).sum() - slack <= target <= (g.anomaly_score <= a).sum() + slack
+
+
+def test_alert_episodes_join_consecutive_windows(spark):
+    import datetime as dt
+
+    t = dt.datetime(2024, 1, 1, 23, 50)
+    rows = [  # windows 23:50, 23:55, 00:00 (next day) form one episode; 00:15 starts another
+        (1, 1, -0.2, -1, 0.11, t), (1, 2, 0.1, 1, 0.12, t + dt.timedelta(minutes=5)),
+        (1, 3, -0.3, -1, 0.13, t + dt.timedelta(minutes=6)), (1, 4, -0.1, -1, 0.1, t + dt.timedelta(minutes=10)),
+        (1, 5, -0.5, -1, 0.1, t + dt.timedelta(minutes=25)), (1, 6, -0.5, -1, 0.7, t),
+    ]
+    scored = spark.createDataFrame(
+        rows, "run_id long, row_id long, anomaly_score double, prediction int, SourceIP double, timestamp timestamp_ntz"
+    )
+    got = alert_ops.alert_episodes(scored).orderBy("source_ip_bin", "episode_start").collect()
+    assert [(r.source_ip_bin, r.windows, r.flows, r.alerts) for r in got] == [
+        (0.1, 3, 4, 3), (0.1, 1, 1, 1), (0.7, 1, 1, 1)
+    ]
+    assert got[0].episode_end == dt.datetime(2024, 1, 2, 0, 5) and got[0].min_score == -0.3
