@@ -182,24 +182,49 @@ def _fit_full_fn(features: list[str], psi: int, seed: int, id_col: str, n_trees:
 
 
 # -- scoring (runs on executors) ----------------------------------------------------------
+def prepare_walk(forest: dict) -> dict:
+    """Arrays for a branch-free walk: leaves loop to themselves behind an infinite threshold.
+
+    Inner nodes keep their feature and threshold and send ``x > threshold`` to
+    ``left + 1`` (children are stored next to each other); a leaf has threshold +inf
+    and ``left`` pointing at itself, so every row can take the same number of steps.
+    """
+    feat = forest["feature"].astype(np.int64)
+    leaf = feat < 0
+    ids = np.arange(feat.size)
+    left = np.asarray(forest["left"], dtype=np.int64)
+    right = np.asarray(forest["right"], dtype=np.int64)
+    if not np.array_equal(right[~leaf], left[~leaf] + 1):
+        raise ValueError("children must be stored next to each other")
+    return {
+        "w_feature": np.where(leaf, 0, feat).astype(np.intp),
+        "w_threshold": np.where(leaf, np.inf, forest["threshold"]),
+        "w_left": np.where(leaf, ids, left).astype(np.intp),
+    }
+
+
 def path_lengths(x: np.ndarray, forest: dict) -> np.ndarray:
-    """Sum over the given trees of each row's path length h."""
+    """Sum over the forest's trees of each row's path length h.
+
+    One tree at a time, so the tree's node arrays stay in cache while a whole batch
+    of rows walks it level by level.
+    """
     roots = forest["roots"]
-    feat, thr, left, right, value = (forest[k] for k in ("feature", "threshold", "left", "right", "value"))
     m = x.shape[0]
     if m == 0 or roots.size == 0:
         return np.zeros(m)
-    idx = np.broadcast_to(roots, (m, roots.size)).copy()
-    ar = np.arange(m)[:, None]
-    for _ in range(forest["max_depth"] + 1):
-        f = feat[idx]
-        inner = f >= 0
-        if not inner.any():
-            break
-        xv = x[ar, np.where(inner, f, 0)]
-        nxt = np.where(xv <= thr[idx], left[idx], right[idx])
-        idx = np.where(inner, nxt, idx)
-    return value[idx].sum(axis=1)
+    if "w_feature" not in forest:
+        forest = {**forest, **prepare_walk(forest)}
+    feat, thr, left, value = forest["w_feature"], forest["w_threshold"], forest["w_left"], forest["value"]
+    xs = np.ascontiguousarray(x.T)
+    rows = np.arange(m)
+    total = np.zeros(m)
+    for root in roots:
+        idx = np.full(m, root, dtype=np.intp)
+        for _ in range(forest["max_depth"] + 1):
+            idx = left[idx] + (xs[feat[idx], rows] > thr[idx])
+        total += value[idx]
+    return total
 
 
 def _pack(trees: pd.DataFrame) -> dict:
@@ -228,7 +253,7 @@ def _pack(trees: pd.DataFrame) -> dict:
 
 
 def _packed_bytes(forest: dict) -> int:
-    return int(sum(forest[k].nbytes for k in ("feature", "threshold", "left", "right", "value", "roots")))
+    return int(sum(v.nbytes for v in forest.values() if isinstance(v, np.ndarray)))
 
 
 @dataclass
@@ -249,8 +274,9 @@ class IsolationForestModel:
     def packed(self, tree_ids=None) -> dict:
         trees = self.trees if tree_ids is None else self.trees[self.trees["tree_id"].isin(tree_ids)]
         forest = _pack(trees)
-        forest["max_depth"] = self.max_depth
-        return forest
+        walk = prepare_walk(forest)
+        # Only what the walk reads is shipped to executors.
+        return {"roots": forest["roots"], "value": forest["value"], "max_depth": self.max_depth, **walk}
 
     def summary(self, spark: SparkSession) -> DataFrame:
         """One row per tree: rows it grew on, nodes, leaves and deepest leaf."""
