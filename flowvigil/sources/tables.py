@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 # Which stage writes which stored table, for error messages.
 PRODUCERS = {
+    "traffic_log": "ingest",
     "raw_traffic": "ingest",
     "loaded_traffic": "ingest",
     "ip_window_aggregates": "feature",

@@ -7,7 +7,6 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from flowvigil.operators import iforest
 from flowvigil.operators.quantiles import approx_quantile, exact_quantile
