@@ -26,12 +26,13 @@ def distinct_verdicts(verdicts: DataFrame) -> DataFrame:
 def scored_rows(verdicts: DataFrame, clean: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Distinct verdicts on clean flows, with the flow columns asked for.
 
-    The join shuffles both sides on row_id; removing copies afterwards needs no
-    further shuffle, because rows are already clustered by row_id.
+    Copies are removed before the join: the de-duplication aggregates map-side, so
+    even a verdict repeated millions of times collapses before any shuffle and
+    never lands in one join partition.
     """
     cols = ["row_id"] + [c for c in (columns or []) if c != "row_id"]
-    v = verdicts.select("run_id", "row_id", "anomaly_score", "prediction")
-    return v.join(clean.select(*cols), "row_id").dropDuplicates(VERDICT_KEYS)
+    v = distinct_verdicts(verdicts.select("run_id", "row_id", "anomaly_score", "prediction"))
+    return v.join(clean.select(*cols), "row_id")
 
 
 def binary_labels(verdicts: DataFrame) -> DataFrame:

@@ -290,8 +290,8 @@ def alert_rate_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def _scored_processed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Distinct verdicts joined to the processed flows (context plus heavy-hitter flag)."""
     _, processed = _processed(spark, data_dir, name)
-    v = _verdicts(spark, data_dir).select("run_id", "row_id", "anomaly_score", "prediction")
-    return v.join(processed, "row_id").dropDuplicates(verdicts.VERDICT_KEYS)
+    v = verdicts.distinct_verdicts(_verdicts(spark, data_dir).select("run_id", "row_id", "anomaly_score", "prediction"))
+    return v.join(processed, "row_id")
 
 
 def heavy_alert_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
