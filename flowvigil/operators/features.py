@@ -59,10 +59,12 @@ def window_cardinality(aggs: DataFrame) -> DataFrame:
     )
 
 
-def approx_window_cardinality(clean: DataFrame, rsd: float = 0.01, time_col: str = "timestamp") -> DataFrame:
+def approx_window_cardinality(clean: DataFrame, rsd: float = 0.015, time_col: str = "timestamp") -> DataFrame:
     """HyperLogLog++ estimates of the three cardinalities in one pass, with no shuffle of rows.
 
-    The group key is hashed into one value so a single sketch counts the pairs.
+    The group key is hashed into one value so a single sketch counts the pairs.  The
+    default relative standard deviation of 1.5% puts a 5% error at about 3.5 standard
+    errors while keeping each sketch at 8,192 registers.
     """
     keyed = with_window_keys(clean, time_col)
     pair = F.xxhash64("source_ip_bin", "window_start")
