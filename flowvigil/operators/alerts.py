@@ -76,8 +76,11 @@ def top_alerts(alert_rows: DataFrame, k: int = TOP_ALERTS) -> DataFrame:
     )
 
 
-def plot_sample(scored: DataFrame, k: int = PLOT_SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
-    """The repeatable sample behind the size-versus-duration scatter of one run."""
+def plot_sample(scored: DataFrame, k: int = PLOT_SAMPLE_SIZE, seed: int = SEED, n: int | None = None) -> DataFrame:
+    """The repeatable sample behind the size-versus-duration scatter of one run.
+
+    ``n``, the number of scored rows, saves a count when the caller knows it.
+    """
     pts = scored.select(
         "row_id",
         packet_size().alias("PacketSize"),
@@ -85,7 +88,7 @@ def plot_sample(scored: DataFrame, k: int = PLOT_SAMPLE_SIZE, seed: int = SEED)
         "prediction",
         "anomaly_score",
     )
-    return seeded_sample(pts, k, seed)
+    return seeded_sample(pts, k, seed, n=n)
 
 
 def alert_episodes(scored: DataFrame) -> DataFrame:

@@ -93,7 +93,7 @@ def uniform_hash(seed: int, id_col: str) -> F.Column:
     return F.shiftright(h, 11).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
 
 
-def seeded_sample(df: DataFrame, k: int, seed: int, id_col: str = "row_id") -> DataFrame:
+def seeded_sample(df: DataFrame, k: int, seed: int, id_col: str = "row_id", n: int | None = None) -> DataFrame:
     """Exactly min(k, n) rows, uniform without replacement, the same for any partitioning.
 
     Each row gets u = hash(seed, id); the sample is the k rows with the smallest u

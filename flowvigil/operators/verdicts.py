@@ -55,6 +55,29 @@ def prediction_summary(scored: DataFrame) -> DataFrame:
     )
 
 
+def run_counts(scored: DataFrame) -> DataFrame:
+    """Per run: scored rows, predictions per class and the four confusion counts, in one pass."""
+    label, pred = F.col("IsAnomaly"), F.col("prediction")
+    return scored.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("scored"),
+        F.count_if(pred == 1).alias("normal_count"),
+        F.count_if(pred == -1).alias("anomaly_count"),
+        F.count_if((label == 0) & (pred == 1)).alias("tn"),
+        F.count_if((label == 0) & (pred == -1)).alias("fp"),
+        F.count_if((label == 1) & (pred == 1)).alias("fn"),
+        F.count_if((label == 1) & (pred == -1)).alias("tp"),
+    )
+
+
+def prediction_summary_from_counts(counts: DataFrame) -> DataFrame:
+    return counts.select(
+        "run_id",
+        "normal_count",
+        "anomaly_count",
+        pct(F.col("anomaly_count"), F.col("normal_count") + F.col("anomaly_count")).alias("anomaly_pct"),
+    )
+
+
 def confusion_matrix(scored: DataFrame) -> DataFrame:
     """tn, fp, fn, tp per run over labelled scored flows; always four counts.
 

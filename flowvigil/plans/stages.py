@@ -128,11 +128,15 @@ def detection_stage(store: TableStore, settings: DetectorSettings | None = None)
         .withColumn("run_id", F.lit(1).cast("long"))
         .checkpoint()
     )
-    store.replace(verdicts.prediction_summary(scored), "prediction_summary")
-    confusion = store.replace(verdicts.confusion_matrix(scored), "confusion_matrix")
+    # All four reports come from one small per-run aggregate, computed once.
+    counts = spark.createDataFrame(verdicts.run_counts(scored).toPandas())
+    store.replace(verdicts.prediction_summary_from_counts(counts), "prediction_summary")
+    confusion = counts.select("run_id", "tn", "fp", "fn", "tp")
+    store.replace(confusion, "confusion_matrix")
     store.replace(verdicts.binary_metrics(confusion), "binary_metrics")
     store.replace(verdicts.classification_report(confusion), "classification_report")
-    sample = store.replace(alert_ops.plot_sample(scored, s.plot_sample_size, s.seed), "plot_sample")
+    n_scored = int(counts.agg(F.sum("scored")).first()[0] or 0)
+    sample = store.replace(alert_ops.plot_sample(scored, s.plot_sample_size, s.seed, n=n_scored), "plot_sample")
     store.replace(alert_ops.sample_class_counts(sample), "plot_sample_counts")
     alert_rows = alert_ops.alerts(scored, with_run=False)
     stored, m = store.replace_observed(alert_ops.sort_alerts(alert_rows), "alerts")
