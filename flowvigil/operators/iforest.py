@@ -1,13 +1,15 @@
 """A distributed, seeded Isolation Forest (Liu, Ting and Zhou, ICDM 2008).
 
 Fitting
-  Every row gets, for each tree, a uniform number from a hash of (seed, tree, id).
-  A tree's sample is the ``psi = min(max_samples, n)`` rows with the smallest
-  numbers, ties by id, which is a uniform draw without replacement that does not
-  depend on partitioning.  Rows are pre-filtered to slightly more than psi/n per
-  tree *before* they are exploded by tree, so the shuffle carries about
-  ``trees * psi`` rows whatever n is; if a tree comes up short, the filter is
-  widened and the step repeated.  One ``applyInPandas`` group per tree builds the
+  Rows get uniform numbers from hashes of (seed, tree, id), so every draw is
+  repeatable and independent of partitioning.  One hash per row first selects a
+  candidate pool of about ``4 * trees * psi`` rows (``psi = min(max_samples, n)``);
+  inside the pool, a tree's sample is the psi rows with the smallest per-tree
+  number, ties by id: a uniform draw without replacement.  Pool rows are
+  pre-filtered to slightly more than psi per tree before they are copied per
+  tree, so the shuffle carries about ``trees * psi`` rows and the per-row cost
+  does not depend on the number of trees; if a tree comes up short, the filters
+  are widened and the step repeated.  One ``applyInPandas`` group per tree builds the
   tree level by level with NumPy, drawing its random choices from a generator
   seeded by (seed, tree), and returns the tree as a few packed arrays.
 
@@ -390,6 +392,7 @@ class IsolationForest:
         seed: int = SEED,
         id_col: str = "row_id",
         oversample: float = 4.0,
+        pool_factor: float = 4.0,
     ):
         self.features = list(features)
         self.n_trees = int(n_trees)
@@ -397,6 +400,7 @@ class IsolationForest:
         self.seed = int(seed)
         self.id_col = id_col
         self.oversample = oversample
+        self.pool_factor = pool_factor
 
     def _uniform(self, tree: "F.Column") -> "F.Column":
         h = F.xxhash64(F.lit(self.seed), tree, F.col(self.id_col))
@@ -430,12 +434,20 @@ class IsolationForest:
             return IsolationForestModel(self.features, empty, 0, self.n_trees, depth, self.seed)
         if psi == n:
             return IsolationForestModel(self.features, self._fit_full(x, psi), psi, self.n_trees, depth, self.seed)
-        # Keep each (row, tree) pair with probability p, enough for psi rows per tree.
-        p = min(1.0, (psi + self.oversample * math.sqrt(psi) + 16.0) / n)
+        # Two-level draw.  One hash per row picks a shared candidate pool of about
+        # pool_factor * trees * psi rows, so the cost per input row does not grow
+        # with the number of trees.  Inside the pool every tree hashes the rows again
+        # and keeps the psi smallest, after a pre-filter sized for slightly more than
+        # psi survivors.  Each tree's sample is a uniform draw without replacement;
+        # two trees share about psi / (pool_factor * trees) rows.
+        q = min(1.0, self.pool_factor * self.n_trees * psi / n)
+        pool = x.filter(self._uniform(F.lit(-1)) < F.lit(q)) if q < 1.0 else x
+        pool_size = q * n
+        p = min(1.0, (psi + self.oversample * math.sqrt(psi) + 16.0) / pool_size)
         fit_group = _fit_sampled_fn(self.features, psi, self.seed, self.id_col)
         while True:
             pairs = (
-                x.select(F.explode(F.sequence(F.lit(0), F.lit(self.n_trees - 1))).alias("tree_id"), "*")
+                pool.select(F.explode(F.sequence(F.lit(0), F.lit(self.n_trees - 1))).alias("tree_id"), "*")
                 .withColumn("_u", self._uniform(F.col("tree_id")))
                 .filter(F.col("_u") < F.lit(p))
             )
@@ -444,9 +456,13 @@ class IsolationForest:
             pairs = pairs.repartition(max(1, self.n_trees), "tree_id")
             trees = pairs.groupBy("tree_id").applyInPandas(fit_group, FOREST_SCHEMA).toPandas()
             short = len(trees) < self.n_trees or bool((trees["sample_rows"] < psi).any())
-            if not short or p >= 1.0:
+            if not short or (p >= 1.0 and q >= 1.0):
                 break
-            p = min(1.0, 2.0 * p)
+            if p < 1.0:
+                p = min(1.0, 2.0 * p)
+            else:
+                q = min(1.0, 2.0 * q)
+                pool = x.filter(self._uniform(F.lit(-1)) < F.lit(q)) if q < 1.0 else x
         return IsolationForestModel(self.features, trees, psi, self.n_trees, depth, self.seed)
 
 

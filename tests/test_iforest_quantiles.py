@@ -76,6 +76,18 @@ def test_same_model_whatever_the_partitioning(spark):
         np.testing.assert_array_equal(s1.raw_score.values, s2.raw_score.values)
 
 
+def test_pooled_sampling_is_exact_and_repeatable(spark):
+    # 4 trees of 64 rows from 3,000: the shared candidate pool holds about 1,024 rows.
+    rs = np.random.RandomState(5)
+    rows = [(i, float(a), float(b)) for i, (a, b) in enumerate(rs.normal(size=(3000, 2)))]
+    df = spark.createDataFrame(rows, "row_id long, PacketSize double, Duration double")
+    est = iforest.IsolationForest(["PacketSize", "Duration"], n_trees=4, max_samples=64, seed=11)
+    m1, m2 = est.fit(df.repartition(2)), est.fit(df.repartition(9))
+    assert (m1.trees["sample_rows"] == 64).all() and len(m1.trees) == 4
+    for a, b in zip(m1.trees.sort_values("tree_id").threshold, m2.trees.sort_values("tree_id").threshold):
+        assert a == b
+
+
 def test_save_and_load_round_trip(spark, tmp_path):
     df = _planted(spark)
     model = iforest.IsolationForest(["PacketSize", "Duration"], n_trees=8, max_samples=16).fit(df)
