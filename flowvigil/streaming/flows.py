@@ -168,7 +168,7 @@ class FlowBatchWriter:
                     "scores",
                     batch_id,
                 )
-            # The raw lines are the reference for later batches, so they are written last,
+            # Later batches are checked against the raw lines, so they are written last,
             # one file per bucket.
             self._write(fresh.repartition("bucket"), "raw", batch_id, partition_by=["bucket"])
         finally:
