@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowvigil.functions.columns import pct, ratio_or_zero, time_bucket
-from flowvigil.operators.quantiles import approx_quantile, exact_quantile
+from flowvigil.operators.quantiles import MAX_BROADCAST_GROUPS, approx_quantile, exact_quantile
 
 VERDICT_KEYS = ["run_id", "row_id"]
 
@@ -152,9 +152,12 @@ def contamination_cutoff(scored: DataFrame, runs: DataFrame) -> DataFrame:
     cut = spark.createDataFrame(
         [(int(r.run_id), float(r.prob), int(r.n), float(r.cutoff)) for r in q.itertuples()], schema
     )
-    # One row per run: small, so the rows are never shuffled for this join.
+    # One row per run: broadcast while that table is small, so the rows never shuffle here.
+    cuts = cut.select("run_id", "cutoff")
+    if len(q) <= MAX_BROADCAST_GROUPS:
+        cuts = F.broadcast(cuts)
     below = (
-        scored.join(F.broadcast(cut.select("run_id", "cutoff")), "run_id")
+        scored.join(cuts, "run_id")
         .groupBy("run_id")
         .agg(F.count_if(F.col("anomaly_score") < F.col("cutoff")).alias("rows_below"))
     )
