@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowvigil.functions.columns import packet_size, pct, source_bin, time_bucket
+from flowvigil.functions.columns import buckets_since, packet_size, pct, source_bin, time_bucket
 from flowvigil.schema import (
     HEAVY_HITTER_COLUMNS,
     HEAVY_SIGMA,
@@ -205,6 +205,29 @@ def window_bytes_zscore(aggs: DataFrame) -> DataFrame:
     )
 
 
+def heavy_hitter_persistence(heavy: DataFrame) -> DataFrame:
+    """Per source bin: heavy windows, their first and last start, and the longest unbroken run.
+
+    Consecutive heavy windows of a bin form a run (window index minus rank is
+    constant along it).  The window function sees one row per heavy window.
+    """
+    order = Window.partitionBy("source_ip_bin").orderBy("window_start")
+    runs = (
+        heavy.select("source_ip_bin", "window_start")
+        .withColumn("_island", buckets_since("window_start") - F.row_number().over(order))
+        .groupBy("source_ip_bin", "_island")
+        .agg(F.count(F.lit(1)).alias("_length"), F.min("window_start").alias("_start"),
+             F.max("window_start").alias("_end"))
+    )
+    return runs.groupBy("source_ip_bin").agg(
+        F.sum("_length").cast("long").alias("heavy_windows"),
+        F.min("_start").alias("first_window"),
+        F.max("_end").alias("last_window"),
+        F.max("_length").cast("long").alias("longest_run"),
+        F.count(F.lit(1)).cast("long").alias("runs"),
+    )
+
+
 def label_rate_by_bin(clean: DataFrame) -> DataFrame:
     """Per source bin: flows, labelled flows, labelled anomalies and their share."""
     return (
@@ -344,3 +367,16 @@ SELECT a.source_ip_bin, a.window_start, a.total_bytes_sent, s.bin_windows, s.bin
        CASE WHEN s.varies THEN (a.total_bytes_sent - s.bin_mean) / s.bin_stddev END AS z_score
 FROM a JOIN s USING (source_ip_bin)
 """
+
+HEAVY_HITTER_PERSISTENCE_SQL = f"""
+WITH h AS ({HEAVY_HITTERS_SQL}),
+i AS (SELECT source_ip_bin, window_start,
+             (epoch(window_start) / 300)::BIGINT
+             - row_number() OVER (PARTITION BY source_ip_bin ORDER BY window_start) AS island
+      FROM h),
+r AS (SELECT source_ip_bin, island, count(*) AS len, min(window_start) AS s, max(window_start) AS e
+      FROM i GROUP BY source_ip_bin, island)
+SELECT source_ip_bin, sum(len)::BIGINT AS heavy_windows, min(s) AS first_window, max(e) AS last_window,
+       max(len)::BIGINT AS longest_run, count(*)::BIGINT AS runs
+FROM r GROUP BY source_ip_bin
+"""

@@ -181,6 +181,12 @@ def processed_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.replace(processed, "processed_traffic")
 
 
+def heavy_hitter_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and for how long each source bin is a heavy hitter."""
+    _, aggs, thr = _groups(spark, data_dir, "persistence")
+    return features.heavy_hitter_persistence(features.heavy_hitters(aggs, thr))
+
+
 def window_bytes_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window's bytes sent as a z-score within its own source bin."""
     return features.window_bytes_zscore(features.window_aggregates(_clean_traffic(spark, data_dir)))

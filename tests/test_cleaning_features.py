@@ -134,7 +134,7 @@ def test_label_sum_is_null_when_all_labels_null(spark):
     "drop_incomplete", "drop_out_of_range", "clean_flows", "cleaning_audit", "source_bins",
     "time_buckets", "feature_matrix", "window_aggregates", "window_cardinality", "sigma_threshold",
     "heavy_hitters", "heavy_hitter_rate", "top_windows", "top_heavy_hitters", "join_window_features",
-    "join_heavy_flag", "processed_flows", "label_rate_by_bin", "window_bytes_zscore",
+    "join_heavy_flag", "processed_flows", "label_rate_by_bin", "window_bytes_zscore", "heavy_hitter_persistence",
 ])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_jobs_match_reference_sql(spark, request, name, folder):
@@ -159,6 +159,7 @@ def test_jobs_match_reference_sql(spark, request, name, folder):
         "processed_flows": features.PROCESSED_FLOWS_SQL,
         "label_rate_by_bin": features.LABEL_RATE_BY_BIN_SQL,
         "window_bytes_zscore": features.WINDOW_BYTES_ZSCORE_SQL,
+        "heavy_hitter_persistence": features.HEAVY_HITTER_PERSISTENCE_SQL,
     }[name]
     assert_same(getattr(jobs, name)(spark, data), duck(data).sql(sql).df())
 
@@ -169,3 +170,12 @@ def test_approx_cardinality_is_close(spark, sf001):
     for c in ("group_count", "distinct_bins", "distinct_windows"):
         tol = max(1.0, 0.05 * exact[c]) if exact[c] >= 20 else 1.0
         assert abs(approx[c] - exact[c]) <= tol
+
+
+def test_heavy_hitter_persistence_counts_runs(spark):
+    starts = [dt.datetime(2024, 1, 1, 0, m) for m in (0, 5, 10, 20, 25)] + [dt.datetime(2024, 1, 1, 1, 0)]
+    rows = [(0.4 if i < 5 else -0.2, t) for i, t in enumerate(starts)]
+    heavy = spark.createDataFrame(rows, "source_ip_bin double, window_start timestamp_ntz")
+    got = {r.source_ip_bin: r for r in features.heavy_hitter_persistence(heavy).collect()}
+    assert (got[0.4].heavy_windows, got[0.4].longest_run, got[0.4].runs) == (5, 3, 2)
+    assert got[-0.2].longest_run == 1 and got[0.4].last_window == dt.datetime(2024, 1, 1, 0, 25)
