@@ -151,3 +151,17 @@ def test_grouped_quantile_with_own_probabilities(spark):
         le, lt = (vals <= a).sum(), (vals < a).sum()
         target, slack = p * len(vals), 0.001 * len(vals) + 1
         assert lt - slack <= target <= le + slack
+
+
+def test_ml_estimator_flags_the_planted_outlier(spark):
+    from pyspark.ml import Pipeline
+
+    from flowvigil.operators.iforest_ml import IsolationForestDetector
+
+    df = _planted(spark)
+    detector = IsolationForestDetector(numTrees=20, maxSamples=20, contamination=0.1)
+    model = Pipeline(stages=[detector]).fit(df)
+    out = model.transform(df).toPandas()
+    assert out.loc[out.row_id == 20, "prediction"].item() == -1
+    assert {"raw_score", "anomaly_score", "prediction"} <= set(out.columns)
+    assert model.stages[0].getOrDefault("numTrees") == 20
