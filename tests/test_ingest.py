@@ -53,6 +53,19 @@ def test_row_ids_follow_file_order_for_any_split(spark):
         assert list(got.row_id) == list(range(1, len(expected) + 1))
 
 
+@pytest.mark.parametrize("chunk", [1, 7, 1000])
+def test_sequence_numbers_split_a_hot_file_into_chunks(spark, chunk):
+    from flowvigil.operators.ordering import sequence_numbers
+
+    # One file holds most lines, with gaps in its line numbers.
+    rows = [("hot.csv", n) for n in range(1, 3000, 3)] + [("a.csv", 5), ("z.csv", 1), ("z.csv", 2)]
+    df = spark.createDataFrame(rows, "file_name string, line_no long")
+    got = sequence_numbers(df, "file_name", "line_no", "row_id", chunk=chunk).toPandas().sort_values("row_id")
+    expected = sorted(rows)
+    assert list(zip(got.file_name, got.line_no)) == expected
+    assert list(got.row_id) == list(range(1, len(rows) + 1))
+
+
 def test_raw_traffic_turns_nan_into_null(spark):
     rows = [_record("a.csv", 1, src=float("nan")), _record("a.csv", 2)]
     raw = flows.to_raw_traffic(spark.createDataFrame(rows, FLOW_RECORD_SCHEMA)).orderBy("row_id").collect()
