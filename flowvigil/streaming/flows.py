@@ -9,10 +9,12 @@ output exactly-once: a batch is either fully visible or rewritten identically.
 Outputs (any subset):
 
 ``raw``
-    Distinct export lines, NaN read as null.  A line already stored by an
-    earlier batch is not stored again: the batch's keys are anti-joined with
-    the keys of earlier batches, read only from the hash buckets of the batch's
-    file names.
+    Distinct export lines, NaN read as null, stored as ``bucket=B/batch_id=N``
+    with B a hash of the file name.  A line already stored by an earlier batch
+    is not stored again: the batch's keys are anti-joined with the keys of
+    earlier batches, listed and read only from the buckets of the batch's file
+    names, so a batch of a few files reads a few buckets however long the
+    stream has run.
 ``windows``
     Per-batch partial aggregates of the new clean lines by source bin and
     five-minute capture-time window.  The current aggregates are the merge of
@@ -53,10 +55,13 @@ def _bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64("file_name"), F.lit(buckets)).cast("int")
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not path_exists(spark, path):
+def _earlier_keys(spark: SparkSession, path: str, buckets: list[int], batch_id: int) -> DataFrame | None:
+    """Keys stored by earlier batches in the given buckets; only those folders are listed."""
+    dirs = [f"{path}/bucket={b}" for b in buckets if path_exists(spark, f"{path}/bucket={b}")]
+    if not dirs:
         return None
-    return spark.read.parquet(path).filter(F.col("batch_id") < F.lit(batch_id))
+    stored = spark.read.option("basePath", path).parquet(*dirs)
+    return stored.filter(F.col("batch_id") < F.lit(batch_id)).select("bucket", *LINE_KEYS)
 
 
 def partial_window_aggregates(clean_lines: DataFrame) -> DataFrame:
@@ -102,7 +107,12 @@ def merge_window_partials(partials: DataFrame) -> DataFrame:
 
 
 class FlowBatchWriter:
-    """The ``foreachBatch`` function that writes each micro-batch's outputs idempotently."""
+    """The ``foreachBatch`` function that writes each micro-batch's outputs idempotently.
+
+    ``buckets`` sets how finely the raw store is split by file name.  A batch reads
+    the earlier keys of the buckets it touches, so more buckets mean less to read
+    per batch when batches carry few files; raise it for long-running streams.
+    """
 
     def __init__(self, root: str, outputs=("raw", "windows"), model=None, cutoff: float | None = None,
                  buckets: int = 64):
@@ -135,11 +145,12 @@ class FlowBatchWriter:
         spark = batch.sparkSession
         lines = measures_nan_to_null(batch.select(*RECORD_COLUMNS).dropDuplicates(LINE_KEYS))
         lines = lines.withColumn("bucket", _bucket(self.buckets))
-        earlier = _earlier(spark, self.path("raw"), batch_id)
-        if earlier is None:
+        if not path_exists(spark, self.path("raw")):
+            return lines
+        buckets = sorted(r[0] for r in lines.select("bucket").distinct().collect())
+        seen = _earlier_keys(spark, self.path("raw"), buckets, batch_id)
+        if seen is None:
             return lines
-        buckets = [r[0] for r in lines.select("bucket").distinct().collect()]
-        seen = earlier.filter(F.col("bucket").isin(buckets)).select("bucket", *LINE_KEYS)
         return lines.join(seen, ["bucket", *LINE_KEYS], "left_anti")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -168,9 +179,16 @@ class FlowBatchWriter:
                     "scores",
                     batch_id,
                 )
-            # Later batches are checked against the raw lines, so they are written last,
-            # one file per bucket.
-            self._write(fresh.repartition("bucket"), "raw", batch_id, partition_by=["bucket"])
+            # Later batches are checked against the raw lines, so they are written last:
+            # one file per bucket, replacing only this batch's folders on a replay.
+            (
+                fresh.withColumn("batch_id", F.lit(batch_id))
+                .repartition("bucket")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("bucket", "batch_id")
+                .parquet(self.path("raw"))
+            )
         finally:
             fresh.unpersist()
 
