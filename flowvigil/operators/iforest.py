@@ -421,7 +421,6 @@ class IsolationForest:
         from flowvigil.functions.shipping import ship_package
 
         ship_package()
-        spark = df.sparkSession
         x = df.select(
             F.col(self.id_col),
             *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in self.features],
