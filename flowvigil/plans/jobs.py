@@ -470,9 +470,19 @@ def ingest_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, data_dir, "uploads")
     lines = _upload_lines(spark, data_dir)
     store.replace(uploads.rejected_files(lines), "rejected_uploads")
-    raw = store.replace(uploads.ingest_uploads(lines), "raw_traffic")
+    raw, m = store.replace_observed(
+        uploads.ingest_uploads(lines),
+        "raw_traffic",
+        row_count=F.count(F.lit(1)),
+        first_timestamp=F.min("timestamp"),
+        last_timestamp=F.max("timestamp"),
+    )
     store.replace(summaries.label_distribution(raw), "label_distribution")
-    store.replace(summaries.ingest_summary(raw), "ingest_summary")
+    summary = spark.createDataFrame(
+        [(int(m["row_count"]), m["first_timestamp"], m["last_timestamp"], len(raw.columns))],
+        "row_count bigint, first_timestamp timestamp_ntz, last_timestamp timestamp_ntz, column_count int",
+    )
+    store.replace(summary, "ingest_summary")
     return raw
 
 
