@@ -1,24 +1,27 @@
 """A distributed, seeded Isolation Forest (Liu, Ting and Zhou, ICDM 2008).
 
 Fitting
-  Rows get uniform numbers from hashes of (seed, tree, id), so every draw is
-  repeatable and independent of partitioning.  One hash per row first selects a
-  candidate pool of about ``4 * trees * psi`` rows (``psi = min(max_samples, n)``);
-  inside the pool, a tree's sample is the psi rows with the smallest per-tree
-  number, ties by id: a uniform draw without replacement.  Pool rows are
-  pre-filtered to slightly more than psi per tree before they are copied per
-  tree, so the shuffle carries about ``trees * psi`` rows and the per-row cost
-  does not depend on the number of trees; if a tree comes up short, the filters
-  are widened and the step repeated.  One ``applyInPandas`` group per tree builds the
-  tree level by level with NumPy, drawing its random choices from a generator
-  seeded by (seed, tree), and returns the tree as a few packed arrays.
+  Every draw is repeatable and independent of partitioning.  For large inputs,
+  rows get uniform numbers from hashes of (seed, tree, id): one hash per row
+  first selects a candidate pool of about ``4 * trees * psi`` rows
+  (``psi = min(max_samples, n)``); inside the pool, a tree's sample is the psi
+  rows with the smallest per-tree number, ties by id, a uniform draw without
+  replacement.  Pool rows are pre-filtered to slightly more than psi per tree
+  before they are copied per tree, so the shuffle carries about ``trees * psi``
+  rows and the per-row cost does not depend on the number of trees; if a tree
+  comes up short, the filters are widened and the step repeated.  When n is at
+  most 2 psi, the rows are instead copied once per chunk of trees and each tree
+  draws its psi rows inside the task with a generator seeded by (seed, tree).
+  Trees grow in ``applyInPandas`` groups, level by level with NumPy, with random
+  choices from a generator seeded by (seed, tree), and come back as packed arrays.
 
 Scoring
   The forest's size depends on the parameters only (at most ``trees * (2 psi - 1)``
   nodes), never on n.  It is broadcast once and a vectorised pandas UDF walks whole
-  Arrow batches through all trees a level at a time.  If the packed forest exceeds
-  ``max_broadcast_bytes`` it is split into chunks of trees that are broadcast and
-  applied one after another, with the partial path sums checkpointed in between.
+  Arrow batches through one tree at a time, branch-free.  If the packed forest
+  exceeds ``max_broadcast_bytes`` it is split into chunks of trees that are
+  broadcast and applied one after another, with the partial path sums
+  checkpointed in between.
 
 Score
   Path length h = leaf depth + c(leaf size), c(1) = 0, c(2) = 1,
@@ -168,16 +171,24 @@ def _fit_sampled_fn(features: list[str], psi: int, seed: int, id_col: str):
 
 
 def _fit_full_fn(features: list[str], psi: int, seed: int, id_col: str, n_trees: int, n_chunks: int):
-    """Group = a chunk of trees that all grow on every row (when psi equals n)."""
+    """Group = a chunk of trees, each drawing its psi rows from all n rows (n at most 2 psi).
+
+    Rows are put in id order, and each tree draws its sample with a generator seeded
+    by (seed, tree), so the draw does not depend on partitioning.
+    """
 
     def fit_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
         chunk = int(pdf["_chunk"].iloc[0])
         pdf = pdf.sort_values(id_col, kind="mergesort")
-        x = pdf[features].to_numpy(dtype=np.float64)
-        out = [
-            _tree_arrays_row(t, len(pdf), build_tree(x, psi, seed, t))
-            for t in range(chunk, n_trees, n_chunks)
-        ]
+        x_all = pdf[features].to_numpy(dtype=np.float64)
+        out = []
+        for t in range(chunk, n_trees, n_chunks):
+            if psi < len(x_all):
+                pick = np.random.default_rng([int(seed) & 0xFFFFFFFF, t, 1]).choice(len(x_all), psi, replace=False)
+                x = x_all[np.sort(pick)]
+            else:
+                x = x_all
+            out.append(_tree_arrays_row(t, len(x), build_tree(x, psi, seed, t)))
         return pd.DataFrame(out, columns=[f.name for f in FOREST_SCHEMA.fields])
 
     return fit_chunk
@@ -407,7 +418,7 @@ class IsolationForest:
         return F.shiftright(h, 11).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(_U53)
 
     def _fit_full(self, x: DataFrame, psi: int) -> pd.DataFrame:
-        """Every tree grows on all rows: copy the rows once per chunk of trees, not per tree."""
+        """Small inputs (n at most 2 psi): copy the rows once per chunk of trees, not per tree."""
         spark = x.sparkSession
         n_chunks = max(1, min(self.n_trees, 2 * spark.sparkContext.defaultParallelism))
         fit_chunk = _fit_full_fn(self.features, psi, self.seed, self.id_col, self.n_trees, n_chunks)
@@ -431,7 +442,9 @@ class IsolationForest:
         if n == 0:
             empty = pd.DataFrame({f.name: [] for f in FOREST_SCHEMA.fields})
             return IsolationForestModel(self.features, empty, 0, self.n_trees, depth, self.seed)
-        if psi == n:
+        if n <= 2 * psi:
+            # Each tree keeps at least half of the rows: copying all rows per chunk of
+            # trees moves far less data than copying the sampled rows per tree.
             return IsolationForestModel(self.features, self._fit_full(x, psi), psi, self.n_trees, depth, self.seed)
         # Two-level draw.  One hash per row picks a shared candidate pool of about
         # pool_factor * trees * psi rows, so the cost per input row does not grow

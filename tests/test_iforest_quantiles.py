@@ -67,7 +67,7 @@ def test_same_model_whatever_the_partitioning(spark):
     rs = np.random.RandomState(3)
     rows = [(i, float(a), float(b)) for i, (a, b) in enumerate(rs.normal(size=(3000, 2)))]
     df = spark.createDataFrame(rows, "row_id long, PacketSize double, Duration double")
-    for max_samples in (256, 5000):
+    for max_samples in (256, 2000, 5000):
         est = iforest.IsolationForest(["PacketSize", "Duration"], n_trees=16, max_samples=max_samples, seed=7)
         m1, m2 = est.fit(df.repartition(1)), est.fit(df.repartition(7))
         assert (m1.trees["sample_rows"] == min(max_samples, 3000)).all()
