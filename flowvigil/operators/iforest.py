@@ -279,6 +279,7 @@ class IsolationForestModel:
     n_trees: int
     max_depth: int
     seed: int
+    cutoff: float | None = None
 
     @property
     def node_count(self) -> int:
@@ -308,9 +309,9 @@ class IsolationForestModel:
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the forest as Parquet: one row per tree plus its settings."""
+        """Store the forest as Parquet: one row per tree plus its settings and cutoff."""
         meta = {"features": self.features, "psi": self.psi, "n_trees": self.n_trees,
-                "max_depth": self.max_depth, "seed": self.seed}
+                "max_depth": self.max_depth, "seed": self.seed, "cutoff": self.cutoff}
         trees = spark.createDataFrame(self.trees, FOREST_SCHEMA) if len(self.trees) else None
         if trees is not None:
             trees.write.mode("errorifexists").parquet(f"{path}/trees")
@@ -328,7 +329,7 @@ class IsolationForestModel:
         for c in ("feature", "threshold", "left", "right", "value"):
             trees[c] = trees[c].map(bytes)
         return IsolationForestModel(meta["features"], trees, int(meta["psi"]), int(meta["n_trees"]),
-                                    int(meta["max_depth"]), int(meta["seed"]))
+                                    int(meta["max_depth"]), int(meta["seed"]), meta.get("cutoff"))
 
     def _broadcast(self, spark: SparkSession, tree_ids=None):
         """The packed trees as a broadcast variable, made once per set of trees."""
@@ -520,4 +521,5 @@ def fit_with_cutoff(
     ensure_checkpoint_dir(df.sparkSession)
     scored = model.score(df.select(id_col, *features)).checkpoint()
     q = exact_quantile(scored, "raw_score", prob=contamination)
-    return model, (float(q["cutoff"].iloc[0]) if len(q) else 0.0)
+    model.cutoff = float(q["cutoff"].iloc[0]) if len(q) else 0.0
+    return model, model.cutoff
