@@ -74,7 +74,7 @@ def ingest_stage(records: DataFrame, store: TableStore) -> DataFrame:
 
 
 def feature_stage(store: TableStore, sigma: float = HEAVY_SIGMA) -> DataFrame:
-    """Clean, aggregate, flag and enrich the loaded traffic; returns one report row.
+    """Clean, aggregate, flag and enrich the loaded traffic; returns the stored report row.
 
     Reads ``raw_traffic`` (failing clearly if the ingest stage has not run) and
     writes the cleaned rows back as a new version of ``raw_traffic``.  The cleaning
@@ -102,10 +102,11 @@ def feature_stage(store: TableStore, sigma: float = HEAVY_SIGMA) -> DataFrame:
     _, processed = store.replace_observed(
         features.processed_flows(cleaned, features.flag_groups(aggs, thr)), "processed_traffic"
     )
-    return store.spark.createDataFrame(
+    report = store.spark.createDataFrame(
         [(int(audit["rows_removed"]), int(stats["groups"]), int(heavy["rows"]), int(processed["rows"]), thr)],
         "rows_removed bigint, groups bigint, heavy_hitters bigint, processed_rows bigint, threshold double",
     )
+    return store.replace(report, "feature_report")
 
 
 def detection_stage(store: TableStore, settings: DetectorSettings | None = None) -> DataFrame:

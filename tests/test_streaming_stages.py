@@ -86,7 +86,7 @@ def test_full_run_and_stage_errors(spark, sf0001, tmp_path):
     assert counts.rows_ingested == flows.distinct_lines(records).count()
     assert 0 < counts.alerts_written <= math.ceil(0.05 * (counts.rows_processed - 1))
     done = TableStore(spark, str(tmp_path / "run"))
-    for name in ("raw_traffic", "ip_window_aggregates", "heavy_hitters", "processed_traffic", "alerts",
+    for name in ("raw_traffic", "ip_window_aggregates", "heavy_hitters", "processed_traffic", "alerts", "feature_report",
                  "confusion_matrix", "classification_report", "plot_sample", "plot_sample_counts"):
         assert done.exists(name)
     alerts = done.scan("alerts").toPandas()
