@@ -104,3 +104,17 @@ def test_publish_rejects_unknown_and_skips_empty(spark):
     assert jdbc.column_types(spark.createDataFrame([(1, 1.0, "x")], "a int, b double, c string")) == (
         '"a" BIGINT, "b" DOUBLE PRECISION, "c" TEXT'
     )
+
+
+def test_append_log_keeps_copies_and_nan_and_is_idempotent(spark, tmp_path):
+    t = dt.datetime(2024, 1, 1)
+    row = ("a.csv", 1, t, float("nan"), 0.2, 1.0, 1.0, 0.5, 1.0, 1.0, 1.0, 1.0, 1.0, 0)
+    first = spark.createDataFrame([row, row], FLOW_RECORD_SCHEMA)
+    second = spark.createDataFrame([("b.csv",) + row[1:]], FLOW_RECORD_SCHEMA)
+    writer = stream.FlowBatchWriter(str(tmp_path / "log"), outputs=("appended",))
+    writer(first, 0)
+    writer(first, 0)  # a replayed batch rewrites its own folder
+    writer(second, 1)
+    rows = stream.appended_rows(spark, str(tmp_path / "log")).collect()
+    assert sorted(r.file_name for r in rows) == ["a.csv", "a.csv", "b.csv"]
+    assert all(math.isnan(r.SourceIP) for r in rows)
