@@ -2,11 +2,12 @@
 
 ``F.percentile`` is exact but holds every value of a group in one buffer.  The
 exact quantile here brackets the wanted rank with ``percentile_approx`` (a
-bounded sketch), then, in one more pass, counts each group's rows below the
-bracket and ranks only the rows inside it.  The bracket holds about
-``2 * delta + 2 / accuracy`` of a group's rows whatever its size.  If the sketch
-missed the wanted rank the bracket is widened and the second pass repeated, so
-the answer is always exact.
+bounded sketch), counts each group's rows below and inside the bracket, and
+ranks only the rows inside it.  A bracket holds about ``2 * delta + 2 / accuracy``
+of a group's rows; one holding more than ``MAX_BRACKET_ROWS`` is narrowed by a
+sketch over its own rows before anything is ranked, so no task ranks more than
+that many values.  If the sketch missed the wanted rank the bracket is widened
+and the ranking repeated, so the answer is always exact.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ ACCURACY = 100_000
 DELTA = 5e-5
 _G = "_qgroup"
 MAX_BROADCAST_GROUPS = 100_000
+# Most rows a group's bracket may hold when its values are ranked in one task.
+MAX_BRACKET_ROWS = 2_000_000
 
 
 def _with_group(df: DataFrame, group_cols: list[str]) -> tuple[DataFrame, list[str]]:
@@ -84,19 +87,17 @@ def exact_quantile(
     results = []
 
     for _attempt in range(4):
-        bounds = spark.createDataFrame(plan[groups + ["lo", "hi", "k"]])
+        plan = _narrow(data, groups, plan, accuracy)
+        bounds = spark.createDataFrame(plan[groups + ["lo", "hi", "k", "r_lo"]])
         # One row per group: broadcast it while that is small, so the rows never shuffle here.
         if len(plan) <= MAX_BROADCAST_GROUPS:
             bounds = F.broadcast(bounds)
-        marked = data.join(bounds, groups)
-        below = marked.groupBy(*groups).agg(F.count_if(F.col("_v") < F.col("lo")).alias("r_lo"))
-        inside = marked.filter((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
+        inside = data.join(bounds, groups).filter((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
         ranked = inside.withColumn("_rn", F.row_number().over(Window.partitionBy(*groups).orderBy("_v")))
         picked = (
-            ranked.join(below, groups)
-            .withColumn("_rank", F.col("_rn") + F.col("r_lo") - 1)
+            ranked.withColumn("_rank", F.col("_rn") + F.col("r_lo") - 1)
             .filter((F.col("_rank") == F.col("k")) | (F.col("_rank") == F.col("k") + 1))
-            .select(*groups, "_rank", "_v", "r_lo")
+            .select(*groups, "_rank", "_v")
             .toPandas()
         )
         out, redo = [], []
@@ -123,12 +124,55 @@ def exact_quantile(
         plan = plan.loc[redo].reset_index(drop=True)
         wider = brackets(delta * 20 ** (_attempt + 1)).merge(plan[groups], on=groups)
         plan = wider.reset_index(drop=True)
-        small = plan["n"] <= 2_000_000
+        small = plan["n"] <= MAX_BRACKET_ROWS
         plan.loc[small, "lo"] = -math.inf
         plan.loc[small, "hi"] = math.inf
     raise RuntimeError("quantile bracket did not converge")
 
 
+def _bracket_counts(data: DataFrame, groups: list[str], plan: pd.DataFrame) -> pd.DataFrame:
+    """Rows below and inside each group's bracket, in one pass."""
+    spark = data.sparkSession
+    bounds = spark.createDataFrame(plan[groups + ["lo", "hi"]])
+    if len(plan) <= MAX_BROADCAST_GROUPS:
+        bounds = F.broadcast(bounds)
+    counts = (
+        data.join(bounds, groups)
+        .groupBy(*groups)
+        .agg(
+            F.count_if(F.col("_v") < F.col("lo")).alias("r_lo"),
+            F.count_if((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi"))).alias("n_in"),
+        )
+        .toPandas()
+    )
+    return plan.drop(columns=[c for c in ("r_lo", "n_in") if c in plan.columns]).merge(counts, on=groups)
+
+
+def _narrow(data: DataFrame, groups: list[str], plan: pd.DataFrame, accuracy: int) -> pd.DataFrame:
+    """Counts for each bracket; brackets holding too many rows are re-sketched inside.
+
+    Ranking happens in one task per group, so a bracket is narrowed until it holds at
+    most ``MAX_BRACKET_ROWS`` rows: a sketch over the bracket's rows alone brackets
+    the wanted rank again, each time shrinking the slice by about the sketch's accuracy.
+    """
+    plan = _bracket_counts(data, groups, plan)
+    for _round in range(6):
+        big = plan[plan["n_in"] > MAX_BRACKET_ROWS]
+        if big.empty:
+            return plan
+        for idx, r in big.iterrows():
+            target = (int(r["k"]) - int(r["r_lo"])) / max(1, int(r["n_in"]) - 1)
+            width = 4.0 / accuracy
+            pct = [max(0.0, target - width), min(1.0, target + width)]
+            cond = (F.col("_v") >= F.lit(float(r["lo"]))) & (F.col("_v") <= F.lit(float(r["hi"])))
+            for g in groups:
+                cond = cond & (F.col(g) == F.lit(r[g]))
+            lo, hi = data.filter(cond).agg(F.percentile_approx("_v", pct, accuracy)).first()[0]
+            plan.loc[idx, "lo"], plan.loc[idx, "hi"] = float(lo), float(hi)
+        plan = _bracket_counts(data, groups, plan)
+    return plan
+
+
 def approx_quantile(
     df: DataFrame,
     value_col: str,

@@ -165,3 +165,18 @@ def test_ml_estimator_flags_the_planted_outlier(spark):
     assert out.loc[out.row_id == 20, "prediction"].item() == -1
     assert {"raw_score", "anomaly_score", "prediction"} <= set(out.columns)
     assert model.stages[0].getOrDefault("numTrees") == 20
+
+
+def test_exact_quantile_narrows_large_brackets(spark, monkeypatch):
+    import flowvigil.operators.quantiles as quantiles
+
+    monkeypatch.setattr(quantiles, "MAX_BRACKET_ROWS", 40)
+    rs = np.random.RandomState(9)
+    rows = [(g, float(v)) for g in (1, 2) for v in np.round(rs.normal(size=20_000), 4)]
+    df = spark.createDataFrame(rows, "run_id long, v double")
+    probs = spark.createDataFrame([(1, 0.05), (2, 0.3)], "run_id long, prob double")
+    got = quantiles.exact_quantile(df, "v", group_cols=["run_id"], probs=probs, accuracy=1000, delta=0.01)
+    pdf = pd.DataFrame(rows, columns=["run_id", "v"])
+    for g, p in ((1, 0.05), (2, 0.3)):
+        want = np.quantile(pdf[pdf.run_id == g].v, p)
+        assert got.set_index("run_id").loc[g, "cutoff"] == pytest.approx(want, abs=1e-12)
