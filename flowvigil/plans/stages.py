@@ -160,7 +160,7 @@ def full_run(records: DataFrame, store: TableStore, settings: DetectorSettings |
     spark = store.spark
     ingest = _run_stage("ingest", ingest_stage, records, store).first()
     feature = _run_stage("feature", feature_stage, store).first()
-    alert_rows = _run_stage("detection", detection_stage, store, settings)
+    _run_stage("detection", detection_stage, store, settings)
     written = int(store.last_rows)
     return spark.createDataFrame(
         [(int(ingest["row_count"]), int(feature["processed_rows"]), int(written))],
