@@ -140,9 +140,7 @@ def detection_stage(store: TableStore, settings: DetectorSettings | None = None)
     sample = store.replace(alert_ops.plot_sample(scored, s.plot_sample_size, s.seed, n=n_scored), "plot_sample")
     store.replace(alert_ops.sample_class_counts(sample), "plot_sample_counts")
     alert_rows = alert_ops.alerts(scored, with_run=False)
-    stored, m = store.replace_observed(alert_ops.sort_alerts(alert_rows), "alerts")
-    store.last_rows = m["rows"]
-    return stored.select(*ALERT_COLUMNS)
+    return store.replace(alert_ops.sort_alerts(alert_rows), "alerts").select(*ALERT_COLUMNS)
 
 
 def _run_stage(name: str, fn, *args):
@@ -161,7 +159,7 @@ def full_run(records: DataFrame, store: TableStore, settings: DetectorSettings |
     ingest = _run_stage("ingest", ingest_stage, records, store).first()
     feature = _run_stage("feature", feature_stage, store).first()
     _run_stage("detection", detection_stage, store, settings)
-    written = int(store.last_rows)
+    written = store.scan("alerts").count()
     return spark.createDataFrame(
         [(int(ingest["row_count"]), int(feature["processed_rows"]), int(written))],
         "rows_ingested bigint, rows_processed bigint, alerts_written bigint",

@@ -76,7 +76,6 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.sources = dict(sources or {})
-        self.last_rows = None
 
     # -- locations -----------------------------------------------------------------
     def table_dir(self, name: str) -> str:
