@@ -304,8 +304,10 @@ class IsolationForestModel:
                     depth[left[i]] = depth[i] + 1
                     depth[left[i] + 1] = depth[i] + 1
             rows.append((int(r.tree_id), int(r.sample_rows), int(feat.size), int((feat < 0).sum()), int(depth.max())))
-        return spark.createDataFrame(
-            rows, "tree_id int, sample_rows bigint, node_count int, leaf_count int, max_leaf_depth int"
+        from flowvigil.functions.local import local_table
+
+        return local_table(
+            spark, rows, "tree_id int, sample_rows bigint, node_count int, leaf_count int, max_leaf_depth int"
         )
 
     def save(self, spark: SparkSession, path: str) -> None:

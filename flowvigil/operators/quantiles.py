@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowvigil.functions.local import local_pandas
+
 ACCURACY = 100_000
 DELTA = 5e-5
 _G = "_qgroup"
@@ -26,6 +28,16 @@ MAX_BROADCAST_GROUPS = 100_000
 MAX_BRACKET_ROWS = 2_000_000
 
 
+_BOUND_TYPES = {"lo": "double", "hi": "double", "k": "bigint", "r_lo": "bigint"}
+
+
+def _bounds(spark, data: DataFrame, groups: list[str], plan: pd.DataFrame, cols: list[str]) -> DataFrame:
+    """The plan's per-group bounds as a small table typed like the data's group columns."""
+    types = dict(data.dtypes)
+    schema = ", ".join([f"{g} {types[g]}" for g in groups] + [f"{c} {_BOUND_TYPES[c]}" for c in cols])
+    return local_pandas(spark, plan, groups + cols, schema)
+
+
 def _with_group(df: DataFrame, group_cols: list[str]) -> tuple[DataFrame, list[str]]:
     if group_cols:
         return df, group_cols
@@ -88,7 +100,7 @@ def exact_quantile(
 
     for _attempt in range(4):
         plan = _narrow(data, groups, plan, accuracy)
-        bounds = spark.createDataFrame(plan[groups + ["lo", "hi", "k", "r_lo"]])
+        bounds = _bounds(spark, data, groups, plan, ["lo", "hi", "k", "r_lo"])
         # One row per group: broadcast it while that is small, so the rows never shuffle here.
         if len(plan) <= MAX_BROADCAST_GROUPS:
             bounds = F.broadcast(bounds)
@@ -133,7 +145,7 @@ def exact_quantile(
 def _bracket_counts(data: DataFrame, groups: list[str], plan: pd.DataFrame) -> pd.DataFrame:
     """Rows below and inside each group's bracket, in one pass."""
     spark = data.sparkSession
-    bounds = spark.createDataFrame(plan[groups + ["lo", "hi"]])
+    bounds = _bounds(spark, data, groups, plan, ["lo", "hi"])
     if len(plan) <= MAX_BROADCAST_GROUPS:
         bounds = F.broadcast(bounds)
     counts = (

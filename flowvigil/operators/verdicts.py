@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowvigil.functions.columns import pct, ratio_or_zero, time_bucket
+from flowvigil.functions.local import local_table
 from flowvigil.operators.quantiles import MAX_BROADCAST_GROUPS, approx_quantile, exact_quantile
 
 VERDICT_KEYS = ["run_id", "row_id"]
@@ -55,6 +56,12 @@ def prediction_summary(scored: DataFrame) -> DataFrame:
     )
 
 
+RUN_COUNTS_SCHEMA = (
+    "run_id bigint, scored bigint, normal_count bigint, anomaly_count bigint, tn bigint, fp bigint, "
+    "fn bigint, tp bigint"
+)
+
+
 def run_counts(scored: DataFrame) -> DataFrame:
     """Per run: scored rows, predictions per class and the four confusion counts, in one pass."""
     label, pred = F.col("IsAnomaly"), F.col("prediction")
@@ -148,9 +155,9 @@ def contamination_cutoff(scored: DataFrame, runs: DataFrame) -> DataFrame:
     q = exact_quantile(scored, "anomaly_score", group_cols=["run_id"], probs=probs)
     schema = "run_id bigint, contamination double, scored_rows bigint, cutoff double"
     if q.empty:
-        return spark.createDataFrame([], schema + ", rows_below bigint")
-    cut = spark.createDataFrame(
-        [(int(r.run_id), float(r.prob), int(r.n), float(r.cutoff)) for r in q.itertuples()], schema
+        return local_table(spark, [], schema + ", rows_below bigint")
+    cut = local_table(
+        spark, [(int(r.run_id), float(r.prob), int(r.n), float(r.cutoff)) for r in q.itertuples()], schema
     )
     # One row per run: broadcast while that table is small, so the rows never shuffle here.
     cuts = cut.select("run_id", "cutoff")
@@ -207,7 +214,7 @@ def run_agreement(scored: DataFrame) -> DataFrame:
         "only_b bigint, neither bigint, agreement double"
     )
     if len(run_ids) < 2:
-        return spark.createDataFrame([], schema)
+        return local_table(spark, [], schema)
     wide = (
         scored.select("row_id", "run_id", (F.col("prediction") == -1).alias("flag"))
         .groupBy("row_id")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowvigil.functions.columns import packet_size, source_bin, synthetic_timestamp, time_bucket
+from flowvigil.functions.local import local_table
 from flowvigil.operators import alerts as alert_ops
 from flowvigil.operators import cleaning, features, iforest, ordering, summaries, verdicts
 from flowvigil.schema import (
@@ -478,7 +479,8 @@ def ingest_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
         last_timestamp=F.max("timestamp"),
     )
     store.replace(summaries.label_distribution(raw), "label_distribution")
-    summary = spark.createDataFrame(
+    summary = local_table(
+        spark,
         [(int(m["row_count"]), m["first_timestamp"], m["last_timestamp"], len(raw.columns))],
         "row_count bigint, first_timestamp timestamp_ntz, last_timestamp timestamp_ntz, column_count int",
     )

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from flowvigil.functions.local import local_pandas, local_table
 from flowvigil.operators import alerts as alert_ops
 from flowvigil.operators import cleaning, features, iforest, summaries, verdicts
 from flowvigil.schema import (
@@ -67,7 +68,8 @@ def ingest_stage(records: DataFrame, store: TableStore) -> DataFrame:
         last_timestamp=F.max("timestamp"),
     )
     store.replace(summaries.label_distribution(stored), "label_distribution")
-    return store.spark.createDataFrame(
+    return local_table(
+        store.spark,
         [(int(m["row_count"]), m["first_timestamp"], m["last_timestamp"], len(stored.columns))],
         "row_count bigint, first_timestamp timestamp_ntz, last_timestamp timestamp_ntz, column_count int",
     )
@@ -102,7 +104,8 @@ def feature_stage(store: TableStore, sigma: float = HEAVY_SIGMA) -> DataFrame:
     _, processed = store.replace_observed(
         features.processed_flows(cleaned, features.flag_groups(aggs, thr)), "processed_traffic"
     )
-    report = store.spark.createDataFrame(
+    report = local_table(
+        store.spark,
         [(int(audit["rows_removed"]), int(stats["groups"]), int(heavy["rows"]), int(processed["rows"]), thr)],
         "rows_removed bigint, groups bigint, heavy_hitters bigint, processed_rows bigint, threshold double",
     )
@@ -130,13 +133,14 @@ def detection_stage(store: TableStore, settings: DetectorSettings | None = None)
         .checkpoint()
     )
     # All four reports come from one small per-run aggregate, computed once.
-    counts = spark.createDataFrame(verdicts.run_counts(scored).toPandas())
+    counts_pdf = verdicts.run_counts(scored).toPandas()
+    counts = local_pandas(spark, counts_pdf, list(counts_pdf.columns), verdicts.RUN_COUNTS_SCHEMA)
     store.replace(verdicts.prediction_summary_from_counts(counts), "prediction_summary")
     confusion = counts.select("run_id", "tn", "fp", "fn", "tp")
     store.replace(confusion, "confusion_matrix")
     store.replace(verdicts.binary_metrics(confusion), "binary_metrics")
     store.replace(verdicts.classification_report(confusion), "classification_report")
-    n_scored = int(counts.agg(F.sum("scored")).first()[0] or 0)
+    n_scored = int(counts_pdf["scored"].sum())
     sample = store.replace(alert_ops.plot_sample(scored, s.plot_sample_size, s.seed, n=n_scored), "plot_sample")
     store.replace(alert_ops.sample_class_counts(sample), "plot_sample_counts")
     alert_rows = alert_ops.alerts(scored, with_run=False)
@@ -160,7 +164,8 @@ def full_run(records: DataFrame, store: TableStore, settings: DetectorSettings |
     feature = _run_stage("feature", feature_stage, store).first()
     _run_stage("detection", detection_stage, store, settings)
     written = store.scan("alerts").count()
-    return spark.createDataFrame(
+    return local_table(
+        spark,
         [(int(ingest["row_count"]), int(feature["processed_rows"]), int(written))],
         "rows_ingested bigint, rows_processed bigint, alerts_written bigint",
     )

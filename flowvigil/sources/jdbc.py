@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flowvigil.functions.local import local_table
+
 # Tables the pipeline produces and may publish, in pipeline order.
 PUBLISHABLE = ["raw_traffic", "ip_window_aggregates", "heavy_hitters", "processed_traffic", "alerts"]
 
@@ -47,8 +49,8 @@ def type_mapping(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame
         for name, df in tables.items()
         for i, f in enumerate(df.schema.fields)
     ]
-    return spark.createDataFrame(
-        rows, "table_name string, column_name string, position int, source_type string, db_type string"
+    return local_table(
+        spark, rows, "table_name string, column_name string, position int, source_type string, db_type string"
     )
 
 
@@ -113,7 +115,8 @@ def reconcile_report(spark: SparkSession, table: str, mode: str, written: int, b
     """One report row; ``status`` is 'ok' when the target gained exactly the rows written."""
     added = after - before
     status = "ok" if added == written else f"mismatch: wrote {written}, target gained {added}"
-    return spark.createDataFrame(
+    return local_table(
+        spark,
         [(table, mode, written, before, after, status)],
         "table_name string, mode string, rows_written bigint, rows_before bigint, rows_after bigint, status string",
     )

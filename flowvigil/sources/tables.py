@@ -16,6 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from flowvigil.functions.local import local_table
+
 # Which stage writes which stored table, for error messages.
 PRODUCERS = {
     "traffic_log": "ingest",
@@ -160,7 +162,8 @@ def table_profile(df: DataFrame) -> DataFrame:
     """One row per column: position, name, Spark SQL type, column count and row count."""
     spark = df.sparkSession
     fields = df.schema.fields
-    cols = spark.createDataFrame(
+    cols = local_table(
+        spark,
         [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)],
         "position int, column_name string, data_type string",
     )
@@ -194,9 +197,7 @@ def csv_export(df: DataFrame, path: str, table_name: str) -> DataFrame:
         .csv(path)
     )
     rows = int(obs.get.get("rows", 0))
-    return df.sparkSession.createDataFrame(
-        [(table_name, rows)], "table_name string, rows_written bigint"
-    )
+    return local_table(df.sparkSession, [(table_name, rows)], "table_name string, rows_written bigint")
 
 
 # Reference SQL (DuckDB dialect) over the loaded table `traffic_log`.

@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowvigil.functions.columns import is_clean, measures_nan_to_null, source_bin, time_bucket
+from flowvigil.functions.local import local_table
 from flowvigil.schema import FLOW_RECORD_SCHEMA, WINDOW_AGGREGATE_COLUMNS
 from flowvigil.sources.tables import path_exists
 
@@ -220,7 +221,7 @@ def run_flow_stream(
 
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
+        return local_table(spark, [], schema)
     return spark.read.parquet(path)
 
 
