@@ -123,14 +123,13 @@ def detection_stage(store: TableStore, settings: DetectorSettings | None = None)
     spark = store.spark
     ensure_checkpoint_dir(spark)
     processed = store.scan("processed_traffic")
-    model_input = processed.select("row_id", *s.features)
-    model = iforest.IsolationForest(list(s.features), s.n_trees, s.max_samples, s.seed).fit(model_input)
-    raw = model.score(model_input).select("row_id", "raw_score")
-    predicted = iforest.predict(raw, s.contamination).select("row_id", "anomaly_score", "prediction")
-    scored = (
-        processed.join(predicted, "row_id")
-        .withColumn("run_id", F.lit(1).cast("long"))
-        .checkpoint()
+    model = iforest.IsolationForest(list(s.features), s.n_trees, s.max_samples, s.seed).fit(
+        processed.select("row_id", *s.features)
+    )
+    # Score the processed rows themselves: the UDF receives only the features and the
+    # other columns stay in place, so no join back to the processed table is needed.
+    scored = iforest.predict(model.score(processed), s.contamination).withColumn(
+        "run_id", F.lit(1).cast("long")
     )
     # All four reports come from one small per-run aggregate, computed once.
     counts_pdf = verdicts.run_counts(scored).toPandas()
