@@ -118,3 +118,13 @@ def test_append_log_keeps_copies_and_nan_and_is_idempotent(spark, tmp_path):
     rows = stream.appended_rows(spark, str(tmp_path / "log")).collect()
     assert sorted(r.file_name for r in rows) == ["a.csv", "a.csv", "b.csv"]
     assert all(math.isnan(r.SourceIP) for r in rows)
+
+
+def test_database_rows_widen_integers_and_serialise_arrays(spark, sf001):
+    runs = spark.read.parquet(f"{sf001}/detector_runs.parquet")
+    out = jdbc.for_database(runs)
+    types = dict(out.dtypes)
+    assert types["n_trees"] == "bigint" and types["seed"] == "bigint" and types["features"] == "string"
+    first = out.orderBy("run_id").first()
+    assert first.features == '["PacketSize","Duration"]'
+    assert '"trained_at" TIMESTAMP' in jdbc.column_types(out)
