@@ -217,10 +217,10 @@ def _with_starts(documents: DataFrame) -> DataFrame:
     return documents.join(found.hint("shuffle_hash"), "doc_id", "left")
 
 
-def _keep(text: str | None, starts: list[int] | None) -> tuple[list[bytes], int]:
+def _keep(text: str | None, starts: np.ndarray | list[int] | None) -> tuple[list[bytes], int]:
     """The words outside the given windows, and how many there were."""
     words = (text or "").encode().split()
-    if not starts:
+    if starts is None or not len(starts):
         return words, len(words)
     gone = covered(len(words), np.array(starts), WINDOW)
     return [w for w, g in zip(words, gone.tolist(), strict=True) if not g], len(words)
