@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 20
-CHUNK_ROWS = 1 << 9
+CHUNK_ROWS = (1 << 9) - 1
 _LONG_WORD = 1 << 16
 _BASE = 0x9E3779B97F4A7C15 | 1
 
