@@ -1,17 +1,13 @@
 """A distributed, seeded Isolation Forest (Liu, Ting and Zhou, ICDM 2008).
 
 Fitting
-  Every draw is repeatable and independent of partitioning.  For large inputs,
-  rows get uniform numbers from hashes of (seed, tree, id): one hash per row
-  first selects a candidate pool of about ``4 * trees * psi`` rows
-  (``psi = min(max_samples, n)``); inside the pool, a tree's sample is the psi
-  rows with the smallest per-tree number, ties by id, a uniform draw without
-  replacement.  Pool rows are pre-filtered to slightly more than psi per tree
-  before they are copied per tree, so the shuffle carries about ``trees * psi``
-  rows and the per-row cost does not depend on the number of trees; if a tree
-  comes up short, the filters are widened and the step repeated.  When n is at
-  most 2 psi, the rows are instead copied once per chunk of trees and each tree
-  draws its psi rows inside the task with a generator seeded by (seed, tree).
+  Every draw is repeatable and independent of partitioning and works alike at
+  every input size.  Each tree draws ``psi = min(max_samples, n)`` rows without
+  replacement.  A row enters a tree's draw with chance p, slightly more than
+  psi / n, by hashes of (seed, tree, id); the draw keeps the psi rows with the
+  smallest second hash.  One hash per row finds the first tree that the row
+  enters, so rows that enter none cost nothing more.  If a tree comes up short,
+  p is doubled and the step repeated.
   Trees grow in ``applyInPandas`` groups, level by level with NumPy, with random
   choices from a generator seeded by (seed, tree), and come back as packed arrays.
 
@@ -68,7 +64,7 @@ def build_tree(x: np.ndarray, psi: int, seed: int, tree_id: int):
     """Grow one isolation tree on the sample ``x`` (rows already in a fixed order).
 
     Returns arrays (feature, threshold, left, right, value); leaves have feature -1
-    and value = depth + c(size).
+    and value = depth + c(size).  The last item is the depth of the deepest leaf.
     """
     m = x.shape[0]
     limit = max_depth_for(psi)
@@ -128,13 +124,14 @@ def build_tree(x: np.ndarray, psi: int, seed: int, tree_id: int):
         go_left = x[rows, f[row_slot]] <= t[row_slot]
         node_of_row = np.where(go_left, new_ids[0::2][row_slot], new_ids[1::2][row_slot])
         depth += 1
-    return feat_all, thr_all, left_all, right_all, value_all
+    return feat_all, thr_all, left_all, right_all, value_all, depth
 
 
 FOREST_SCHEMA = T.StructType(
     [
         T.StructField("tree_id", T.IntegerType()),
         T.StructField("sample_rows", T.LongType()),
+        T.StructField("deepest", T.IntegerType()),
         T.StructField("feature", T.BinaryType()),
         T.StructField("threshold", T.BinaryType()),
         T.StructField("left", T.BinaryType()),
@@ -145,10 +142,11 @@ FOREST_SCHEMA = T.StructType(
 
 
 def _tree_arrays_row(tree_id: int, sample_rows: int, arrays) -> dict:
-    f, t, lft, rgt, val = arrays
+    f, t, lft, rgt, val, deepest = arrays
     return {
         "tree_id": tree_id,
         "sample_rows": sample_rows,
+        "deepest": deepest,
         "feature": f.astype(np.int32).tobytes(),
         "threshold": t.astype(np.float64).tobytes(),
         "left": lft.astype(np.int32).tobytes(),
@@ -170,30 +168,6 @@ def _fit_sampled_fn(features: list[str], psi: int, seed: int, id_col: str):
     return fit_group
 
 
-def _fit_full_fn(features: list[str], psi: int, seed: int, id_col: str, n_trees: int, n_chunks: int):
-    """Group = a chunk of trees, each drawing its psi rows from all n rows (n at most 2 psi).
-
-    Rows are put in id order, and each tree draws its sample with a generator seeded
-    by (seed, tree), so the draw does not depend on partitioning.
-    """
-
-    def fit_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-        chunk = int(pdf["_chunk"].iloc[0])
-        pdf = pdf.sort_values(id_col, kind="mergesort")
-        x_all = pdf[features].to_numpy(dtype=np.float64)
-        out = []
-        for t in range(chunk, n_trees, n_chunks):
-            if psi < len(x_all):
-                pick = np.random.default_rng([int(seed) & 0xFFFFFFFF, t, 1]).choice(len(x_all), psi, replace=False)
-                x = x_all[np.sort(pick)]
-            else:
-                x = x_all
-            out.append(_tree_arrays_row(t, len(x), build_tree(x, psi, seed, t)))
-        return pd.DataFrame(out, columns=[f.name for f in FOREST_SCHEMA.fields])
-
-    return fit_chunk
-
-
 # -- scoring (runs on executors) ----------------------------------------------------------
 def prepare_walk(forest: dict) -> dict:
     """Arrays for a branch-free walk: leaves loop to themselves behind an infinite threshold.
@@ -297,13 +271,7 @@ class IsolationForestModel:
         rows = []
         for r in self.trees.sort_values("tree_id").itertuples():
             feat = np.frombuffer(r.feature, dtype=np.int32)
-            left = np.frombuffer(r.left, dtype=np.int32)
-            depth = np.zeros(feat.size, dtype=np.int64)
-            for i in range(feat.size):
-                if left[i] >= 0:
-                    depth[left[i]] = depth[i] + 1
-                    depth[left[i] + 1] = depth[i] + 1
-            rows.append((int(r.tree_id), int(r.sample_rows), int(feat.size), int((feat < 0).sum()), int(depth.max())))
+            rows.append((int(r.tree_id), int(r.sample_rows), int(feat.size), int((feat < 0).sum()), int(r.deepest)))
         from flowvigil.functions.local import local_table
 
         return local_table(
@@ -314,9 +282,8 @@ class IsolationForestModel:
         """Store the forest as Parquet: one row per tree plus its settings and cutoff."""
         meta = {"features": self.features, "psi": self.psi, "n_trees": self.n_trees,
                 "max_depth": self.max_depth, "seed": self.seed, "cutoff": self.cutoff}
-        trees = spark.createDataFrame(self.trees, FOREST_SCHEMA) if len(self.trees) else None
-        if trees is not None:
-            trees.write.mode("errorifexists").parquet(f"{path}/trees")
+        rows = self.trees.to_dict("records")
+        spark.createDataFrame(rows, FOREST_SCHEMA).write.mode("errorifexists").parquet(f"{path}/trees")
         spark.createDataFrame([(json.dumps(meta),)], "settings string").write.mode("errorifexists").parquet(
             f"{path}/settings"
         )
@@ -324,10 +291,10 @@ class IsolationForestModel:
     @staticmethod
     def load(spark: SparkSession, path: str) -> "IsolationForestModel":
         meta = json.loads(spark.read.parquet(f"{path}/settings").first()["settings"])
-        try:
-            trees = spark.read.parquet(f"{path}/trees").toPandas()
-        except Exception:
-            trees = pd.DataFrame({f.name: [] for f in FOREST_SCHEMA.fields})
+        trees = spark.read.parquet(f"{path}/trees").toPandas()
+        expected = int(meta["n_trees"]) if meta["psi"] else 0
+        if len(trees) != expected:
+            raise ValueError(f"the forest in {path} has {len(trees)} trees, its settings say {expected}")
         for c in ("feature", "threshold", "left", "right", "value"):
             trees[c] = trees[c].map(bytes)
         return IsolationForestModel(meta["features"], trees, int(meta["psi"]), int(meta["n_trees"]),
@@ -363,10 +330,6 @@ class IsolationForestModel:
         """Append ``raw_score`` to every row; nulls in features count as 0."""
         spark = df.sparkSession
         cols = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in self.features]
-        # Walking the trees is CPU-bound Python; spread a small input over all cores.
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
         c_psi = float(average_path_length([self.psi])[0])
         total = self.n_trees * c_psi
         size = _packed_bytes(self.packed())
@@ -406,7 +369,6 @@ class IsolationForest:
         seed: int = SEED,
         id_col: str = "row_id",
         oversample: float = 4.0,
-        pool_factor: float = 4.0,
     ):
         self.features = list(features)
         self.n_trees = int(n_trees)
@@ -414,22 +376,28 @@ class IsolationForest:
         self.seed = int(seed)
         self.id_col = id_col
         self.oversample = oversample
-        self.pool_factor = pool_factor
 
     def _uniform(self, tree: "F.Column") -> "F.Column":
         h = F.xxhash64(F.lit(self.seed), tree, F.col(self.id_col))
         return F.shiftright(h, 11).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(_U53)
 
-    def _fit_full(self, x: DataFrame, psi: int) -> pd.DataFrame:
-        """Small inputs (n at most 2 psi): copy the rows once per chunk of trees, not per tree."""
-        spark = x.sparkSession
-        n_chunks = max(1, min(self.n_trees, 2 * spark.sparkContext.defaultParallelism))
-        fit_chunk = _fit_full_fn(self.features, psi, self.seed, self.id_col, self.n_trees, n_chunks)
-        copies = x.select(F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))).alias("_chunk"), "*")
-        # Tree building is CPU-bound: an explicit repartition is never coalesced into
-        # fewer tasks, and twice as many partitions as chunks keeps hash collisions rare.
-        copies = copies.repartition(2 * n_chunks, "_chunk")
-        return copies.groupBy("_chunk").applyInPandas(fit_chunk, FOREST_SCHEMA).toPandas()
+    def draws(self, x: DataFrame, p: float) -> DataFrame:
+        """The rows that enter each tree's draw with chance ``p``: ``tree_id``, ``_u`` and the row.
+
+        The first tree of a row follows a geometric law, and each later tree takes
+        it by a hash of its own; together that is an independent chance per tree.
+        """
+        first = F.lit(0)
+        if p < 1.0:
+            first = F.floor(F.log1p(-self._uniform(F.lit(-1))) / F.lit(math.log1p(-p))).cast("int")
+        last = F.lit(self.n_trees - 1)
+        entered = x.withColumn("_first", first).filter(F.col("_first") <= last)
+        return (
+            entered.select(F.explode(F.sequence("_first", last)).alias("tree_id"), "*")
+            .filter((F.col("tree_id") == F.col("_first")) | (self._uniform(F.col("tree_id")) < F.lit(p)))
+            .withColumn("_u", self._uniform(F.col("tree_id") + F.lit(self.n_trees)))
+            .drop("_first")
+        )
 
     def fit(self, df: DataFrame) -> IsolationForestModel:
         from flowvigil.functions.shipping import ship_package
@@ -445,39 +413,16 @@ class IsolationForest:
         if n == 0:
             empty = pd.DataFrame({f.name: [] for f in FOREST_SCHEMA.fields})
             return IsolationForestModel(self.features, empty, 0, self.n_trees, depth, self.seed)
-        if n <= 2 * psi:
-            # Each tree keeps at least half of the rows: copying all rows per chunk of
-            # trees moves far less data than copying the sampled rows per tree.
-            return IsolationForestModel(self.features, self._fit_full(x, psi), psi, self.n_trees, depth, self.seed)
-        # Two-level draw.  One hash per row picks a shared candidate pool of about
-        # pool_factor * trees * psi rows, so the cost per input row does not grow
-        # with the number of trees.  Inside the pool every tree hashes the rows again
-        # and keeps the psi smallest, after a pre-filter sized for slightly more than
-        # psi survivors.  Each tree's sample is a uniform draw without replacement;
-        # two trees share about psi / (pool_factor * trees) rows.
-        q = min(1.0, self.pool_factor * self.n_trees * psi / n)
-        pool = x.filter(self._uniform(F.lit(-1)) < F.lit(q)) if q < 1.0 else x
-        pool_size = q * n
-        p = min(1.0, (psi + self.oversample * math.sqrt(psi) + 16.0) / pool_size)
+        p = min(1.0, (psi + self.oversample * math.sqrt(psi) + 16.0) / n)
         fit_group = _fit_sampled_fn(self.features, psi, self.seed, self.id_col)
         while True:
-            pairs = (
-                pool.select(F.explode(F.sequence(F.lit(0), F.lit(self.n_trees - 1))).alias("tree_id"), "*")
-                .withColumn("_u", self._uniform(F.col("tree_id")))
-                .filter(F.col("_u") < F.lit(p))
-            )
             # Tree building is CPU-bound: keep the trees spread over many small tasks
             # (an explicit repartition is never coalesced), each holding whole trees.
-            pairs = pairs.repartition(max(1, self.n_trees), "tree_id")
-            trees = pairs.groupBy("tree_id").applyInPandas(fit_group, FOREST_SCHEMA).toPandas()
-            short = len(trees) < self.n_trees or bool((trees["sample_rows"] < psi).any())
-            if not short or (p >= 1.0 and q >= 1.0):
+            drawn = self.draws(x, p).repartition(max(1, self.n_trees), "tree_id")
+            trees = drawn.groupBy("tree_id").applyInPandas(fit_group, FOREST_SCHEMA).toPandas()
+            if p >= 1.0 or (len(trees) == self.n_trees and (trees["sample_rows"] == psi).all()):
                 break
-            if p < 1.0:
-                p = min(1.0, 2.0 * p)
-            else:
-                q = min(1.0, 2.0 * q)
-                pool = x.filter(self._uniform(F.lit(-1)) < F.lit(q)) if q < 1.0 else x
+            p = min(1.0, 2.0 * p)
         return IsolationForestModel(self.features, trees, psi, self.n_trees, depth, self.seed)
 
 
@@ -491,11 +436,10 @@ def predict(
     A row is flagged (-1) when its anomaly_score is strictly negative.
     """
     from flowvigil.operators.quantiles import exact_quantile
-    from flowvigil.session import ensure_checkpoint_dir
+    from flowvigil.session import keep
 
-    # Score once: the cutoff passes and the result all read the checkpointed scores.
-    ensure_checkpoint_dir(scored.sparkSession)
-    scored = scored.checkpoint()
+    # Score once: the cutoff passes and all later steps read the stored scores.
+    scored = keep(scored, "scores")
     q = exact_quantile(scored, raw_col, prob=contamination)
     cutoff = float(q["cutoff"].iloc[0]) if len(q) else 0.0
     return scored.withColumn("anomaly_score", F.col(raw_col) - F.lit(cutoff)).withColumn(
@@ -517,11 +461,10 @@ def fit_with_cutoff(
     New rows are then flagged by ``raw_score - cutoff < 0`` without refitting.
     """
     from flowvigil.operators.quantiles import exact_quantile
-    from flowvigil.session import ensure_checkpoint_dir
+    from flowvigil.session import keep
 
     model = IsolationForest(features, n_trees, max_samples, seed, id_col).fit(df)
-    ensure_checkpoint_dir(df.sparkSession)
-    scored = model.score(df.select(id_col, *features)).checkpoint()
+    scored = keep(model.score(df.select(id_col, *features)).select("raw_score"), "scores")
     q = exact_quantile(scored, "raw_score", prob=contamination)
     model.cutoff = float(q["cutoff"].iloc[0]) if len(q) else 0.0
     return model, model.cutoff

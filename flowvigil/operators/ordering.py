@@ -17,7 +17,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowvigil.session import ensure_checkpoint_dir
+from flowvigil.session import ensure_checkpoint_dir, keep
 
 _LOCAL_BITS = 33
 
@@ -87,6 +87,32 @@ def sequence_numbers(
     )
 
 
+def running_sums(df: DataFrame, columns: list[str], order_col: str, group_cols: list[str] | tuple = ()) -> DataFrame:
+    """Add ``upto_<column>``: each column's sum over the group's rows up to and including the row.
+
+    Rows are ordered by ``order_col``, which must be unique within a group.  They are
+    range-partitioned and stored, summed within each partition and shifted by the
+    sums of earlier partitions, so a group may hold any share of the rows.
+    """
+    group_cols = list(group_cols)
+    keys = [*group_cols, order_col]
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = keep(df.repartitionByRange(parts, *keys).withColumn("_part", F.spark_partition_id()), "ranges")
+    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (
+        ranged.groupBy("_part", *group_cols)
+        .agg(*[F.sum(c).alias(f"_sum_{c}") for c in columns])
+        .select("_part", *group_cols, *[F.coalesce(F.sum(f"_sum_{c}").over(before), F.lit(0)).alias(f"_before_{c}") for c in columns])
+    )
+    within = Window.partitionBy("_part", *group_cols).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumns({f"upto_{c}": F.sum(c).over(within) for c in columns})
+    return (
+        local.join(shifts, ["_part", *group_cols])
+        .withColumns({f"upto_{c}": F.col(f"upto_{c}") + F.col(f"_before_{c}") for c in columns})
+        .drop("_part", *[f"_before_{c}" for c in columns])
+    )
+
+
 def uniform_hash(seed: int, id_col: str) -> F.Column:
     """A repeatable uniform number in [0, 1) from (seed, id)."""
     h = F.xxhash64(F.lit(int(seed)), F.col(id_col))
@@ -101,7 +127,7 @@ def seeded_sample(df: DataFrame, k: int, seed: int, id_col: str = "row_id", n: i
     than k survivors, so only about k rows reach the final ordering; if fewer than
     k survive, the bound is raised.  ``id_col`` must be unique.
     """
-    n = df.count()
+    n = df.count() if n is None else n
     if n <= k:
         return df
     keyed = df.withColumn("_u", uniform_hash(seed, id_col))

@@ -2,12 +2,13 @@
 
 ``F.percentile`` is exact but holds every value of a group in one buffer.  The
 exact quantile here brackets the wanted rank with ``percentile_approx`` (a
-bounded sketch), counts each group's rows below and inside the bracket, and
-ranks only the rows inside it.  A bracket holds about ``2 * delta + 2 / accuracy``
-of a group's rows; one holding more than ``MAX_BRACKET_ROWS`` is narrowed by a
-sketch over its own rows before anything is ranked, so no task ranks more than
-that many values.  If the sketch missed the wanted rank the bracket is widened
-and the ranking repeated, so the answer is always exact.
+bounded sketch), counts each group's rows below and inside the bracket, and adds
+up the rows of each distinct value inside it.  Equal values are counted before
+they are shuffled, so ties cost nothing.  A bracket holds about
+``2 * delta + 2 / accuracy`` of a group's rows; one holding more than
+``MAX_BRACKET_ROWS`` is narrowed by a sketch over its own rows for as long as that
+helps.  Should a sketch miss the wanted rank, the distinct values of the whole
+group are added up, so the answer is always exact.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ ACCURACY = 100_000
 DELTA = 5e-5
 _G = "_qgroup"
 MAX_BROADCAST_GROUPS = 100_000
-# Most rows a group's bracket may hold when its values are ranked in one task.
+# A group's bracket with more rows than this is narrowed before its values are added up.
 MAX_BRACKET_ROWS = 2_000_000
 
 
@@ -96,50 +97,39 @@ def exact_quantile(
     plan = brackets(delta)
     if plan.empty:
         return empty
+    plan = _narrow(data, groups, plan, accuracy)
     results = []
 
-    for _attempt in range(4):
-        plan = _narrow(data, groups, plan, accuracy)
+    while not plan.empty:
         bounds = _bounds(spark, data, groups, plan, ["lo", "hi", "k", "r_lo"])
         # One row per group: broadcast it while that is small, so the rows never shuffle here.
         if len(plan) <= MAX_BROADCAST_GROUPS:
             bounds = F.broadcast(bounds)
         inside = data.join(bounds, groups).filter((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
-        ranked = inside.withColumn("_rn", F.row_number().over(Window.partitionBy(*groups).orderBy("_v")))
+        upto = Window.partitionBy(*groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
         picked = (
-            ranked.withColumn("_rank", F.col("_rn") + F.col("r_lo") - 1)
-            .filter((F.col("_rank") == F.col("k")) | (F.col("_rank") == F.col("k") + 1))
-            .select(*groups, "_rank", "_v")
+            inside.groupBy(*groups, "k", "r_lo", "_v")
+            .agg(F.count(F.lit(1)).alias("_copies"))
+            .withColumn("_end", F.col("r_lo") + F.sum("_copies").over(upto))
+            .filter((F.col("_end") > F.col("k")) & (F.col("_end") - F.col("_copies") <= F.col("k") + 1))
+            .select(*groups, (F.col("_end") - F.col("_copies")).alias("_start"), "_end", "_v")
             .toPandas()
         )
-        out, redo = [], []
+        redo = []
         for idx, r in plan.iterrows():
             mask = pd.Series(True, index=picked.index)
             for g in groups:
                 mask &= picked[g] == r[g]
-            pr = picked[mask]
-            k, n = int(r["k"]), int(r["n"])
-            s_k = pr.loc[pr["_rank"] == k, "_v"]
-            s_k1 = pr.loc[pr["_rank"] == k + 1, "_v"]
-            if len(s_k) == 0 or (k + 1 < n and len(s_k1) == 0):
+            own, k = picked[mask], int(r["k"])
+            at = [own.loc[(own["_start"] <= x) & (x < own["_end"]), "_v"] for x in (k, min(k + 1, int(r["n"]) - 1))]
+            if len(at[0]) == 0 or len(at[1]) == 0:
                 redo.append(idx)
                 continue
-            a = float(s_k.iloc[0])
-            b = float(s_k1.iloc[0]) if len(s_k1) else a
-            out.append({**{g: r[g] for g in user_groups}, "n": n, "prob": float(r["prob"]),
-                        "cutoff": a + float(r["frac"]) * (b - a)})
-        results.extend(out)
-        if not redo:
-            return pd.DataFrame(results, columns=user_groups + ["n", "prob", "cutoff"])
-        # The sketch missed for some groups: widen their brackets and rank again.
-        # Small groups take their whole range; large ones a twenty times wider slice.
-        plan = plan.loc[redo].reset_index(drop=True)
-        wider = brackets(delta * 20 ** (_attempt + 1)).merge(plan[groups], on=groups)
-        plan = wider.reset_index(drop=True)
-        small = plan["n"] <= MAX_BRACKET_ROWS
-        plan.loc[small, "lo"] = -math.inf
-        plan.loc[small, "hi"] = math.inf
-    raise RuntimeError("quantile bracket did not converge")
+            a, b = float(at[0].iloc[0]), float(at[1].iloc[0])
+            results.append({**{g: r[g] for g in user_groups}, "n": int(r["n"]), "prob": float(r["prob"]),
+                            "cutoff": a + float(r["frac"]) * (b - a)})
+        plan = plan.loc[redo].reset_index(drop=True).assign(lo=-math.inf, hi=math.inf, r_lo=0)
+    return pd.DataFrame(results, columns=user_groups + ["n", "prob", "cutoff"])
 
 
 def _bracket_counts(data: DataFrame, groups: list[str], plan: pd.DataFrame) -> pd.DataFrame:
@@ -163,26 +153,27 @@ def _bracket_counts(data: DataFrame, groups: list[str], plan: pd.DataFrame) -> p
 def _narrow(data: DataFrame, groups: list[str], plan: pd.DataFrame, accuracy: int) -> pd.DataFrame:
     """Counts for each bracket; brackets holding too many rows are re-sketched inside.
 
-    Ranking happens in one task per group, so a bracket is narrowed until it holds at
-    most ``MAX_BRACKET_ROWS`` rows: a sketch over the bracket's rows alone brackets
-    the wanted rank again, each time shrinking the slice by about the sketch's accuracy.
+    Each sketch shrinks a bracket to a sliver of its rows, unless its ends are
+    values with very many copies; such a bracket has few other rows and stays.
     """
     plan = _bracket_counts(data, groups, plan)
-    for _round in range(6):
-        big = plan[plan["n_in"] > MAX_BRACKET_ROWS]
+    fixed: set = set()
+    while True:
+        big = plan[(plan["n_in"] > MAX_BRACKET_ROWS) & (plan["lo"] < plan["hi"]) & ~plan.index.isin(fixed)]
         if big.empty:
             return plan
         for idx, r in big.iterrows():
             target = (int(r["k"]) - int(r["r_lo"])) / max(1, int(r["n_in"]) - 1)
             width = 4.0 / accuracy
-            pct = [max(0.0, target - width), min(1.0, target + width)]
+            pct = [min(1.0, max(0.0, target - width)), max(0.0, min(1.0, target + width))]
             cond = (F.col("_v") >= F.lit(float(r["lo"]))) & (F.col("_v") <= F.lit(float(r["hi"])))
             for g in groups:
                 cond = cond & (F.col(g) == F.lit(r[g]))
             lo, hi = data.filter(cond).agg(F.percentile_approx("_v", pct, accuracy)).first()[0]
+            if (float(lo), float(hi)) == (r["lo"], r["hi"]):
+                fixed.add(idx)
             plan.loc[idx, "lo"], plan.loc[idx, "hi"] = float(lo), float(hi)
         plan = _bracket_counts(data, groups, plan)
-    return plan
 
 
 def approx_quantile(

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowvigil.functions.columns import packet_size, source_bin, synthetic_timestamp, time_bucket
-from flowvigil.functions.local import local_table
 from flowvigil.operators import alerts as alert_ops
-from flowvigil.operators import cleaning, features, iforest, ordering, summaries, verdicts
+from flowvigil.operators import cleaning, features, iforest, insight, ordering, summaries, supervised, verdicts
 from flowvigil.schema import (
     CONTAMINATION,
     MAX_SAMPLES,
@@ -28,7 +27,7 @@ from flowvigil.schema import (
     WIDE_FEATURES,
 )
 from flowvigil.plans import stages
-from flowvigil.session import ensure_checkpoint_dir, new_run_dir
+from flowvigil.session import keep, new_run_dir
 from flowvigil.sources import flows, jdbc, tables, uploads
 from flowvigil.sources.tables import TableStore, read_input
 
@@ -233,8 +232,8 @@ def iforest_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iforest_wide_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest over every numeric processed feature except the labels."""
-    _, processed = _processed(spark, data_dir, "wide")
-    data = processed.select("row_id", *WIDE_FEATURES)
+    store, processed = _processed(spark, data_dir, "wide")
+    data = store.replace(processed.select("row_id", *WIDE_FEATURES), "wide_features")
     model = iforest.IsolationForest(WIDE_FEATURES, N_TREES, MAX_SAMPLES, SEED).fit(data)
     return iforest.predict(model.score(data), CONTAMINATION).select("row_id", "anomaly_score", "prediction")
 
@@ -279,8 +278,7 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contamination_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's exact contamination quantile of scores and the rows below it."""
-    ensure_checkpoint_dir(spark)
-    scored = _scored(spark, data_dir).checkpoint()
+    scored = keep(_scored(spark, data_dir), "scores")
     return verdicts.contamination_cutoff(scored, _runs(spark, data_dir))
 
 
@@ -316,40 +314,76 @@ def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.run_report(_runs(spark, data_dir), _scored(spark, data_dir, ["IsAnomaly"]))
 
 
+def cutoff_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each run ranks true anomalies, and its cutoff with the best F1."""
+    return insight.cutoff_tuning(_scored(spark, data_dir, ["IsAnomaly"]))
+
+
+def alert_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rarest of the run's own features for every alert."""
+    store, processed = _processed(spark, data_dir, "alert-reasons")
+    processed = store.replace(processed, "processed_traffic")
+    return insight.alert_reasons(_verdicts(spark, data_dir), _runs(spark, data_dir), processed)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far newly exported flows have moved from the loaded traffic, per measure."""
+    return insight.feature_drift(_traffic(spark, data_dir), flows.distinct_lines(_records(spark, data_dir)))
+
+
+def supervised_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomaly probabilities of the latest flows, learned from the labelled flows before them.
+
+    The model is stored as ``supervised_model`` and its report as ``supervised_report``.
+    """
+    store = _store(spark, data_dir, "supervised")
+    clean = _clean_traffic(spark, data_dir)
+    split = supervised.split_time(clean)
+    if split is None:
+        raise supervised.TrainingError("there are no clean flows to learn from")
+    model = supervised.fit_supervised(clean.filter(F.col("timestamp") <= F.lit(split)))
+    model.write().save(f"{store.root}/supervised_model")
+    later = clean.filter(F.col("timestamp") > F.lit(split))
+    scored = store.replace(supervised.score_supervised(model, later), "supervised_scores")
+    store.replace(supervised.supervised_report(scored), "supervised_report")
+    return scored
+
+
 # -- alerts ------------------------------------------------------------------------------
-def _alert_rows(spark: SparkSession, data_dir: str, name: str) -> tuple[TableStore, DataFrame]:
-    store = _store(spark, data_dir, name)
-    return store, alert_ops.alerts(_scored_processed(spark, data_dir, name))
+def _flagged(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """Flagged flows of every run with the flow columns asked for."""
+    return _scored(spark, data_dir, columns).filter(F.col("prediction") == -1)
 
 
 def alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged flows of every run, stored as ``alerts`` most anomalous first."""
-    store, rows = _alert_rows(spark, data_dir, "alerts")
+    store = _store(spark, data_dir, "alerts")
+    rows = alert_ops.alerts(_scored_processed(spark, data_dir, "alerts"))
     return store.replace(alert_ops.sort_alerts(rows), "alerts")
 
 
 def alerts_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert's position within its run, most anomalous first."""
-    _, rows = _alert_rows(spark, data_dir, "alerts-sorted")
-    return alert_ops.alerts_sorted(rows)
+    return alert_ops.alerts_sorted(_flagged(spark, data_dir, []))
 
 
 def top_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's twenty most anomalous alerts."""
-    _, rows = _alert_rows(spark, data_dir, "top-alerts")
+    context = ["timestamp", "SourceIP", "BytesSent", "BytesReceived", "Duration", "IsAnomaly"]
+    rows = _flagged(spark, data_dir, context).withColumn("PacketSize", packet_size())
     return alert_ops.top_alerts(rows, TOP_ALERTS)
 
 
 def precision_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of true anomalies among each run's twenty most anomalous alerts."""
-    _, rows = _alert_rows(spark, data_dir, "precision-at-k")
-    return verdicts.precision_at_k(rows, TOP_ALERTS)
+    return verdicts.precision_at_k(_flagged(spark, data_dir, ["IsAnomaly"]), TOP_ALERTS)
 
 
 def plot_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20,000-point scatter sample of run 1; its per-class counts are stored beside it."""
     store = _store(spark, data_dir, "plot-sample")
     scored = _scored(spark, data_dir, ["BytesSent", "BytesReceived", "Duration"]).filter(F.col("run_id") == 1)
+    scored = store.replace(scored, "scored_flows")
     sample = store.replace(alert_ops.plot_sample(scored, PLOT_SAMPLE_SIZE, SEED), "plot_sample")
     store.replace(alert_ops.sample_class_counts(sample), "plot_sample_counts")
     return sample
@@ -469,23 +503,8 @@ def csv_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted uploads as ``raw_traffic``; rejected files are stored with the reason."""
     store = _store(spark, data_dir, "uploads")
-    lines = _upload_lines(spark, data_dir)
-    store.replace(uploads.rejected_files(lines), "rejected_uploads")
-    raw, m = store.replace_observed(
-        uploads.ingest_uploads(lines),
-        "raw_traffic",
-        row_count=F.count(F.lit(1)),
-        first_timestamp=F.min("timestamp"),
-        last_timestamp=F.max("timestamp"),
-    )
-    store.replace(summaries.label_distribution(raw), "label_distribution")
-    summary = local_table(
-        spark,
-        [(int(m["row_count"]), m["first_timestamp"], m["last_timestamp"], len(raw.columns))],
-        "row_count bigint, first_timestamp timestamp_ntz, last_timestamp timestamp_ntz, column_count int",
-    )
-    store.replace(summary, "ingest_summary")
-    return raw
+    store.replace(stages.upload_stage(_upload_lines(spark, data_dir), store), "ingest_summary")
+    return store.scan("raw_traffic")
 
 
 # -- stages --------------------------------------------------------------------------------

@@ -34,8 +34,7 @@ from flowvigil.schema import (
     RAW_TRAFFIC_COLUMNS,
     SEED,
 )
-from flowvigil.session import ensure_checkpoint_dir
-from flowvigil.sources import flows
+from flowvigil.sources import flows, uploads
 from flowvigil.sources.tables import TableStore
 
 
@@ -59,7 +58,10 @@ def ingest_stage(records: DataFrame, store: TableStore) -> DataFrame:
     The summary is gathered while the table is written; the label mix is stored
     beside it as ``label_distribution``.
     """
-    raw = flows.to_raw_traffic(records)
+    return _store_raw(flows.to_raw_traffic(records), store)
+
+
+def _store_raw(raw: DataFrame, store: TableStore) -> DataFrame:
     stored, m = store.replace_observed(
         raw,
         "raw_traffic",
@@ -75,19 +77,49 @@ def ingest_stage(records: DataFrame, store: TableStore) -> DataFrame:
     )
 
 
+def upload_stage(lines: DataFrame, store: TableStore) -> DataFrame:
+    """Load the lines of CSV files into ``raw_traffic``; returns the load summary (one row).
+
+    Files with unknown columns are left out and stored with the reason as
+    ``rejected_uploads``.
+    """
+    store.replace(uploads.rejected_files(lines), "rejected_uploads")
+    return _store_raw(uploads.ingest_uploads(lines), store)
+
+
+def csv_folder_stage(folder: str, store: TableStore) -> DataFrame:
+    """Load all CSV files of a folder into ``raw_traffic``."""
+    return upload_stage(uploads.read_csv_folder(store.spark, folder), store)
+
+
+def _loaded_traffic(store: TableStore) -> str:
+    """Where the loaded rows are: ``raw_traffic``, or what it was cleaned from."""
+    path = store.current_path("raw_traffic")
+    if store.exists("cleaning_source"):
+        last = store.scan("cleaning_source").first()
+        if last["cleaned_path"] == path:
+            return last["loaded_path"]
+    return path
+
+
 def feature_stage(store: TableStore, sigma: float = HEAVY_SIGMA) -> DataFrame:
     """Clean, aggregate, flag and enrich the loaded traffic; returns the stored report row.
 
     Reads ``raw_traffic`` (failing clearly if the ingest stage has not run) and
-    writes the cleaned rows back as a new version of ``raw_traffic``.  The cleaning
+    writes the cleaned rows back as a new version of ``raw_traffic``.  Run again, it
+    cleans the same loaded rows and gives the same tables and report.  The cleaning
     audit, the group statistics behind the heavy-hitter threshold and all counts are
     observed during the writes, so the stage makes one pass per stored table.
     """
-    loaded = store.scan("raw_traffic").select(*RAW_TRAFFIC_COLUMNS)
+    store.scan("raw_traffic")  # fails with the name of the missing stage
+    source = _loaded_traffic(store)
+    loaded = store.spark.read.parquet(source).select(*RAW_TRAFFIC_COLUMNS)
     audit_obs = Observation(f"audit_{uuid.uuid4().hex[:8]}")
     audited = loaded.observe(audit_obs, *cleaning.audit_columns())
     cleaned = store.replace(cleaning.clean_flows(audited), "raw_traffic")
     audit = audit_obs.get
+    paths = [(source, store.current_path("raw_traffic"))]
+    store.replace(local_table(store.spark, paths, "loaded_path string, cleaned_path string"), "cleaning_source")
     aggs, stats = store.replace_observed(
         features.window_aggregates(cleaned),
         "ip_window_aggregates",
@@ -115,13 +147,12 @@ def feature_stage(store: TableStore, sigma: float = HEAVY_SIGMA) -> DataFrame:
 def detection_stage(store: TableStore, settings: DetectorSettings | None = None) -> DataFrame:
     """Fit, score, evaluate and publish alerts from ``processed_traffic``; returns the alerts.
 
-    Every processed row is scored exactly once; the scores are checkpointed and all
+    Every processed row is scored exactly once; the scored rows are stored and all
     reports (prediction counts, confusion matrix, metrics, classification report,
     plot sample with class counts) are derived from them.
     """
     s = settings or DetectorSettings()
     spark = store.spark
-    ensure_checkpoint_dir(spark)
     processed = store.scan("processed_traffic")
     model = iforest.IsolationForest(list(s.features), s.n_trees, s.max_samples, s.seed).fit(
         processed.select("row_id", *s.features)
@@ -153,18 +184,20 @@ def _run_stage(name: str, fn, *args):
         raise StageError(f"{name} stage failed: {exc}") from exc
 
 
-def full_run(records: DataFrame, store: TableStore, settings: DetectorSettings | None = None) -> DataFrame:
+def full_run(source, store: TableStore, settings: DetectorSettings | None = None, ingest=ingest_stage) -> DataFrame:
     """Ingest, feature and detection stages in order, stopping at the first failure.
 
+    ``source`` is what the ``ingest`` stage takes: exported flow records by default,
+    the path of a folder of CSV files for ``csv_folder_stage``.
     Returns one row: rows ingested, rows processed and alerts written.
     """
     spark = store.spark
-    ingest = _run_stage("ingest", ingest_stage, records, store).first()
+    loaded = _run_stage("ingest", ingest, source, store).first()
     feature = _run_stage("feature", feature_stage, store).first()
     _run_stage("detection", detection_stage, store, settings)
     written = store.scan("alerts").count()
     return local_table(
         spark,
-        [(int(ingest["row_count"]), int(feature["processed_rows"]), int(written))],
+        [(int(loaded["row_count"]), int(feature["processed_rows"]), int(written))],
         "rows_ingested bigint, rows_processed bigint, alerts_written bigint",
     )

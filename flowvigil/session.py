@@ -9,11 +9,10 @@ executor.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STORE_CONF = "flowvigil.store.dir"
 
@@ -57,9 +56,19 @@ def store_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, name: str = "run") -> str:
-    """A fresh folder for one job run, so concurrent runs never share files."""
-    root = store_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A fresh folder name for one job run, so concurrent runs never share files.
+
+    Spark creates the folder with the first table written into it.
+    """
+    return f"{store_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def keep(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet into a new shared folder and read it back.
+
+    Later steps read only the columns they need, and a lost executor costs no
+    earlier work.
+    """
+    path = f"{shared_dir(df.sparkSession)}/kept/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

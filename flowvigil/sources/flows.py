@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from flowvigil.functions.columns import measures_nan_to_null, synthetic_timestamp
 from flowvigil.operators.ordering import sequence_numbers
 from flowvigil.schema import FLOW_COLUMNS, RAW_TRAFFIC_COLUMNS
+from flowvigil.session import keep
 
 LINE_KEYS = ["file_name", "line_no"]
 
@@ -44,7 +45,7 @@ def row_ids(lines: DataFrame) -> DataFrame:
 
 def number_and_stamp(records: DataFrame) -> DataFrame:
     """Distinct lines with ``row_id`` and the synthetic ``timestamp``; NaN becomes null."""
-    lines = measures_nan_to_null(distinct_lines(records))
+    lines = keep(measures_nan_to_null(distinct_lines(records)), "distinct-lines")
     numbered = row_ids(lines)
     return numbered.withColumn("timestamp", synthetic_timestamp("row_id"))
 
@@ -65,7 +66,7 @@ def late_flows(records: DataFrame, tolerance_minutes: int = 10, chunk_lines: int
     running maximum inside a chunk is a window over at most ``chunk_lines`` rows.  A
     file holding most of the lines is thus spread over many tasks.
     """
-    lines = distinct_lines(records.select(*LINE_KEYS, "capture_ts")).withColumn(
+    lines = keep(distinct_lines(records.select(*LINE_KEYS, "capture_ts")), "distinct-lines").withColumn(
         "_chunk", F.floor(F.col("line_no") / F.lit(chunk_lines))
     )
     chunk_max = lines.groupBy("file_name", "_chunk").agg(F.max("capture_ts").alias("_cmax"))

@@ -6,7 +6,7 @@ partial or doubled load.  Every publish therefore ends with a reconciliation
 that compares the rows written (counted while writing) with the rows the target
 gained (counted in the database), and reports a mismatch.
 
-Column types are chosen from the Spark type alone: integers become BIGINT,
+Spark's dialect for the database chooses the column types: integers become BIGINT,
 doubles DOUBLE PRECISION, timestamps TIMESTAMP, binary BYTEA and everything else
 TEXT (arrays are written as JSON text).
 """
@@ -25,6 +25,10 @@ from flowvigil.functions.local import local_table
 PUBLISHABLE = ["raw_traffic", "ip_window_aggregates", "heavy_hitters", "processed_traffic", "alerts"]
 
 
+# Most database connections that one load opens at a time.
+MAX_CONNECTIONS = 8
+
+
 class PublishError(RuntimeError):
     """Publishing failed: unknown table name, missing append target, or a database error."""
 
@@ -54,11 +58,6 @@ def type_mapping(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame
     )
 
 
-def column_types(df: DataFrame) -> str:
-    """The ``createTableColumnTypes`` option that makes Spark create the mapped types."""
-    return ", ".join(f'"{f.name}" {db_type(f.dataType)}' for f in df.schema.fields)
-
-
 def for_database(df: DataFrame) -> DataFrame:
     """Widen integers, and turn arrays, maps and structs into JSON text."""
     cols = []
@@ -85,28 +84,31 @@ def count_rows(spark: SparkSession, url: str, table: str, properties: dict[str,
 
 
 def table_exists(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> bool:
-    opts = _options(url, f"(SELECT * FROM {table} WHERE 1 = 0) probe", properties)
-    try:
-        spark.read.format("jdbc").options(**opts).load().schema
-        return True
-    except Exception:
-        return False
+    """Whether the database lists ``table``, given as ``name`` or ``schema.name``.
+
+    The catalogue is asked, so a failed connection is an error and not a missing table.
+    """
+    schema, _, name = table.rpartition(".")
+    where = f"table_name = '{_literal(name)}'" + (f" AND table_schema = '{_literal(schema)}'" if schema else "")
+    opts = _options(url, f"(SELECT COUNT(*) AS n FROM information_schema.tables WHERE {where}) probe", properties)
+    return int(spark.read.format("jdbc").options(**opts).load().first()[0]) > 0
+
+
+def _literal(name: str) -> str:
+    return name.strip('"').replace("'", "''")
 
 
 def _write(df: DataFrame, url: str, table: str, mode: str, properties, batchsize: int,
-           num_partitions: int | None, create: bool) -> int:
+           num_partitions: int) -> int:
     obs = Observation(f"publish_{uuid.uuid4().hex[:8]}")
     out = for_database(df).observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = (
         out.write.format("jdbc")
         .options(**_options(url, table, properties))
         .option("batchsize", str(batchsize))
+        .option("numPartitions", str(num_partitions))
         .mode(mode)
     )
-    if num_partitions:
-        writer = writer.option("numPartitions", str(num_partitions))
-    if create:
-        writer = writer.option("createTableColumnTypes", column_types(for_database(df)))
     writer.save()
     return int(obs.get.get("rows", 0))
 
@@ -123,22 +125,22 @@ def reconcile_report(spark: SparkSession, table: str, mode: str, written: int, b
 
 
 def publish_replace(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
-                    batchsize: int = 10_000, num_partitions: int | None = None) -> DataFrame:
+                    batchsize: int = 10_000, num_partitions: int = MAX_CONNECTIONS) -> DataFrame:
     """Drop, recreate and bulk-load ``table``; returns the reconciliation row."""
     spark = df.sparkSession
-    written = _write(df, url, table, "overwrite", properties, batchsize, num_partitions, create=True)
+    written = _write(df, url, table, "overwrite", properties, batchsize, num_partitions)
     after = count_rows(spark, url, table, properties)
     return reconcile_report(spark, table, "replace", written, 0, after)
 
 
 def publish_append(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
-                   batchsize: int = 10_000, num_partitions: int | None = None) -> DataFrame:
+                   batchsize: int = 10_000, num_partitions: int = MAX_CONNECTIONS) -> DataFrame:
     """Append to an existing ``table``; fails when it does not exist."""
     spark = df.sparkSession
     if not table_exists(spark, url, table, properties):
         raise PublishError(f"append target {table!r} does not exist; publish it with replace first")
     before = count_rows(spark, url, table, properties)
-    written = _write(df, url, table, "append", properties, batchsize, num_partitions, create=False)
+    written = _write(df, url, table, "append", properties, batchsize, num_partitions)
     after = count_rows(spark, url, table, properties)
     return reconcile_report(spark, table, "append", written, before, after)
 

@@ -12,12 +12,14 @@ unknown column is rejected whole and reported with the reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowvigil.functions.columns import synthetic_timestamp
 from flowvigil.operators.ordering import sequence_numbers
 from flowvigil.schema import FLOW_COLUMNS, LABEL_COLUMN, MEASURE_COLUMNS, RAW_TRAFFIC_COLUMNS
+from flowvigil.session import keep
+from flowvigil.sources.tables import MissingInputError, path_exists
 
 # A comma separates fields only when an even number of double quotes follows it.
 FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -25,6 +27,34 @@ FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all files in a folder: ``file_name, line_no, line``, headers as line 0.
+
+    Large files are read in splits by many tasks.  Lines are numbered from the
+    place of their split in the file and their order within it, so the numbers do
+    not depend on how files are split.  ``file_name`` is the file's path.
+    """
+    if not path_exists(spark, folder):
+        raise MissingInputError(f"folder of CSV files not found: {folder}")
+    split = ["file_name", "_block"]
+    rows = keep(
+        spark.read.option("recursiveFileLookup", "true")
+        .text(folder, lineSep="\n")
+        .select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_order"),
+            F.col("value").alias("line"),
+        ),
+        "csv-lines",
+    )
+    sizes = rows.groupBy(*split).agg(F.count(F.lit(1)).alias("_size"), F.min("_order").alias("_first"))
+    before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*split, "_first", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    return rows.join(offsets, split).select(
+        "file_name", (F.col("_offset") + F.col("_order") - F.col("_first")).alias("line_no"), "line"
+    )
+
 
 def _expected() -> F.Column:
     return F.array(*[F.lit(c) for c in FLOW_COLUMNS])
@@ -76,14 +106,14 @@ def _data_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _bound_fields(lines: DataFrame) -> DataFrame:
-    """Non-blank data lines joined to their file's header, fields split.
+def _bound_fields(lines: DataFrame, names: DataFrame) -> DataFrame:
+    """Non-blank data lines joined to the header ``names`` of their file, fields split.
 
     The header table has one row per file; Spark broadcasts it when it is small
     and otherwise shuffles both sides on the file name, splitting skewed files.
     """
     data = _data_lines(lines).filter(~F.col("_blank"))
-    return data.join(headers(lines), "file_name").withColumn("_fields", _split(F.col("_text")))
+    return data.join(names, "file_name").withColumn("_fields", _split(F.col("_text")))
 
 
 def _bind(df: DataFrame, names: list[str], prefix: str = "") -> DataFrame:
@@ -103,7 +133,11 @@ def _bind(df: DataFrame, names: list[str], prefix: str = "") -> DataFrame:
 
 def csv_scan(lines: DataFrame) -> DataFrame:
     """One text column per flow name for every non-blank data line of every file."""
-    return _bind(_bound_fields(lines), FLOW_COLUMNS).select("file_name", "line_no", *FLOW_COLUMNS)
+    return _scan(lines, headers(lines))
+
+
+def _scan(lines: DataFrame, names: DataFrame) -> DataFrame:
+    return _bind(_bound_fields(lines, names), FLOW_COLUMNS).select("file_name", "line_no", *FLOW_COLUMNS)
 
 
 def parse_numbers(df: DataFrame, columns: list[str], label: str | None = None) -> DataFrame:
@@ -142,8 +176,12 @@ def conform_schema(scanned: DataFrame) -> DataFrame:
 
 def line_audit(lines: DataFrame) -> DataFrame:
     """Per file: data lines, blank lines, short lines and unreadable expected fields."""
-    data = _data_lines(lines).join(headers(lines), "file_name", "left").withColumn(
-        "_fields", _split(F.col("_text"))
+    # A line of spaces is not blank here: it is reported as a short line.
+    data = (
+        _data_lines(lines)
+        .withColumn("_blank", F.col("_text") == "")
+        .join(headers(lines), "file_name", "left")
+        .withColumn("_fields", _split(F.col("_text")))
     )
     typed = parse_numbers(_bind(data, FLOW_COLUMNS, prefix="_f_"), [f"_f_{c}" for c in FLOW_COLUMNS],
                           label=f"_f_{LABEL_COLUMN}")
@@ -180,7 +218,9 @@ def rejected_files(lines: DataFrame) -> DataFrame:
 
 def ingest_uploads(lines: DataFrame) -> DataFrame:
     """Rows of accepted files as the numbered, time-stamped raw traffic table."""
-    accepted = header_check(lines).filter(F.col("accepted")).select("file_name")
-    typed = conform_schema(csv_scan(lines.join(accepted, "file_name", "left_semi")))
+    unknown = F.filter("names", lambda x: ~F.array_contains(_expected(), x))
+    accepted = headers(lines).filter(F.size(unknown) == 0)
+    # Stored once parsed, so that numbering does not parse the lines again.
+    typed = keep(conform_schema(_scan(lines, accepted)), "parsed-uploads")
     numbered = sequence_numbers(typed, "file_name", "line_no", "row_id")
     return numbered.withColumn("timestamp", synthetic_timestamp("row_id")).select(*RAW_TRAFFIC_COLUMNS)
