@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowvigil.llm.storage import map_batches
+
 TURN, TEXT, END = "<turn>", "<text>", "</turn>"
 PART_CHARS = 1 << 20
 
@@ -150,7 +152,7 @@ def format_conversations(
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", F.col("turn").asc_nulls_last(), "role", "text")
         .select("conv_id", "role", "text")
-        .mapInArrow(encode, FORMATTED)
+        .transform(map_batches, encode, FORMATTED)
     )
 
 
@@ -193,7 +195,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
         if sums:
             yield _digest_rows([sums], names)
 
-    return formatted.mapInArrow(digest, DIGESTS)
+    return formatted.transform(map_batches, digest, DIGESTS)
 
 
 def _digest_rows(rows: list[list], names: list[str]) -> pa.RecordBatch:

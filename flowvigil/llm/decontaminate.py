@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowvigil.llm.storage import map_batches
 from flowvigil.llm.words import (
     ASCII_NON_ALNUM,
     covered,
@@ -162,8 +163,8 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                         names=["doc_id", "n_words", "item_ids", "starts", "ends"],
                     )
 
-        hits = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-            scan,
+        hits = documents.select(F.col("doc_id").cast("long"), "text").transform(
+            map_batches, scan,
             "doc_id long, n_words long, item_ids array<long>, starts array<long>, ends array<long>",
         )
         found = hits if found is None else found.unionByName(hits)

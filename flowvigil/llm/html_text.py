@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowvigil.llm.storage import map_batches
+
 FEATURES = (
     "words", "link_density", "words_before", "link_density_before",
     "words_after", "link_density_after", "in_article", "in_frame",
@@ -251,6 +253,6 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 names=["page_id", "url", "text", "n_chars"],
             )
 
-    return pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(
-        extract, "page_id long, url string, text string, n_chars long"
+    return pages.select(F.col("page_id").cast("long"), "url", "html").transform(
+        map_batches, extract, "page_id long, url string, text string, n_chars long"
     )

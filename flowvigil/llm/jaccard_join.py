@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowvigil.llm.components import connected_components
-from flowvigil.llm.storage import stored
+from flowvigil.llm.storage import map_batches, stored
 from flowvigil.llm.words import (
     ASCII_SPACES,
     Chunk,
@@ -240,7 +240,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFra
                 yield pa.RecordBatch.from_arrays([keys, items], names=["key", "items"])
 
     texts = documents.join(wanted.select("doc_id", "key").hint("shuffle_hash"), "doc_id").select("key", "text")
-    items = stored(texts.mapInArrow(read, "key long, items array<long>"), "shingles").dropDuplicates(["key"])
+    items = stored(texts.transform(map_batches, read, "key long, items array<long>"), "shingles").dropDuplicates(["key"])
     common = F.size(F.array_intersect("i_a", "i_b"))
     side = lambda x: items.select(F.col("key").alias(x), F.col("items").alias(f"i_{x}"))
     return (
@@ -299,7 +299,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     keyed = stored(
-        documents.mapInArrow(_read_sets, "doc_id long, n long, key long, sketch array<long>"), "shingle-sets"
+        documents.transform(map_batches, _read_sets, "doc_id long, n long, key long, sketch array<long>"), "shingle-sets"
     )
     sets = stored(
         keyed.where("key is not null")
@@ -310,7 +310,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
     entries = (
         documents.select("text")
-        .mapInArrow(_read_entries, "entry long, key long, about int")
+        .transform(map_batches, _read_entries, "entry long, key long, about int")
         .repartition("entry")
     )
     shared = (

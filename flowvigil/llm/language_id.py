@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowvigil.llm.storage import map_batches
 from flowvigil.llm.words import text_chunks
 
 ORDERS = (2, 3, 4)
@@ -153,8 +154,8 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
                     names=["doc_id", "lang_pred", "score"],
                 )
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        predict, "doc_id long, lang_pred string, score double"
+    return documents.select(F.col("doc_id").cast("long"), "text").transform(
+        map_batches, predict, "doc_id long, lang_pred string, score double"
     )
 
 

@@ -1,11 +1,13 @@
-"""Intermediate tables in the folder that all executors share."""
+"""Moving rows: intermediate tables in the shared folder, and batches through Python."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from flowvigil.functions.shipping import ship_package
 from flowvigil.session import shared_dir
 
 
@@ -18,3 +20,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{shared_dir(spark)}/corpus/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``df.mapInArrow``, with this package's code sent to the executors first."""
+    ship_package(df.sparkSession)
+    return df.mapInArrow(function, schema)

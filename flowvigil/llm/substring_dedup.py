@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowvigil.llm.fm_index import WordIndex
-from flowvigil.llm.storage import stored
+from flowvigil.llm.storage import map_batches, stored
 from flowvigil.llm.words import (
     ASCII_SPACES,
     covered,
@@ -172,7 +172,7 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
     left out.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    stretches = documents.mapInArrow(_stretches, _STRETCH).repartition("anchor")
+    stretches = documents.transform(map_batches, _stretches, _STRETCH).repartition("anchor")
     anchors = (
         stretches.groupBy("anchor")
         .agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n"))
@@ -187,7 +187,7 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("anchor", "content", "common", "s.start", "s.length")).alias("wanted"))
     )
     pieces = stored(
-        documents.join(wanted.hint("shuffle_hash"), "doc_id").mapInArrow(_cut, _PIECE), "stretch-texts"
+        documents.join(wanted.hint("shuffle_hash"), "doc_id").transform(map_batches, _cut, _PIECE), "stretch-texts"
     ).withColumn("piece", F.xxhash64("text"))
     found = (
         pieces.groupBy("key", "piece")
@@ -195,7 +195,7 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
         .select("key", "piece", "doc_id", (F.length("text") - F.length(F.replace("text", F.lit(" "))) + 1).alias("n"), "text")
         .repartition("key")
         .sortWithinPartitions("key")
-        .mapInArrow(_first_holders, "key long, piece long, holders array<long>")
+        .transform(map_batches, _first_holders, "key long, piece long, holders array<long>")
     )
     holders = pieces.select("anchor", "content", "at", "key", "piece").join(found, ["key", "piece"])
     repeated = F.filter(
@@ -248,8 +248,8 @@ def removed_passages(documents: DataFrame) -> DataFrame:
             )
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    return _with_starts(texts).select("doc_id", "text", "_repeated").mapInArrow(
-        digest, "doc_id long, n_words long, n_removed long, kept_sha256 string"
+    return _with_starts(texts).select("doc_id", "text", "_repeated").transform(
+        map_batches, digest, "doc_id long, n_words long, n_removed long, kept_sha256 string"
     )
 
 

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowvigil.llm.storage import map_batches
+
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 CACHED_WORDS = 400_000
@@ -165,6 +167,6 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 names=["doc_id", "n_tokens", "n_chars"],
             )
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        count, "doc_id long, n_tokens long, n_chars long"
+    return documents.select(F.col("doc_id").cast("long"), "text").transform(
+        map_batches, count, "doc_id long, n_tokens long, n_chars long"
     )

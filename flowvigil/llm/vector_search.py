@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowvigil.llm.storage import map_batches
+
 SAMPLE = 20_000
 RECALL = 0.985
 SUBSTRING = 16
@@ -192,7 +194,7 @@ def nearest_neighbours(
                         names=["query_id", "vec_id", "score"],
                     )
 
-        rows = shards.mapInArrow(search, "query_id long, vec_id long, score double")
+        rows = shards.transform(map_batches, search, "query_id long, vec_id long, score double")
         found = rows if found is None else found.unionByName(rows)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
