@@ -1,21 +1,25 @@
 """Make this package's Python code available to Spark's Python workers.
 
-Pandas UDFs defined here are pickled by value, so executors need no installed
-copy of the package: the functions travel with the task like any closure.
+The package is zipped once per application and handed to the executors like any
+other Python dependency, so they need no installed copy.
 """
 
 from __future__ import annotations
 
-_done = False
+import shutil
+import tempfile
+from pathlib import Path
 
+from pyspark.sql import SparkSession
 
-def ship_package() -> None:
-    global _done
-    if _done:
-        return
-    from pyspark import cloudpickle
+_shipped: set[str] = set()
 
-    import flowvigil
 
-    cloudpickle.register_pickle_by_value(flowvigil)
-    _done = True
+def ship_package(spark: SparkSession) -> None:
+    context = spark.sparkContext
+    if context.applicationId in _shipped:
+        return
+    package = Path(__file__).resolve().parent.parent
+    target = f"{tempfile.mkdtemp(prefix='flowvigil-code-')}/flowvigil"
+    context.addPyFile(shutil.make_archive(target, "zip", package.parent, package.name))
+    _shipped.add(context.applicationId)

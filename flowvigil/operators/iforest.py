@@ -37,6 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flowvigil.functions.shipping import ship_package
 from flowvigil.schema import CONTAMINATION, MAX_SAMPLES, N_TREES, SEED
 
 EULER_GAMMA = 0.5772156649015329
@@ -309,9 +310,7 @@ class IsolationForestModel:
         return cache[key]
 
     def _path_sum_udf(self, spark: SparkSession, tree_ids=None):
-        from flowvigil.functions.shipping import ship_package
-
-        ship_package()
+        ship_package(spark)
         bc = self._broadcast(spark, tree_ids)
 
         @F.pandas_udf(T.DoubleType())
@@ -400,9 +399,7 @@ class IsolationForest:
         )
 
     def fit(self, df: DataFrame) -> IsolationForestModel:
-        from flowvigil.functions.shipping import ship_package
-
-        ship_package()
+        ship_package(df.sparkSession)
         x = df.select(
             F.col(self.id_col),
             *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in self.features],

@@ -16,10 +16,10 @@ from flowvigil.schema import RAW_TRAFFIC_SCHEMA
 T0 = dt.datetime(2024, 1, 1)
 
 
-def flow(row_id, ts, src=0.1, proto=0.5, sent=1000.0, label=0, port=1000.0, **kw):
-    base = dict(row_id=row_id, timestamp=ts, SourceIP=src, DestinationIP=0.2, SourcePort=port,
-                DestinationPort=80.0, Protocol=proto, BytesSent=sent, BytesReceived=2000.0,
-                PacketsSent=5.0, PacketsReceived=10.0, Duration=1.0, IsAnomaly=label)
+def flow(row_id, ts, src=0.1, proto=-1.25, sent=1000.0, label=0, port=0.75, **kw):
+    base = dict(row_id=row_id, timestamp=ts, SourceIP=src, DestinationIP=-0.6, SourcePort=port,
+                DestinationPort=1.5, Protocol=proto, BytesSent=sent, BytesReceived=2000.0,
+                PacketsSent=5.0, PacketsReceived=-0.5, Duration=1.0, IsAnomaly=label)
     base.update(kw)
     return tuple(base[c] for c in RAW_TRAFFIC_SCHEMA.fieldNames())
 
@@ -29,21 +29,16 @@ def frame(spark, rows):
 
 
 def test_cleaning_rules_and_audit(spark):
-    rows = [flow(i, T0 + dt.timedelta(seconds=i), src=0.1 * (i % 10)) for i in range(20)]
-    rows += [flow(21, T0, sent=None), flow(22, T0, sent=None)]
-    rows += [flow(23, T0, proto=5.0), flow(24, T0, proto=3.0), flow(25, T0, proto=-3.0)]
-    rows += [flow(26, T0, proto=3.0000001), flow(27, T0, proto=None)]
-    rows += [flow(28, T0, port=None, label=None)]
-    # One row both incomplete and out of range: counted in both audits, removed once.
-    rows += [flow(29, T0, sent=None, proto=7.0)]
-    df = frame(spark, rows)
-    kept = {r.row_id for r in cleaning.clean_flows(df).collect()}
-    assert 24 in kept and 25 in kept and 28 in kept
-    assert not {21, 22, 23, 26, 27, 29} & kept
-    assert {r.row_id for r in cleaning.drop_out_of_range(df).collect()} >= {21, 27}
+    kept = [flow(1, T0), flow(2, T0, proto=3.0), flow(3, T0, proto=-3.0), flow(4, T0, port=None, label=None)]
+    incomplete = [flow(5, T0, sent=None), flow(6, T0, Duration=None), flow(7, T0, proto=None)]
+    out_of_range = [flow(8, T0, proto=-3.5), flow(9, T0, proto=3.0000001)]
+    both = [flow(10, T0, src=None, proto=17.0)]  # in both audits, removed once
+    df = frame(spark, kept + incomplete + out_of_range + both)
+    assert {r.row_id for r in cleaning.clean_flows(df).collect()} == {1, 2, 3, 4}
+    assert {r.row_id for r in cleaning.drop_out_of_range(df).collect()} >= {1, 5, 7}
     audit = cleaning.cleaning_audit(df).first().asDict()
-    assert audit == {"rows_before": 29, "rows_with_nulls": 4, "rows_out_of_range": 3,
-                     "rows_removed": 6, "rows_remaining": 23}
+    assert audit == {"rows_before": 10, "rows_with_nulls": 4, "rows_out_of_range": 3,
+                     "rows_removed": 6, "rows_remaining": 4}
 
 
 def test_source_bins_round_half_away_from_zero(spark):
@@ -83,11 +78,11 @@ def _groups(spark, totals):
 @pytest.mark.parametrize(
     "totals, flagged",
     [
-        ([100, 110, 90, 105, 95, 100, 110, 90, 105, 1000], [1000.0]),
-        ([100] * 5, []),
-        ([0.1] * 10, []),
-        ([0, 0, 0, 0, 5], []),
-        ([0, 0, 0, 0, 2, 7], [7.0]),
+        # mean 10, deviation 20: the threshold is 50
+        ([0, 0, 0, 0, 10, 0, 0, 0, 20, 70], [70.0]),
+        ([7.3] * 6, []),
+        # mean 1, deviation 2: 5 does not exceed a threshold of 5
+        ([0, 5, 0, 0, 0], []),
         ([], []),
     ],
 )
@@ -99,10 +94,11 @@ def test_heavy_hitter_threshold_is_population_and_strict(spark, totals, flagged)
 
 
 def test_threshold_values(spark):
-    stats = features.sigma_threshold(_groups(spark, [100, 110, 90, 105, 95, 100, 110, 90, 105, 1000])).first()
-    assert stats.mean_total == pytest.approx(190.5)
-    assert stats.stddev_total == pytest.approx(269.9208, abs=1e-4)
-    assert stats.threshold == pytest.approx(730.3416, abs=1e-4)
+    # deviations from the mean of 6: -4, -2, 0, 0, 6; their squares sum to 56
+    stats = features.sigma_threshold(_groups(spark, [2, 4, 6, 6, 12])).first()
+    assert stats.mean_total == pytest.approx(6)
+    assert stats.stddev_total == pytest.approx((56 / 5) ** 0.5)
+    assert stats.threshold == pytest.approx(6 + 2 * (56 / 5) ** 0.5)
 
 
 def test_window_aggregates_and_processed_rows(spark):

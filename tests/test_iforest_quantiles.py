@@ -7,6 +7,8 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from flowvigil.operators import iforest
 from flowvigil.operators.quantiles import approx_quantile, exact_quantile
@@ -34,12 +36,11 @@ def test_hand_built_tree_path_lengths():
     assert h == pytest.approx([1.0, 1.0, 1.0 + 1.207392], abs=1e-6)
 
 
-def _planted(spark, n=20, seed=42):
-    rs = np.random.RandomState(seed)
-    size = rs.normal(2000, 500, n - 1)
-    dur = rs.normal(5, 1, n - 1)
-    rows = [(i + 1, float(size[i]), float(dur[i])) for i in range(n - 1)]
-    rows.append((n, 1e9, 5.0))
+def _planted(spark, n=20):
+    """Points on a ring around the origin and, as the last row, one far outside it."""
+    angles = [2 * math.pi * i / (n - 1) for i in range(n - 1)]
+    rows = [(i + 1, 3 * math.cos(a), 3 * math.sin(a)) for i, a in enumerate(angles)]
+    rows.append((n, 400.0, -250.0))
     return spark.createDataFrame(rows, "row_id long, PacketSize double, Duration double")
 
 
@@ -56,7 +57,7 @@ def test_planted_outlier_is_flagged(spark):
 def test_identical_rows_and_single_row_flag_nothing(spark):
     same = spark.createDataFrame([(i, 1.0, 2.0) for i in range(1, 11)], "row_id long, PacketSize double, Duration double")
     one = same.limit(1)
-    for df in (same, one):
+    for df in (same, one):  # nothing stands out
         model = iforest.IsolationForest(["PacketSize", "Duration"], n_trees=10, max_samples=64).fit(df)
         out = iforest.predict(model.score(df), 0.05).toPandas()
         assert (out.prediction == -1).sum() == 0
@@ -76,8 +77,27 @@ def test_same_model_whatever_the_partitioning(spark):
         np.testing.assert_array_equal(s1.raw_score.values, s2.raw_score.values)
 
 
-def test_pooled_sampling_is_exact_and_repeatable(spark):
-    # 4 trees of 64 rows from 3,000: the shared candidate pool holds about 1,024 rows.
+@pytest.mark.parametrize("n", [40, 64, 100, 4000])
+def test_every_tree_draws_psi_rows_at_any_size(spark, n):
+    df = spark.range(n).selectExpr("id AS row_id", "sin(id) AS PacketSize", "cos(id) AS Duration")
+    model = iforest.IsolationForest(["PacketSize", "Duration"], n_trees=10, max_samples=64, seed=3).fit(df)
+    assert model.trees["sample_rows"].tolist() == [min(64, n)] * 10
+
+
+def test_all_rows_enter_the_draws_alike(spark):
+    x = spark.range(2000).withColumnRenamed("id", "row_id")
+    draws = iforest.IsolationForest([], n_trees=400, seed=1).draws(x, 0.05).select("tree_id", "row_id").toPandas()
+    assert not draws.duplicated().any()
+    per_row = draws.groupby("row_id").size().reindex(range(2000), fill_value=0)
+    per_tree = draws.groupby("tree_id").size().reindex(range(400), fill_value=0)
+    # binomial with 400 or 2,000 trials: about six standard deviations either way
+    assert per_row.min() > 0 and per_row.max() < 50
+    assert abs(per_tree - 100).max() < 60
+    assert abs(per_row.mean() - 20) < 0.5
+    assert abs(per_tree[:200].mean() - per_tree[200:].mean()) < 5
+
+
+def test_sampling_is_exact_and_repeatable(spark):
     rs = np.random.RandomState(5)
     rows = [(i, float(a), float(b)) for i, (a, b) in enumerate(rs.normal(size=(3000, 2)))]
     df = spark.createDataFrame(rows, "row_id long, PacketSize double, Duration double")
@@ -98,6 +118,18 @@ def test_save_and_load_round_trip(spark, tmp_path):
     np.testing.assert_array_equal(a.raw_score.values, b.raw_score.values)
 
 
+def test_a_model_with_missing_trees_does_not_load(spark, tmp_path):
+    model = iforest.IsolationForest(["PacketSize", "Duration"], n_trees=3, max_samples=16).fit(_planted(spark))
+    model.save(spark, str(tmp_path / "whole"))
+    model.trees = model.trees.head(2)
+    model.save(spark, str(tmp_path / "part"))
+    with pytest.raises(ValueError, match="2 trees"):
+        iforest.IsolationForestModel.load(spark, str(tmp_path / "part"))
+    (tmp_path / "whole" / "trees").rename(tmp_path / "elsewhere")
+    with pytest.raises(AnalysisException):
+        iforest.IsolationForestModel.load(spark, str(tmp_path / "whole"))
+
+
 def test_chunked_scoring_matches_single_broadcast(spark):
     df = _planted(spark, n=200)
     model = iforest.IsolationForest(["PacketSize", "Duration"], n_trees=12, max_samples=64).fit(df)
@@ -118,10 +150,13 @@ def test_default_detector_laws_on_traffic(spark, sf001):
     assert (extreme.prediction == -1).all()
 
 
-def test_wide_features_ignore_labels(spark, sf0001):
-    pred = jobs.iforest_wide_features(spark, sf0001).toPandas()
-    n = len(pred)
-    assert (pred.prediction == -1).sum() <= math.ceil(0.05 * (n - 1))
+def test_wide_features_ignore_labels(spark, sf0001, tmp_path):
+    traffic = spark.read.parquet(f"{sf0001}/traffic_log.parquet")
+    turned = traffic.withColumn("IsAnomaly", 1 - F.coalesce("IsAnomaly", F.lit(0)))
+    turned.write.parquet(str(tmp_path / "traffic_log.parquet"))
+    a, b = (jobs.iforest_wide_features(spark, d).toPandas().sort_values("row_id") for d in (sf0001, str(tmp_path)))
+    assert (a.prediction == -1).sum() <= math.ceil(0.05 * (len(a) - 1))
+    np.testing.assert_array_equal(a.anomaly_score.values, b.anomaly_score.values)
 
 
 @pytest.mark.parametrize("n, prob", [(1, 0.05), (2, 0.5), (10, 0.05), (1000, 0.05), (1001, 0.02), (5000, 0.999)])
@@ -167,6 +202,17 @@ def test_ml_estimator_flags_the_planted_outlier(spark):
     assert model.stages[0].getOrDefault("numTrees") == 20
 
 
+def test_quantile_of_mostly_tied_values(spark, monkeypatch):
+    import flowvigil.operators.quantiles as quantiles
+
+    monkeypatch.setattr(quantiles, "MAX_BRACKET_ROWS", 100)
+    values = [0.5] * 40_000 + [i / 1000 for i in range(1000)] + [0.25] * 9_000
+    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(5)
+    for prob in (0.05, 0.2, 0.5, 0.99999):
+        got = quantiles.exact_quantile(df, "v", prob=prob)
+        assert got["cutoff"].iloc[0] == pytest.approx(np.quantile(values, prob), abs=1e-12)
+
+
 def test_exact_quantile_narrows_large_brackets(spark, monkeypatch):
     import flowvigil.operators.quantiles as quantiles
 

@@ -101,9 +101,6 @@ def test_publish_rejects_unknown_and_skips_empty(spark):
         jdbc.publish_tables({"alerts": empty}, "jdbc:none", names=["nope"])
     report = jdbc.publish_tables({"alerts": empty}, "jdbc:none", names=["alerts"]).collect()
     assert report[0].mode == "skipped (empty)" and report[-1].table_name == "total"
-    assert jdbc.column_types(spark.createDataFrame([(1, 1.0, "x")], "a int, b double, c string")) == (
-        '"a" BIGINT, "b" DOUBLE PRECISION, "c" TEXT'
-    )
 
 
 def test_append_log_keeps_copies_and_nan_and_is_idempotent(spark, tmp_path):
@@ -127,4 +124,56 @@ def test_database_rows_widen_integers_and_serialise_arrays(spark, sf001):
     assert types["n_trees"] == "bigint" and types["seed"] == "bigint" and types["features"] == "string"
     first = out.orderBy("run_id").first()
     assert first.features == '["PacketSize","Duration"]'
-    assert '"trained_at" TIMESTAMP' in jdbc.column_types(out)
+    # what Spark's own dialect will create, without a connection
+    jvm = spark.sparkContext._jvm
+    dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get("jdbc:postgresql://nowhere/x")
+    same = {"FLOAT8": "DOUBLE PRECISION"}
+    for i, field in enumerate(out.schema.fields):
+        found = dialect.getJDBCType(out._jdf.schema().apply(i).dataType())
+        if found.isDefined():
+            created = found.get().databaseTypeDefinition()
+            assert same.get(created, created).split(" WITH")[0] == jdbc.db_type(field.dataType)
+
+
+def test_reconciliation_reports_a_mismatch(spark):
+    good = jdbc.reconcile_report(spark, "alerts", "append", 5, 10, 15).first()
+    bad = jdbc.reconcile_report(spark, "alerts", "append", 5, 10, 14).first()
+    assert good.status == "ok" and bad.status == "mismatch: wrote 5, target gained 4"
+
+
+def test_feature_stage_twice_gives_the_same_report(spark, sf0001, tmp_path):
+    store = TableStore(spark, str(tmp_path), sources={"raw_traffic": f"{sf0001}/traffic_log.parquet"})
+    first = stages.feature_stage(store).collect()
+    assert first[0].rows_removed > 0
+    assert stages.feature_stage(store).collect() == first
+    store.replace(store.scan("raw_traffic").limit(40), "raw_traffic")  # a new load is cleaned in its turn
+    assert stages.feature_stage(store).first().processed_rows == 40
+
+
+def test_csv_folder_to_alerts_does_not_depend_on_splits(spark, tmp_path):
+    names = ["SourceIP", "DestinationIP", "SourcePort", "DestinationPort", "Protocol", "BytesSent", "BytesReceived",
+             "PacketsSent", "PacketsReceived", "Duration", "IsAnomaly"]
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    for k in range(3):
+        order = names[k:] + names[:k]
+        rows = [",".join(str((7 * i + len(n) * k) % 11 / 5 - 1) if n != "IsAnomaly" else "0" for n in order) for i in range(200)]
+        (folder / f"{k}.csv").write_text("\n".join([",".join(order), *rows, "   ", ""]))
+    (folder / "3.csv").write_text("Nonsense\n1\n")
+    settings = stages.DetectorSettings(n_trees=8, max_samples=64)
+    results = []
+    for k, size in enumerate(("128m", "2000")):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        spark.conf.set("spark.sql.files.openCostInBytes", "0")
+        try:
+            store = TableStore(spark, str(tmp_path / f"store{k}"))
+            counts = stages.full_run(str(folder), store, settings, ingest=stages.csv_folder_stage).first()
+            assert counts.rows_ingested == 600
+            assert store.scan("rejected_uploads").count() == 1
+            results.append((store.scan("raw_traffic").orderBy("row_id").collect(), store.scan("alerts").orderBy("row_id").collect()))
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+            spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert results[0] == results[1]
+    with pytest.raises(stages.StageError, match="no-such-folder"):
+        stages.full_run(str(tmp_path / "no-such-folder"), store, ingest=stages.csv_folder_stage)
