@@ -313,10 +313,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .transform(map_batches, _read_entries, "entry long, key long, about int")
         .repartition("entry")
     )
+    # reading all columns here, too, lets Spark make and shuffle the entries only once
     shared = (
         entries.groupBy("entry")
-        .agg(F.min("key").alias("centre"), F.max("key").alias("other"))
-        .where("centre <> other")
+        .agg(F.min("key").alias("centre"), F.max("key").alias("other"), F.max("about").alias("about"))
+        .where("centre <> other and about is not null")
         .select("entry", "centre")
     )
     members = stored(entries.join(shared.hint("shuffle_hash"), "entry").distinct(), "shared-entries")

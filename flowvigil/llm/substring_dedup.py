@@ -173,10 +173,18 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     stretches = documents.transform(map_batches, _stretches, _STRETCH).repartition("anchor")
+    # reading all columns here, too, lets Spark make and shuffle the stretches only once
+    rest = ["content", "start", "length"]
     anchors = (
         stretches.groupBy("anchor")
-        .agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n"))
+        .agg(
+            F.min("doc_id").alias("a"),
+            F.max("doc_id").alias("b"),
+            F.count("*").alias("n"),
+            *(F.max(c).alias(c) for c in rest),
+        )
         .where("a < b")
+        .dropna(subset=rest)
         .select("anchor", (F.col("n") > COMMON).alias("common"))
     )
     shared = stored(stretches.join(anchors.hint("shuffle_hash"), "anchor"), "stretches")
