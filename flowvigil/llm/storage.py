@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from flowvigil.functions.shipping import ship_package
 from flowvigil.session import shared_dir
 
+BATCH_LIMITS = {"spark.sql.execution.arrow.maxRecordsPerBatch": 1000}
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet into a folder of its own and read it back.
@@ -23,6 +26,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """``df.mapInArrow``, with this package's code sent to the executors first."""
-    ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    """``df.mapInArrow`` for rows with large texts.
+
+    This package's code is sent to the executors first.  Batches are limited to a
+    few megabytes, in this session from here on, and each task gives its memory back.
+    """
+    spark = df.sparkSession
+    ship_package(spark)
+    for name, most in BATCH_LIMITS.items():
+        if not 0 < int(spark.conf.get(name)) <= most:
+            spark.conf.set(name, str(most))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(run, schema)
