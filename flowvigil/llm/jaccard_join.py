@@ -258,9 +258,14 @@ def _other_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
     )
     open_entries = (
         placed.groupBy("entry")
-        .agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("sets"))
+        .agg(
+            F.min("component").alias("x"),
+            F.max("component").alias("y"),
+            F.count("*").alias("sets"),
+            F.bit_xor(F.xxhash64("key")).alias("who"),
+        )
         .where("x <> y")
-        .select("entry", (F.col("sets") > COMMON).alias("common"))
+        .select("entry", "who", (F.col("sets") > COMMON).alias("common"))
     )
     left = stored(placed.join(open_entries, "entry"), "open-entries")
     # sets that have too few other entries to pass over the common ones
@@ -272,7 +277,9 @@ def _other_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
         .select("key", F.lit(True).alias("bound"))
         .distinct()
     )
-    left = left.join(bound, "key", "left").select(
+    # a shared passage fills many entries with the same sets; one of them gives all pairs
+    one_each = left.groupBy("who", "common").agg(F.min("entry").alias("entry")).select("entry")
+    left = left.join(one_each, "entry").join(bound, "key", "left").select(
         "entry", "key", "component", (~F.col("common") | F.coalesce("bound", F.lit(False))).alias("asks")
     )
     a, b = left.where("asks").alias("a"), left.alias("b")
