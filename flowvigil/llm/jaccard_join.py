@@ -12,8 +12,10 @@ as many segment subsets as that takes, the cheapest way first:
 * else, for sets that sit in very few segments, their single shingles too.
 
 Subsets shared by very many sets are costly.  Sets index a few more segments
-than they need, and pairs that meet in such subsets only are skipped while both
-have enough others.  What remains is checked exactly.
+than they need, and pairs that meet in such subsets only are skipped while one of
+the two has enough others.  Sets without enough others, as those that hold a
+widespread passage, are indexed again among themselves by their least common
+subsets.  What remains is checked exactly.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowvigil.llm.components import connected_components
@@ -43,7 +45,9 @@ from flowvigil.llm.words import (
 SHINGLE = 5
 # sets are linked when 4 * |intersection| >= 3 * |union|
 SPARE = 0.15
-COMMON = 50
+COMMON = 16
+CENTRES = 12
+SKETCH = 16  # 64-bit words of the shortest sketches
 _SPLIT = splitter(ASCII_SPACES, lower=True)
 _BITS = 55
 _MASK = np.uint64((1 << _BITS) - 1)
@@ -96,11 +100,11 @@ def parity_sketches(sets: Sets) -> list[np.ndarray]:
     """Bits that tell whether an odd number of items hash to them.
 
     The sketches of two sets differ in no more bits than the sets in items.  A
-    sketch has about as many bits as its set items, by powers of two, and can be
-    folded to half its length.
+    sketch has 1024 bits, or by powers of two about as many as its set items, and can
+    be folded to half its length.
     """
     sizes = np.diff(sets.bounds)
-    bits = np.maximum(64, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+    bits = np.maximum(64 * SKETCH, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
     base = np.cumsum(bits) - bits
     cell = (mix(sets.items + _ONE) % np.repeat(bits, sizes).astype(np.uint64)).astype(np.int64)
     odd = np.bincount(cell + np.repeat(base, sizes), minlength=bits.sum()) & 1
@@ -116,8 +120,16 @@ class Entries(NamedTuple):
     spare: np.ndarray
 
 
-def index_entries(sets: Sets, band: np.ndarray, top: np.ndarray) -> Entries:
-    """Segment subsets of each set for its size band, whose largest sets have ``top`` items."""
+def _spare(sizes: np.ndarray) -> np.ndarray:
+    """How many entries sets of these sizes index beyond those they need."""
+    return np.ceil(SPARE * (sizes // 3 + 1)).astype(np.int64)
+
+
+def index_entries(sets: Sets, band: np.ndarray, top: np.ndarray, every: bool = False) -> Entries:
+    """Segment subsets of each set for its size band, whose largest sets have ``top`` items.
+
+    With ``every``, all filled segments are indexed.
+    """
     sizes = np.diff(sets.bounds)
     most_apart = sizes // 3
     segments = top // 2 + 1
@@ -135,7 +147,7 @@ def index_entries(sets: Sets, band: np.ndarray, top: np.ndarray) -> Entries:
     n_filled = np.bincount(owner[filled], minlength=len(sizes))
     subsets = _by_row(owner[filled], mix(sums[filled] ^ label[filled]) & _MASK, len(sizes))
     enough = n_filled > most_apart
-    wanted = np.where(enough, np.ceil((1 + SPARE) * (most_apart + 1)), n_filled).astype(np.int64)
+    wanted = np.where(enough & (not every), most_apart + 1 + _spare(sizes), n_filled)
     per_row = np.diff(subsets.bounds)
     rank = np.arange(len(subsets.items)) - np.repeat(subsets.bounds[:-1], per_row)
     owners = np.repeat(np.arange(len(sizes)), per_row)
@@ -175,6 +187,18 @@ def _read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _banded_entries(sets: Sets, keep: np.ndarray, every: bool = False) -> Iterator[tuple]:
+    """Rows, their bands and their entries, for each band that the kept sets index in."""
+    sizes = np.diff(sets.bounds)
+    band, top = _bands(sizes)
+    for own in (keep, keep & (4 * sizes // 3 > top)):  # also where larger partners index
+        rows = np.flatnonzero(own)
+        if len(rows):
+            part = Sets(np.append(0, np.cumsum(sizes[rows])), sets.items[np.repeat(own, sizes)])
+            yield rows, band[rows], index_entries(part, band[rows], top[rows], every)
+        band, top = band + 1, top * 4
+
+
 def _read_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen: set[int] = set()
     for batch in batches:
@@ -185,23 +209,38 @@ def _read_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             for k in np.flatnonzero(sizes):
                 new[k] = keys[k] not in seen
                 seen.add(keys[k])
-            band, top = _bands(sizes)
-            for own in (new, new & (4 * sizes // 3 > top)):  # also where larger partners index
-                rows = np.flatnonzero(own)
-                if len(rows):
-                    held = np.repeat(own, sizes)
-                    part = Sets(np.append(0, np.cumsum(sizes[rows])), sets.items[held])
-                    entries = index_entries(part, band[rows], top[rows])
-                    about = (band[rows] << 24) + np.minimum(entries.spare, (1 << 22)) + 1
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(entries.values.view(np.int64)),
-                            pa.array(keys[rows][entries.rows]),
-                            pa.array(about[entries.rows], pa.int32()),
-                        ],
-                        names=["entry", "key", "about"],
-                    )
-                band, top = band + 1, top * 4
+            for rows, band, entries in _banded_entries(sets, new):
+                # the smallest partners have the fewest entries to spare
+                least = _spare(-(-3 * sizes[rows] // 4))
+                short = entries.spare < _spare(sizes[rows])
+                passed = np.minimum(np.minimum(entries.spare, least), (1 << 22)) + 1
+                about = (band << 24) + (short.astype(np.int64) << 23) + passed
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(entries.values.view(np.int64)),
+                        pa.array(keys[rows][entries.rows]),
+                        pa.array(about[entries.rows], pa.int32()),
+                    ],
+                    names=["entry", "key", "about"],
+                )
+
+
+def _read_all_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for chunk in text_chunks(batch.column(1)):
+            sets = shingle_sets(chunk)
+            sizes = np.diff(sets.bounds)
+            keys = batch.column(0).to_numpy()[chunk.first_row : chunk.first_row + len(sizes)]
+            for rows, band, entries in _banded_entries(sets, sizes > 0, every=True):
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(entries.values.view(np.int64)),
+                        pa.array(keys[rows][entries.rows]),
+                        pa.array(band[entries.rows], pa.int32()),
+                        pa.array((sizes[rows] // 3 + 1)[entries.rows], pa.int32()),
+                    ],
+                    names=["entry", "key", "band", "need"],
+                )
 
 
 def _bits_apart(a: Column, b: Column) -> Column:
@@ -251,12 +290,41 @@ def _similar(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFra
     )
 
 
-def _other_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs that meet in an entry and are not yet in one component."""
-    placed = members.join(components.withColumnRenamed("node", "key"), "key", "left").withColumn(
+def _with_component(keyed: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each key's component; a key without links is its own."""
+    return keyed.join(components.withColumnRenamed("node", "key"), "key", "left").withColumn(
         "component", F.coalesce("component", "key")
     )
-    open_entries = (
+
+
+def _short_sketches(sets: DataFrame) -> DataFrame:
+    """The sketches of sets, folded to the shortest length, with one column for each word."""
+    word = lambda i: F.aggregate(
+        F.filter("sketch", lambda _, at: at % SKETCH == i), F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y)
+    )
+    return sets.select("key", "n", *(word(i).alias(f"word_{i}") for i in range(SKETCH)))
+
+
+def _meetings(entries: DataFrame, sketched: bool = False) -> DataFrame:
+    """Pairs of keys from different components that meet in an entry where one of them asks.
+
+    With ``sketched``, the entries have the columns of short sketches, and pairs
+    whose sketches differ too much are left out.
+    """
+    a, b = entries.where("asks").alias("a"), entries.alias("b")
+    meet = (F.col("a.entry") == F.col("b.entry")) & (F.col("a.component") != F.col("b.component"))
+    once = (F.col("a.key") < F.col("b.key")) | ~F.col("b.asks")
+    if sketched:
+        apart = (F.bit_count(F.col(f"a.word_{i}").bitwiseXOR(F.col(f"b.word_{i}"))) for i in range(SKETCH))
+        meet &= 7 * sum(apart, F.lit(0)) <= F.col("a.n") + F.col("b.n")
+    return a.join(b, meet & once).select(
+        F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b")
+    ).distinct()
+
+
+def _open_entries(placed: DataFrame) -> DataFrame:
+    """Entries that several components share: how many sets hold them, and a hash of which."""
+    return (
         placed.groupBy("entry")
         .agg(
             F.min("component").alias("x"),
@@ -265,29 +333,86 @@ def _other_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
             F.bit_xor(F.xxhash64("key")).alias("who"),
         )
         .where("x <> y")
-        .select("entry", "who", (F.col("sets") > COMMON).alias("common"))
+        .select("entry", "who", "sets")
+    )
+
+
+def _rarest_entries(keys: DataFrame, sets: DataFrame, documents: DataFrame, components: DataFrame) -> DataFrame:
+    """The least common subsets of the sets ``keys``: similar sets meet in one of them.
+
+    Each set takes as many of its subsets as pigeonhole asks for, in one order for
+    all sets: first those that no other component holds, then by how many hold them.
+    """
+    texts = documents.join(keys.join(sets, "key").select("doc_id", "key").hint("shuffle_hash"), "doc_id")
+    entries = stored(
+        _with_component(
+            texts.select("key", "text").transform(
+                map_batches, _read_all_entries, "entry long, key long, band int, need int"
+            ),
+            components,
+        ),
+        "all-entries",
+    )
+    rarest = Window.partitionBy("key", "band").orderBy(F.coalesce("sets", F.lit(0)), "entry")
+    return stored(
+        entries.join(_open_entries(entries), "entry", "left")
+        .withColumn("rank", F.row_number().over(rarest))
+        .where("rank <= need and sets is not null")
+        .select("entry", "key"),
+        "rarest-entries",
+    )
+
+
+def _centre_pairs(entries: DataFrame) -> DataFrame:
+    """Each key with some keys that it often meets, which are the same for most of a group.
+
+    In a large group of loosely similar sets, nearly all are similar to one of them.
+    """
+    names = [f"centre_{i}" for i in range(CENTRES)]
+    centres = entries.groupBy("entry").agg(
+        *(F.min_by("key", F.xxhash64("key", F.lit(i))).alias(name) for i, name in enumerate(names))
+    )
+    often = entries.join(centres, "entry").groupBy("key").agg(*(F.mode(name).alias(name) for name in names))
+    return (
+        often.select("key", F.explode(F.array_distinct(F.array(*names))).alias("centre"))
+        .where("key <> centre")
+        .select(F.least("key", "centre").alias("a"), F.greatest("key", "centre").alias("b"))
+        .distinct()
     )
-    left = stored(placed.join(open_entries, "entry"), "open-entries")
+
+
+def _one_of_equal(entries: DataFrame) -> DataFrame:
+    """Open entries without those that hold the same sets: a shared passage fills many such."""
+    one_each = _open_entries(entries).groupBy("who").agg(F.min("entry").alias("entry")).select("entry")
+    return entries.join(one_each, "entry")
+
+
+def _all_links(members: DataFrame, links: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
+    """``links`` and those between sets that these do not connect yet."""
+    components = connected_components(links)
+    placed = _with_component(members, components)
+    entries = _open_entries(placed).withColumn("common", F.col("sets") > COMMON)
+    left = stored(placed.join(entries, "entry"), "open-entries")
     # sets that have too few other entries to pass over the common ones
-    bound = (
+    bound = stored(
         left.where("common")
         .groupBy("key", "about")
         .count()
-        .where(F.col("count") > F.col("about") % (1 << 24) - 1)
-        .select("key", F.lit(True).alias("bound"))
-        .distinct()
+        .where(F.col("count") > F.col("about") % (1 << 23) - 1)
+        .groupBy("key")
+        .agg(F.max(F.col("about").bitwiseAND(1 << 23) > 0).alias("short")),
+        "bound-sets",
     )
-    # a shared passage fills many entries with the same sets; one of them gives all pairs
-    one_each = left.groupBy("who", "common").agg(F.min("entry").alias("entry")).select("entry")
-    left = left.join(one_each, "entry").join(bound, "key", "left").select(
-        "entry", "key", "component", (~F.col("common") | F.coalesce("bound", F.lit(False))).alias("asks")
+    rarest = _rarest_entries(bound.select("key"), sets, documents, components)
+    links = stored(links.union(_similar(_centre_pairs(rarest), sets, documents)), "centre-links")
+    components = stored(connected_components(links), "components")
+    left = left.join(bound, "key", "left").select(
+        "entry", "key", (~F.col("common") | F.coalesce("short", F.lit(False))).alias("asks")
     )
-    a, b = left.where("asks").alias("a"), left.alias("b")
-    meet = (F.col("a.entry") == F.col("b.entry")) & (F.col("a.component") != F.col("b.component"))
-    once = (F.col("a.key") < F.col("b.key")) | ~F.col("b.asks")
-    return a.join(b, meet & once).select(
-        F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b")
-    ).distinct()
+    rare = _meetings(_one_of_equal(_with_component(left, components)))
+    rarest = _one_of_equal(_with_component(rarest, components)).withColumn("asks", F.lit(True))
+    close = _meetings(rarest.join(_short_sketches(sets), "key"), sketched=True)
+    return links.union(_similar(rare.union(close).distinct(), sets, documents))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -337,11 +462,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .select("a", "b")
     )
     links = stored(_similar(stars, sets, documents), "star-links")
-    more = _similar(_other_pairs(members, connected_components(links)), sets, documents)
-    found = connected_components(links.union(more))
-    placed = sets.join(found.withColumnRenamed("node", "key"), "key", "left").withColumn(
-        "component", F.coalesce("component", "key")
-    )
+    found = connected_components(_all_links(members, links, sets, documents))
+    placed = _with_component(sets, found)
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     names = placed.join(smallest, "component").select("key", "component_id")
     return keyed.join(names, "key", "left").select(
