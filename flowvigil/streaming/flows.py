@@ -13,8 +13,8 @@ Outputs (any subset):
     with B a hash of the file name.  A line already stored by an earlier batch
     is not stored again: the batch's keys are anti-joined with the keys of
     earlier batches, listed and read only from the buckets of the batch's file
-    names, so a batch of a few files reads a few buckets however long the
-    stream has run.
+    names.  Stored lines are sorted by file name, so of these buckets Parquet
+    reads only the parts that hold names in the batch's range.
 ``windows``
     Per-batch partial aggregates of the new clean lines by source bin and
     five-minute capture-time window.  The current aggregates are the merge of
@@ -42,6 +42,7 @@ from flowvigil.sources.tables import path_exists
 LINE_KEYS = ["file_name", "line_no"]
 RECORD_COLUMNS = FLOW_RECORD_SCHEMA.fieldNames()
 OUTPUTS = ("raw", "windows", "scores", "appended")
+CHUNK_LINES = 100_000
 
 
 def export_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -56,13 +57,25 @@ def _bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64("file_name"), F.lit(buckets)).cast("int")
 
 
-def _earlier_keys(spark: SparkSession, path: str, buckets: list[int], batch_id: int) -> DataFrame | None:
-    """Keys stored by earlier batches in the given buckets; only those folders are listed."""
-    dirs = [f"{path}/bucket={b}" for b in buckets if path_exists(spark, f"{path}/bucket={b}")]
+def earlier_keys(lines: DataFrame, path: str, batch_id: int) -> DataFrame | None:
+    """Keys stored under ``path`` by earlier batches that ``lines`` may repeat.
+
+    Only the buckets of the lines are listed, and only file names between the
+    first and the last name in ``lines`` are read.
+    """
+    spark = lines.sparkSession
+    span = lines.agg(
+        F.collect_set("bucket").alias("buckets"), F.min("file_name").alias("first"), F.max("file_name").alias("last")
+    ).first()
+    dirs = [d for b in sorted(span["buckets"]) if path_exists(spark, d := f"{path}/bucket={b}")]
     if not dirs:
         return None
     stored = spark.read.option("basePath", path).parquet(*dirs)
-    return stored.filter(F.col("batch_id") < F.lit(batch_id)).select("bucket", *LINE_KEYS)
+    return (
+        stored.filter(F.col("batch_id") < F.lit(batch_id))
+        .filter(F.col("file_name").between(F.lit(span["first"]), F.lit(span["last"])))
+        .select("bucket", *LINE_KEYS)
+    )
 
 
 def partial_window_aggregates(clean_lines: DataFrame) -> DataFrame:
@@ -113,10 +126,12 @@ class FlowBatchWriter:
     ``buckets`` sets how finely the raw store is split by file name.  A batch reads
     the earlier keys of the buckets it touches, so more buckets mean less to read
     per batch when batches carry few files; raise it for long-running streams.
+    ``chunk_lines`` is how many lines of one file a task writes together, so that a
+    file with most of the lines is written by many tasks.
     """
 
     def __init__(self, root: str, outputs=("raw", "windows"), model=None, cutoff: float | None = None,
-                 buckets: int = 64):
+                 buckets: int = 64, chunk_lines: int = CHUNK_LINES):
         unknown = set(outputs) - set(OUTPUTS)
         if unknown:
             raise ValueError(f"unknown outputs: {sorted(unknown)}")
@@ -131,6 +146,7 @@ class FlowBatchWriter:
         self.model = model
         self.cutoff = cutoff
         self.buckets = buckets
+        self.chunk_lines = chunk_lines
 
     def path(self, output: str) -> str:
         return f"{self.root}/{output}"
@@ -148,8 +164,7 @@ class FlowBatchWriter:
         lines = lines.withColumn("bucket", _bucket(self.buckets))
         if not path_exists(spark, self.path("raw")):
             return lines
-        buckets = sorted(r[0] for r in lines.select("bucket").distinct().collect())
-        seen = _earlier_keys(spark, self.path("raw"), buckets, batch_id)
+        seen = earlier_keys(lines, self.path("raw"), batch_id)
         if seen is None:
             return lines
         return lines.join(seen, ["bucket", *LINE_KEYS], "left_anti")
@@ -180,11 +195,12 @@ class FlowBatchWriter:
                     "scores",
                     batch_id,
                 )
-            # Later batches are checked against the raw lines, so they are written last:
-            # one file per bucket, replacing only this batch's folders on a replay.
+            # Later batches are checked against the raw lines, so they are written last,
+            # replacing only this batch's folders on a replay.
             (
                 fresh.withColumn("batch_id", F.lit(batch_id))
-                .repartition("bucket")
+                .repartition("bucket", F.floor(F.col("line_no") / F.lit(self.chunk_lines)))
+                .sortWithinPartitions("bucket", "batch_id", *LINE_KEYS)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("bucket", "batch_id")

@@ -61,6 +61,43 @@ def test_replayed_batch_rewrites_the_same_output(spark, tmp_path):
     assert stream.window_aggregates(spark, str(tmp_path / "store")).first().connection_count == 5
 
 
+def _lines(spark, name, count):
+    """Lines of one export file, made up for the test."""
+    measures = [F.lit(0.5).alias(f.name) for f in FLOW_RECORD_SCHEMA.fields[3:-1]]
+    stamp = F.lit("2024-03-01 10:00:00").cast("timestamp_ntz")
+    return spark.range(1, count + 1).select(
+        F.lit(name).alias("file_name"), F.col("id").alias("line_no"), stamp.alias("capture_ts"), *measures,
+        F.lit(0).alias("IsAnomaly"),
+    )
+
+
+def test_a_dominant_file_is_written_by_several_tasks(spark, tmp_path):
+    root = str(tmp_path / "store")
+    writer = stream.FlowBatchWriter(root, outputs=("raw",), buckets=1, chunk_lines=50)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        writer(_lines(spark, "big.csv", 1000).union(_lines(spark, "small.csv", 5)), 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    per_file = spark.read.parquet(f"{root}/raw").groupBy(F.input_file_name()).count().toPandas()["count"]
+    assert per_file.sum() == 1005
+    assert len(per_file) > 3 and per_file.max() < 500
+
+
+def test_a_late_batch_reads_only_keys_of_its_own_files(spark, tmp_path):
+    root = str(tmp_path / "store")
+    writer = stream.FlowBatchWriter(root, outputs=("raw",), buckets=1)
+    for batch_id, name in enumerate(("a.csv", "b.csv", "c.csv")):
+        writer(_lines(spark, name, 20), batch_id)
+    late = _lines(spark, "b.csv", 25)
+    keys = stream.earlier_keys(late.withColumn("bucket", F.lit(0)), writer.path("raw"), 3)
+    assert {r.file_name for r in keys.collect()} == {"b.csv"}
+    pushed = keys._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(file_name,b.csv)" in pushed and "LessThanOrEqual(file_name,b.csv)" in pushed
+    writer(late, 3)
+    assert stream.stored_lines(spark, root).count() == 65
+
+
 def test_streaming_scoring_scores_each_line_once(spark, sf0001, tmp_path):
     train = jobs._model_input(spark, sf0001).select("row_id", "PacketSize", "Duration")
     model, cutoff = iforest.fit_with_cutoff(train, ["PacketSize", "Duration"], n_trees=10, max_samples=64)
