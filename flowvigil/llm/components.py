@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from flowvigil.llm.storage import stored
 
 
-def _mark(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether each node ``a`` has a single edge, to a node ``b`` that leads no further."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up")).union(edges.select("b", F.lit(0)))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("n"))
+    return nodes.where("up > 0 and n > 1").groupBy().count().first()[0] == 0
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,8 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
         "links",
     )
-    mark = _mark(edges)
-    while mark[0]:
+    while not _all_stars(edges):
         both = edges.union(edges.select("b", "a"))
         centre = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
         larger = both.where("b > a").join(centre, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
@@ -38,9 +40,6 @@ def connected_components(links: DataFrame) -> DataFrame:
             .distinct(),
             "links",
         )
-        before, mark = mark, _mark(edges)
-        if mark == before:
-            break
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct()
     )
