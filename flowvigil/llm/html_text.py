@@ -79,7 +79,8 @@ _TOKEN = re.compile(
 _NAMES = re.compile(
     r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE
 )
-_HIDDEN = re.compile(r"(?<![\w-])hidden(?![\w-])|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s\"'=/]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
+_UNSEEN = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])")
 _PART = re.compile(r"[a-z]+")
 
 _INLINE = frozenset(
@@ -101,6 +102,19 @@ _FRAME_NAMES = frozenset(
 )
 
 
+def _is_hidden(attributes: str) -> bool:
+    """Whether the element is not shown; clipped content, as in ``overflow:hidden``, is."""
+    lower = attributes.lower()
+    if "hidden" not in lower and "none" not in lower:
+        return False
+    return any(
+        name == "hidden"
+        or name == "aria-hidden" and value.strip("\"' ") == "true"
+        or name == "style" and _UNSEEN.search(value)
+        for name, value in _ATTRIBUTE.findall(lower)
+    )
+
+
 class Block(NamedTuple):
     text: str
     words: int
@@ -167,7 +181,7 @@ def text_blocks(page: str) -> list[Block]:
             for value in _NAMES.findall(attributes)
             for part in _PART.findall(value.lower())
         )
-        named = named or bool(attributes and _HIDDEN.search(attributes))
+        named = named or _is_hidden(attributes)
         if tag in _INLINE:
             if named and tag != "a":
                 end_block()

@@ -33,6 +33,26 @@ def test_pages_without_an_article_element():
     assert html_text.main_text(page, tree) == ("word " * 60 + "text " * 40).strip()
 
 
+@pytest.mark.parametrize(
+    ("attributes", "shown"),
+    [
+        ('style="overflow:hidden"', True),
+        ('title="the hidden valley" data-hidden=1', True),
+        ('aria-hidden="false"', True),
+        ("hidden", False),
+        ('id=x hidden=""', False),
+        ('style="color:red; display: none"', False),
+        ("style='visibility:hidden'", False),
+        ('aria-hidden="true"', False),
+    ],
+)
+def test_only_elements_that_are_not_shown_are_left_out(attributes, shown):
+    tree = html_text.fit_tree(html_text.LABELLED_BLOCKS)
+    text = ("word " * 60).strip()
+    page = f"<div {attributes}><article><p>{text}</p></article></div>"
+    assert html_text.main_text(page, tree) == (text if shown else "")
+
+
 def _tokenizer(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
