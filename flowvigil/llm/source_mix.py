@@ -4,26 +4,29 @@ Each source is cut into blocks of equal text length.  With target weight w, the
 k-th block of a source (from 0) may be placed from slot k/w on and must be
 placed before slot (k+1)/w.  Filling each slot with the released block that has
 the earliest deadline keeps every source within one block of its share at all
-times.  Weights are whole numbers of slots in a frame; after each frame all
-sources are exactly on target, so one frame's schedule serves for all.
+times.  The slots are filled in frames, side by side: which blocks stand before
+a frame follows from the weights alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_CHARS = 100_000
 FRAME_SLOTS = 1000
 ROWS_PER_RANGE = 10_000
+# weights are whole numbers with this sum
+WHOLE = 1_000_000_000
 
 
-def frame_slots(sizes: DataFrame, weights: dict[str, float] | None, slots: int) -> DataFrame:
-    """Slots of a frame for each source: ``source, share``, from ``source, chars``.
+def source_weights(sizes: DataFrame, weights: dict[str, float] | None, slots: int) -> DataFrame:
+    """Target weights as whole numbers: ``source, chars, weight``, from ``source, chars``.
 
     Without ``weights``, a source's weight is the square root of its size, which
     lifts small sources.  Sources that ``weights`` leaves out get that too, in
-    proportion.  Every source has one slot at least.
+    proportion.  Every source gets a slot in two frames at least, or, where that
+    would take more than a hundredth of all slots, an even share of a hundredth.
     """
     natural = F.sqrt(F.greatest("chars", F.lit(1)))
     everything = Window.partitionBy()
@@ -32,29 +35,85 @@ def frame_slots(sizes: DataFrame, weights: dict[str, float] | None, slots: int)
         given = F.create_map(*(F.lit(x) for k, w in weights.items() for x in (k, float(w))))
         share = F.coalesce(F.greatest(given[F.col("source")], F.lit(0.0)), share)
     weighed = sizes.withColumn("weight", share).withColumn(
-        "weight", F.col("weight") / F.sum("weight").over(everything)
+        "weight", F.coalesce(F.try_divide("weight", F.sum("weight").over(everything)), F.lit(0.0))
     )
-    n = F.count("*").over(everything)
-    total = F.greatest(F.lit(slots), 4 * n)
-    exact = F.col("weight") * (total - n)
-    left = total - n - F.sum(F.floor(exact)).over(everything)
+    least = F.least(F.lit(0.5 / slots), 0.01 / F.count("*").over(everything))
+    lifted = weighed.withColumn("weight", F.greatest("weight", least))
+    exact = F.col("weight") / F.sum("weight").over(everything) * WHOLE
+    left = WHOLE - F.sum(F.floor(exact)).over(everything)
     place = F.row_number().over(Window.orderBy(F.desc(exact - F.floor(exact)), "source"))
-    return weighed.select(
-        "source", (1 + F.floor(exact) + (place <= left).cast("long")).alias("share")
+    return lifted.select("source", "chars", (F.floor(exact) + (place <= left).cast("long")).alias("weight"))
+
+
+def _div(a: Column, b: Column) -> Column:
+    return F.call_function("div", a, b)
+
+
+def _with_start(frames: DataFrame) -> DataFrame:
+    """Add ``done``: how many blocks of each source stand before the slot ``first``.
+
+    These are the blocks due by then and, of each source, perhaps the one that is
+    released and due later.  Such blocks are taken by deadline as long as all
+    blocks taken find slots between their release and ``first``.
+    """
+    total, first, zero = F.col("total"), F.col("first"), F.lit(0).cast("long")
+    ceil = lambda a, b: _div(a + b - 1, b)
+
+    def begun(s, i):
+        k = F.col("due")[i]
+        return F.struct(
+            ceil((k + 1) * total, s["weight"]).alias("due"), i.alias("i"), _div(k * total, s["weight"]).alias("released")
+        )
+
+    def free(slot):
+        # without the blocks that are released from this slot on and due before the frame
+        whole = lambda n, s: n + F.greatest(zero, _div(s["weight"] * first, total) - ceil(s["weight"] * slot, total))
+        return F.struct(slot.alias("slot"), (first - slot - F.aggregate("sources", zero, whole)).alias("free"))
+
+    def take(state, block):
+        since = lambda x: x["slot"] <= block["released"]
+        fits = (F.size(state["taken"]) < F.col("left")) & ~F.exists(state["room"], lambda x: since(x) & (x["free"] <= 0))
+        less = lambda x: F.struct(x["slot"].alias("slot"), (x["free"] - since(x).cast("long")).alias("free"))
+        return F.when(
+            fits,
+            F.struct(
+                F.transform(state["room"], less).alias("room"),
+                F.concat(state["taken"], F.array(block["i"])).alias("taken"),
+            ),
+        ).otherwise(state)
+
+    earliest = F.array_min(F.transform("begun", lambda x: x["released"]))
+    no_room = F.array().cast("array<struct<slot:bigint,free:bigint>>")
+    start = F.struct(F.col("room").alias("room"), F.array().cast("array<int>").alias("taken"))
+    return (
+        frames.withColumn("due", F.transform("sources", lambda s: _div(s["weight"] * first, total)))
+        .withColumn("left", first - F.aggregate("due", zero, lambda n, k: n + k))
+        .withColumn("begun", F.array_sort(F.filter(F.transform("sources", begun), lambda x: x["released"] < first)))
+        .withColumn(
+            "room", F.when(F.size("begun") > 0, F.transform(F.sequence(earliest, first - 1), free)).otherwise(no_room)
+        )
+        .withColumn("taken", F.aggregate("begun", start, take, lambda state: state["taken"]))
+        .withColumn("done", F.transform("due", lambda k, i: k + F.array_contains("taken", i).cast("long")))
+        .select("sources", "total", "first", "done")
     )
 
 
-def frame_schedule(slots: DataFrame) -> DataFrame:
-    """Earliest deadline first over one frame: ``source, share, total, nth, slot``."""
-    frame = slots.agg(F.array_sort(F.collect_list(F.struct("source", "share"))).alias("sources")).select(
-        "sources", F.aggregate("sources", F.lit(0).cast("long"), lambda n, s: n + s["share"]).alias("total")
+def schedule(weights: DataFrame, block_chars: int, slots: int) -> DataFrame:
+    """Earliest deadline first: ``source, nth, slot`` for each block of ``source, chars, weight``."""
+    blocks = (F.floor(F.col("chars") / block_chars) + 1).alias("blocks")
+    one = weights.agg(F.array_sort(F.collect_list(F.struct("source", "weight", blocks))).alias("sources")).select(
+        "sources", F.aggregate("sources", F.lit(0).cast("long"), lambda n, s: n + s["weight"]).alias("total")
     )
     total = F.col("total")
-    share = lambda i: F.col("sources")[i]["share"]
+    last = F.array_max(F.transform("sources", lambda s: _div(s["blocks"] * total, s["weight"])))
+    frames = one.where(total > 0).select(
+        "sources", "total", F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(slots).cast("long"))).alias("first")
+    )
 
     def place(state, slot):
-        released = lambda k, i: F.floor(k * total / share(i)) <= slot
-        deadline = lambda k, i: F.when(released(k, i), F.ceil((k + 1) * total / share(i)))
+        weight = lambda i: F.col("sources")[i]["weight"]
+        released = lambda k, i: _div(k * total, weight(i)) <= slot
+        deadline = lambda k, i: F.when(released(k, i), _div((k + 1) * total + weight(i) - 1, weight(i)))
         waiting = F.transform(state["done"], lambda k, i: F.struct(deadline(k, i).alias("due"), i.alias("i"), k.alias("nth")))
         chosen = F.array_min(F.filter(waiting, lambda x: x["due"].isNotNull()))
         return F.struct(
@@ -64,21 +123,15 @@ def frame_schedule(slots: DataFrame) -> DataFrame:
             ).alias("order"),
         )
 
-    start = F.struct(
-        F.transform("sources", lambda _: F.lit(0).cast("long")).alias("done"),
-        F.array().cast("array<struct<i:int,nth:bigint,slot:bigint>>").alias("order"),
-    )
-    order = F.aggregate(F.sequence(F.lit(0).cast("long"), total - 1), start, place, lambda s: s["order"])
+    # a stated number of tasks, because frames are small rows with much work
+    tasks = int(weights.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    start = F.struct(F.col("done").alias("done"), F.array().cast("array<struct<i:int,nth:bigint,slot:bigint>>").alias("order"))
+    order = F.aggregate(F.sequence("first", F.col("first") + slots - 1), start, place, lambda s: s["order"])
     return (
-        frame.where(total > 0)
-        .select("sources", "total", F.explode(order).alias("o"))
-        .select(
-            F.col("sources")[F.col("o.i")]["source"].alias("source"),
-            F.col("sources")[F.col("o.i")]["share"].alias("share"),
-            "total",
-            F.col("o.nth").alias("nth"),
-            F.col("o.slot").alias("slot"),
-        )
+        _with_start(frames.repartition(tasks, "first"))
+        .select("sources", F.explode(order).alias("o"))
+        .where(F.col("o.nth") < F.col("sources")[F.col("o.i")]["blocks"])
+        .select(F.col("sources")[F.col("o.i")]["source"].alias("source"), "o.nth", "o.slot")
     )
 
 
@@ -117,13 +170,8 @@ def mix_sources(
         "_mix_source", "_mix_range", F.coalesce(F.sum("chars").over(earlier), F.lit(0)).alias("_mix_before")
     )
     by_source = sizes.groupBy(F.col("_mix_source").alias("source")).agg(F.sum("chars").alias("chars"))
-    schedule = frame_schedule(frame_slots(by_source, weights, slots))
-    share = schedule.select(F.col("source").alias("_mix_source"), F.col("share").alias("_mix_share")).distinct()
-    places = schedule.select(
-        F.col("source").alias("_mix_source"),
-        F.col("nth").alias("_mix_nth"),
-        F.col("slot").alias("_mix_slot"),
-        F.col("total").alias("_mix_total"),
+    places = schedule(source_weights(by_source, weights, slots), block_chars, slots).select(
+        F.col("source").alias("_mix_source"), F.col("nth").alias("block"), F.col("slot").alias("mix_slot")
     )
     within = (
         Window.partitionBy("_mix_source", "_mix_range")
@@ -131,12 +179,10 @@ def mix_sources(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     start = F.col("_mix_before") + F.coalesce(F.sum("_mix_size").over(within), F.lit(0))
+    kept = [c for c in rows.columns if c not in ("block", "mix_slot")]
     return (
         rows.join(offsets, ["_mix_source", "_mix_range"])
-        .withColumn("block", F.floor(start / block_chars))
-        .join(share, "_mix_source")
-        .withColumn("_mix_nth", F.col("block") % F.col("_mix_share"))
-        .join(places, ["_mix_source", "_mix_nth"])
-        .withColumn("mix_slot", F.floor(F.col("block") / F.col("_mix_share")) * F.col("_mix_total") + F.col("_mix_slot"))
-        .select(*(documents[c] for c in documents.columns if c not in ("block", "mix_slot")), "block", "mix_slot")
+        .select(*(rows[c] for c in kept), F.floor(start / block_chars).alias("block"))
+        .join(places, ["_mix_source", "block"])
+        .select(*(c for c in documents.columns if c not in ("block", "mix_slot")), "block", "mix_slot")
     )

@@ -8,18 +8,25 @@ import pytest
 from flowvigil.llm import source_mix, vector_search
 
 
-def test_every_source_stays_within_one_block_of_its_share(spark):
-    sizes = spark.createDataFrame([("a", 900), ("b", 100), ("c", 1), ("", 40)], "source string, chars long")
-    weights = {"a": 5.0, "b": 3.0, "c": 1.5, "": 0.5}
-    slots = source_mix.frame_slots(sizes, weights, 100)
-    frame = source_mix.frame_schedule(slots).orderBy("slot").collect()
-    assert [r.slot for r in frame] == list(range(100))
+@pytest.mark.parametrize(
+    "weights",
+    [
+        {"a": 5.0, "b": 3.0, "c": 1.5, "": 0.5},
+        {"a": 0.2} | {f"s{k}": 0.8 / 19 for k in range(19)},
+        {"a": 0.5} | {f"s{k}": 0.1 + k % 7 / 50 for k in range(9)},
+    ],
+)
+def test_every_source_stays_within_one_block_of_its_weight(spark, weights):
+    sizes = spark.createDataFrame([(s, int(4000 * w / sum(weights.values()))) for s, w in weights.items()], "source string, chars long")
+    whole = source_mix.source_weights(sizes, weights, 100)
+    frames = source_mix.schedule(whole, 10, 100).orderBy("slot").collect()
+    assert [r.slot for r in frames[:390]] == list(range(390))
     placed = dict.fromkeys(weights, 0)
-    for r in frame:
+    for r in frames[:390]:
         assert r.nth == placed[r.source]
         placed[r.source] += 1
-        for other in frame[:100]:
-            assert abs(placed[other.source] - (r.slot + 1) * other.share / 100) < 1
+        for source, weight in weights.items():
+            assert abs(placed[source] - (r.slot + 1) * weight / sum(weights.values())) < 1 + 1e-6
 
 
 def test_all_rows_are_mixed_once(spark):
