@@ -35,6 +35,18 @@ def test_alert_reasons_by_hand(spark):
     assert got == {(1, 1): ("a", 1.0, 0.1), (1, 5): ("a", 5.0, 0.5), (2, 9): ("b", 0.0, 0.2), (3, 9): (None, None, None)}
 
 
+def test_supervised_detector_keeps_the_share_of_anomalies_in_large_tables(spark):
+    flows = spark.range(250_000).select(
+        F.col("id").alias("row_id"),
+        *[F.sin(F.col("id") * (k + 2)).alias(c) for k, c in enumerate(supervised.MEASURE_COLUMNS)],
+        (F.xxhash64("id") % 100 == 0).cast("int").alias("IsAnomaly"),
+    )
+    share, probability = (
+        supervised.score_supervised(supervised.fit_supervised(flows), flows).agg(F.avg("IsAnomaly"), F.avg("anomaly_probability")).first()
+    )
+    assert probability == pytest.approx(share, rel=1e-3)
+
+
 def test_supervised_detector_learns_and_ignores_later_labels(spark, tmp_path):
     flows = spark.range(1000).select(
         F.col("id").alias("row_id"),
