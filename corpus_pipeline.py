@@ -17,7 +17,10 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents in a language that the labelled documents hold."""
+    """Keep documents in a language that the labelled documents hold.
+
+    Documents with a null ``doc_id`` are left out, because later stages tell documents apart by it.
+    """
     found = language_id.identify_language(docs, language_model(docs))
     good = found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
     return docs.join(good.select("doc_id"), "doc_id", "left_semi").select(docs.columns)

@@ -423,7 +423,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     of fewer than five words is one shingle.  ``component_id`` is the smallest
     ``doc_id`` that links lead to, the document's own included.  Null and blank
     texts have no shingles and no links.  ``doc_id`` must be unique; other
-    columns are ignored.
+    columns are ignored.  A row with a null ``doc_id`` links no documents: it gets
+    the component of the documents with the same shingles, or null without any.
 
     Shingles are compared by 55-bit hashes.  Equal sets are joined first, so a
     group of copies counts as one set, and groups of near copies are linked to
@@ -433,8 +434,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     keyed = stored(
         documents.transform(map_batches, _read_sets, "doc_id long, n long, key long, sketch array<long>"), "shingle-sets"
     )
+    documents = documents.where("doc_id is not null")
     sets = stored(
-        keyed.where("key is not null")
+        keyed.where("key is not null and doc_id is not null")
         .groupBy("key", "n")
         .agg(F.min(F.struct("doc_id", "sketch")).alias("first"))
         .select("key", "n", "first.doc_id", "first.sketch"),
@@ -472,6 +474,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
-    """The first document of each group of near duplicates, with all its columns."""
+    """The first document of each group of near duplicates, with all its columns.
+
+    Rows with a null ``doc_id`` are left out.
+    """
     kept = near_duplicates(documents).where("doc_id = component_id").select("doc_id")
     return documents.join(kept, "doc_id", "left_semi").select(documents.columns)

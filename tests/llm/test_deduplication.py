@@ -65,6 +65,14 @@ def test_near_duplicate_groups(spark, monkeypatch, common):
     assert got == _groups(texts)
 
 
+def test_copies_without_an_id_break_no_links(spark):
+    words = [f"w{k}" for k in range(100)]
+    copy, near = " ".join(words), " ".join([*words[:-1], "other"])
+    rows = [(None, copy), (5, copy), (6, copy), (7, near), (None, "a text of its own without an id"), (8, "something else")]
+    got = jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(None, 5), (5, 5), (6, 5), (7, 5), (None, None), (8, 8)}
+
+
 def test_one_of_each_group_stays_with_all_columns(spark):
     rows = _frame(spark, {4: "a b c d e f", 2: "a b c d e f", 3: None, 9: "z"})
     kept = jaccard_join.keep_one_of_each_group(rows)
