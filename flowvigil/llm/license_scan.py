@@ -124,8 +124,12 @@ def fit_license_model(spark: SparkSession) -> LicenseModel:
     wrong = scored.where("label = 0").agg(F.max("p")).first()[0]
     plain = set().union(*map(_split_words, OTHER_PARAGRAPHS)) - {"license"}
     named = set().union(*(_split_words(n) for names in FAMILY_NAMES.values() for n in names))
-    cues = sorted(w for w in named - plain | {"license", "licence", "licensed", "mit", "gnu"} if not w.isdigit())
-    return LicenseModel(steps, labels, cues, max(0.5, wrong))
+    cues = {w for w in named - plain | {"license", "licence", "licensed", "mit", "gnu"} if not w.isdigit()}
+    # a name made of plain words only is found by these, so that every notice above holds a cue
+    for words in (_split_words(n) for names in FAMILY_NAMES.values() for n in names):
+        if not words & cues:
+            cues |= {w for w in words if not w.isdigit()}
+    return LicenseModel(steps, labels, sorted(cues), max(0.5, wrong))
 
 
 def find_licenses(documents: DataFrame, model: LicenseModel) -> DataFrame:

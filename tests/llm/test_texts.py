@@ -131,6 +131,13 @@ def test_licence_notices(spark):
     assert [(r.doc_id, r.notice, r.family) for r in sorted(got, key=lambda r: r.paragraph)] == [(1, n, f) for n, f in notices.items()]
 
 
+def test_every_licence_name_is_found(spark):
+    notices = [(f"Released under the {name}.", family) for family, names in license_scan.FAMILY_NAMES.items() for name in names]
+    rows = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(notices)], "doc_id long, text string")
+    got = license_scan.find_licenses(rows, license_scan.fit_license_model(spark)).collect()
+    assert {(r.notice, r.family) for r in got} == set(notices)
+
+
 @pytest.mark.parametrize("operator", [html_text.extract_main_text])
 def test_empty_page_table(spark, operator):
     assert operator(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
