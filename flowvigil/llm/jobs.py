@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowvigil.llm import (
+    collocations,
     decontaminate,
     html_text,
     jaccard_join,
     language_id,
     license_scan,
+    simhash,
     source_mix,
     substring_dedup,
     token_counts,
     vector_search,
+    whitening,
 )
 
 TOKENIZER_FOLDER = "TOKENIZER_DIR"
@@ -90,3 +93,19 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors to every fiftieth vector."""
     embeddings = table(spark, folder, "embeddings")
     return vector_search.nearest_neighbours(embeddings, embeddings.where("vec_id % 50 = 0"), k=5)
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most closely."""
+    return collocations.collocations(table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The coordinates of every vector along the four leading components, scaled to variance one."""
+    white = whitening.whiten(table(spark, folder, "embeddings"))
+    return white.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document and its group of close fingerprints."""
+    return simhash.simhash_duplicates(table(spark, folder, "documents"))
