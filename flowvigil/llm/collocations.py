@@ -23,14 +23,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowvigil.llm.storage import map_batches, stored
-from flowvigil.llm.words import Chunk, Words, hash_words, mix, splitter, window_hashes
+from flowvigil.llm.words import CHUNK_BYTES, Chunk, Words, hash_words, mix, splitter, window_hashes
 
 LONGEST = 4
 LEAST = 30
 MOST_PHRASES = 2000
 SWALLOWED = 80  # per cent of a phrase's occurrences that lie in a longer one
 UNKNOWN = "und"
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 PARTITION_RUNS = 8_000_000
 
 _SPACE, _BREAK = 0x20, 0x0A
@@ -66,30 +66,48 @@ def plain_text(text: bytes) -> tuple[bytes, int]:
     return out.tobytes(), len(starts)
 
 
+class _Block:
+    """Texts of one language on their way into a block."""
+
+    def __init__(self) -> None:
+        self.raw: list[bytes] = []
+        self.plain: list[bytes] = []
+        self.waiting = self.size = self.words = 0
+
+    def add(self, text: bytes) -> None:
+        self.raw.append(text)
+        self.waiting += len(text)
+        self.size += len(text)
+        if self.waiting >= CHUNK_BYTES:
+            self.settle()
+
+    def settle(self) -> None:
+        text, n = plain_text(b"\n".join(self.raw))
+        self.plain.append(text)
+        self.words += n
+        self.raw, self.waiting = [], 0
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    waiting: dict[str, list[bytes]] = {}
-    sizes: dict[str, int] = {}
+    open_blocks: dict[str, _Block] = {}
 
-    def block(lang: str) -> pa.RecordBatch:
-        text, n = plain_text(b"\n".join(waiting.pop(lang)))
+    def close(lang: str) -> pa.RecordBatch:
+        block = open_blocks.pop(lang)
+        block.settle()
         number = int.from_bytes(np.random.default_rng().bytes(8), "little", signed=True)
-        sizes.pop(lang)
-        arrays = [pa.array([number]), pa.array([lang]), pa.array([n]), pa.array([text], pa.large_binary()).cast(pa.binary())]
-        return pa.RecordBatch.from_arrays(arrays, names=["block", "lang", "words", "text"])
+        columns = [[number], [lang], [block.words], [b"".join(block.plain)]]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["block", "lang", "words", "text"])
 
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            own = text.as_buffer()
-            if own is None:
-                continue
-            waiting.setdefault(lang, []).append(own.to_pybytes())
-            sizes[lang] = sizes.get(lang, 0) + own.size
-            if sizes[lang] >= BLOCK_BYTES:
-                yield block(lang)
-            elif sum(sizes.values()) >= 2 * BLOCK_BYTES:  # many languages at once
-                yield block(max(sizes, key=sizes.get))
-    for lang in list(waiting):
-        yield block(lang)
+            block = open_blocks.setdefault(lang, _Block())
+            block.add(text.as_py().encode())
+            if block.size >= BLOCK_BYTES:
+                yield close(lang)
+            elif sum(b.size for b in open_blocks.values()) >= 4 * BLOCK_BYTES:  # many languages at once
+                yield close(max(open_blocks, key=lambda k: open_blocks[k].size))
+    for lang in list(open_blocks):
+        yield close(lang)
 
 
 class Runs(NamedTuple):
@@ -199,11 +217,13 @@ def _spelled_out(blocks: DataFrame, remaining: DataFrame, partitions: int) -> Da
         )
         data, lang = np.frombuffer(texts["text"][0].as_buffer(), np.uint8), texts["lang"][0].as_py()
         runs, starts, ends = word_runs(data, lang)
-        _, at, n = np.unique(runs.hashes, return_index=True, return_counts=True)
-        keep = np.isin(_dealt(runs.hashes[at], partitions), wanted)
-        at, n = at[keep], n[keep]
-        if not len(at):
+        dealt = _dealt(runs.hashes, partitions)
+        place = np.minimum(np.searchsorted(wanted, dealt), len(wanted) - 1)  # keys come in order
+        left = np.flatnonzero(wanted[place] == dealt) if len(wanted) else place
+        if not len(left):
             return none
+        _, at, n = np.unique(runs.hashes[left], return_index=True, return_counts=True)
+        at = left[at]
         begin, end = starts[runs.first[at]], ends[runs.first[at] + runs.size[at] - 1]
         lengths = end - begin
         offsets = np.append(0, np.cumsum(lengths))

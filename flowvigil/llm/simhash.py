@@ -85,6 +85,9 @@ def _links(codes: DataFrame) -> DataFrame:
         for high in (0, 1)
         for bit in range(HALF)
     ]
+    # each code gets 64 entries, so few small tasks would become few large ones
+    tasks = int(codes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    codes = codes.repartition(tasks, "code")
     entries = codes.select("code", F.explode(F.array(*variants)).alias("entry"))
     held = entries.groupBy("entry").agg(F.count("*").alias("held"), F.max("code").alias("code"))
     held = held.where("held > 1 and code is not null").select("entry", "held")
