@@ -30,8 +30,8 @@ LEAST = 30
 MOST_PHRASES = 2000
 SWALLOWED = 80  # per cent of a phrase's occurrences that lie in a longer one
 UNKNOWN = "und"
-BLOCK_BYTES = 4 << 20
-PARTITION_RUNS = 8_000_000
+BLOCK_BYTES = 2 << 20
+PARTITION_RUNS = 2_000_000
 
 _SPACE, _BREAK = 0x20, 0x0A
 _SPLIT = splitter(bytes([_SPACE, _BREAK]), lower=False)
@@ -129,7 +129,7 @@ def word_runs(text: np.ndarray, lang: str) -> tuple[Runs, np.ndarray, np.ndarray
     for size in range(1, LONGEST + 1):
         n = max(len(words) - size + 1, 0)
         first = np.flatnonzero(piece[:n] == piece[size - 1 :][:n])
-        parts.append((mix(window_hashes(words, size)[first] ^ salt), first, np.full(len(first), size)))
+        parts.append((mix(window_hashes(words, size)[first] ^ salt), first.astype(np.int32), np.full(len(first), size, np.int8)))
     return Runs(*map(np.concatenate, zip(*parts, strict=True))), starts, ends
 
 
@@ -195,6 +195,7 @@ def _remaining_runs(blocks: DataFrame, partitions: int, least: int) -> DataFrame
                 waiting, size = [], 0
         kept = summary.frequent(least)
         kept = [k[np.isin(k, kept, assume_unique=True)].tobytes() for k in keys]
+        pa.default_memory_pool().release_unused()
         return pa.table({"block": table["block"], "partition": table["partition"], "keys": pa.array(kept, pa.binary())})
 
     sent = blocks.select("block", "lang", "text").transform(
@@ -228,6 +229,7 @@ def _spelled_out(blocks: DataFrame, remaining: DataFrame, partitions: int) -> Da
         lengths = end - begin
         offsets = np.append(0, np.cumsum(lengths))
         letters = data[np.arange(offsets[-1]) + np.repeat(begin - offsets[:-1], lengths)]
+        pa.default_memory_pool().release_unused()
         phrases = pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(letters))
         return pa.table(
             {
