@@ -27,6 +27,8 @@ _G = "_qgroup"
 MAX_BROADCAST_GROUPS = 100_000
 # A group's bracket with more rows than this is narrowed before its values are added up.
 MAX_BRACKET_ROWS = 2_000_000
+# and of a single rank, which is looked up again and again
+RANKED_ROWS = 100_000
 
 
 _BOUND_TYPES = {"lo": "double", "hi": "double", "k": "bigint", "r_lo": "bigint"}
@@ -200,3 +202,37 @@ def approx_quantile(
     for i, p in enumerate(distinct_p):
         pick = F.when(F.col("prob") == F.lit(p), F.col(f"_a{i}")).otherwise(pick)
     return joined.select(*group_cols, "n", pick.alias("approx"))
+
+
+def value_at_rank(df: DataFrame, column: str, rank: int, accuracy: int = 10_000) -> tuple[object, int]:
+    """The value at the 1-based ``rank`` of a column in ascending order, and how many rows lie below it.
+
+    A sketch brackets the rank, and exact counts confirm the bracket.  It shrinks
+    until few distinct values are left, so no task ever sorts the column.
+    """
+    rows = df.select(F.col(column).alias("_v")).where("_v is not null")
+    low, high, below, inside = None, None, 0, rows
+    while True:
+        n = inside.count()
+        if n <= RANKED_ROWS or low is not None and low == high:
+            break
+        at, width = (rank - below) / n, 4.0 / accuracy
+        bounds = inside.agg(F.percentile_approx("_v", [max(0.0, at - width), min(1.0, at + width)], accuracy)).first()[0]
+        counts = rows.agg(F.count_if(F.col("_v") < F.lit(bounds[0])), F.count_if(F.col("_v") <= F.lit(bounds[1]))).first()
+        if not counts[0] < rank <= counts[1]:  # the sketch was off: search all that is left
+            break
+        if (low, high) == (bounds[0], bounds[1]):
+            break
+        (low, high), below = bounds, counts[0]
+        inside = rows.where(F.col("_v").between(F.lit(low), F.lit(high)))
+    upto = Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = (
+        inside.groupBy("_v").agg(F.count(F.lit(1)).alias("_copies")).withColumn("_end", F.sum("_copies").over(upto) + F.lit(below))
+    ).where((F.col("_end") >= rank) & (F.col("_end") - F.col("_copies") < rank)).first()
+    return found["_v"], int(found["_end"] - found["_copies"])
+
+
+def cut_after(df: DataFrame, column: str, id_col: str, k: int) -> tuple[object, object]:
+    """The value and the id of the ``k``-th row by value, ties by smaller id."""
+    value, below = value_at_rank(df, column, k)
+    return value, value_at_rank(df.where(F.col(column) == F.lit(value)), id_col, k - below)[0]

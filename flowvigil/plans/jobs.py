@@ -12,9 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowvigil.functions.columns import packet_size, source_bin, synthetic_timestamp, time_bucket
+from flowvigil.functions.columns import is_clean, measures_nan_to_null, packet_size, source_bin, synthetic_timestamp, time_bucket
 from flowvigil.operators import alerts as alert_ops
-from flowvigil.operators import cleaning, features, iforest, insight, ordering, summaries, supervised, verdicts
+from flowvigil.operators import (
+    backtest,
+    cleaning,
+    fanout,
+    features,
+    history,
+    iforest,
+    insight,
+    ordering,
+    robust,
+    summaries,
+    supervised,
+    verdicts,
+)
 from flowvigil.schema import (
     CONTAMINATION,
     MAX_SAMPLES,
@@ -26,7 +39,7 @@ from flowvigil.schema import (
     TOP_ALERTS,
     WIDE_FEATURES,
 )
-from flowvigil.plans import stages
+from flowvigil.plans import refresh, stages
 from flowvigil.session import keep, new_run_dir
 from flowvigil.sources import flows, jdbc, tables, uploads
 from flowvigil.sources.tables import TableStore, read_input
@@ -526,3 +539,41 @@ def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, feature and detection stages from the export files; one row of counts."""
     store = _store(spark, data_dir, "full-run")
     return stages.full_run(_records(spark, data_dir), store)
+
+
+def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported flows taken into the stored feature tables of the loaded traffic."""
+    store = _store(spark, data_dir, "refresh")
+    stages.feature_stage(store)
+    return refresh.refresh_features(_records(spark, data_dir), store)
+
+
+# -- investigation -------------------------------------------------------------------------
+def _clean_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct clean export lines with a capture time."""
+    lines = measures_nan_to_null(flows.distinct_lines(_records(spark, data_dir)))
+    return lines.where(is_clean() & F.col("capture_ts").isNotNull())
+
+
+def alert_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each alert's source did in the hour before, its last heavy window and its last alert."""
+    _, aggs, thr = _groups(spark, data_dir, "alert-context")
+    flagged = _flagged(spark, data_dir, ["timestamp", "SourceIP"])
+    return history.alert_context(flagged, _clean_traffic(spark, data_dir), features.heavy_hitters(aggs, thr))
+
+
+def source_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct destinations of each source by day and week, from stored daily summaries."""
+    store = _store(spark, data_dir, "fanout")
+    daily = fanout.daily_destinations(_clean_exports(spark, data_dir))
+    return fanout.source_fanout(store.replace(daily, "daily_destinations"))
+
+
+def robust_covariance_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flows whose measures don't fit together, by their distance from an ordinary core."""
+    return robust.robust_outliers(_clean_traffic(spark, data_dir))
+
+
+def walk_forward_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detector refitted each week on all earlier flows and held against the week's labels."""
+    return backtest.walk_forward(keep(flows.row_ids(_clean_exports(spark, data_dir)), "numbered-exports"))

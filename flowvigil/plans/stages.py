@@ -92,7 +92,7 @@ def csv_folder_stage(folder: str, store: TableStore) -> DataFrame:
     return upload_stage(uploads.read_csv_folder(store.spark, folder), store)
 
 
-def _loaded_traffic(store: TableStore) -> str:
+def loaded_traffic(store: TableStore) -> str:
     """Where the loaded rows are: ``raw_traffic``, or what it was cleaned from."""
     path = store.current_path("raw_traffic")
     if store.exists("cleaning_source"):
@@ -112,7 +112,7 @@ def feature_stage(store: TableStore, sigma: float = HEAVY_SIGMA) -> DataFrame:
     observed during the writes, so the stage makes one pass per stored table.
     """
     store.scan("raw_traffic")  # fails with the name of the missing stage
-    source = _loaded_traffic(store)
+    source = loaded_traffic(store)
     loaded = store.spark.read.parquet(source).select(*RAW_TRAFFIC_COLUMNS)
     audit_obs = Observation(f"audit_{uuid.uuid4().hex[:8]}")
     audited = loaded.observe(audit_obs, *cleaning.audit_columns())

@@ -20,6 +20,11 @@ Outputs (any subset):
     five-minute capture-time window.  The current aggregates are the merge of
     all partials, so a late line simply adds to its (old) window: no watermark
     drops it and no state store grows with the number of windows.
+``activity``
+    When each source bin was active and what it sent, for each batch and five-minute
+    window.  Flows of one window are never more than five minutes apart, so
+    unbroken spells of activity follow from these sums alone, and a late line can
+    still extend a spell or join two.
 ``scores``
     New clean lines scored with an isolation forest fitted in batch beforehand.
 ``appended``
@@ -31,17 +36,19 @@ checkpoint) resumes exactly after the last committed batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowvigil.functions.columns import is_clean, measures_nan_to_null, source_bin, time_bucket
 from flowvigil.functions.local import local_table
-from flowvigil.schema import FLOW_RECORD_SCHEMA, WINDOW_AGGREGATE_COLUMNS
+from flowvigil.schema import FLOW_RECORD_SCHEMA, WINDOW_AGGREGATE_COLUMNS, WINDOW_MINUTES
 from flowvigil.sources.tables import path_exists
 
 LINE_KEYS = ["file_name", "line_no"]
 RECORD_COLUMNS = FLOW_RECORD_SCHEMA.fieldNames()
-OUTPUTS = ("raw", "windows", "scores", "appended")
+OUTPUTS = ("raw", "windows", "activity", "scores", "appended")
+# those that count each line once, for which earlier lines must be known
+COUNTED_ONCE = {"windows", "activity", "scores"}
 CHUNK_LINES = 100_000
 
 
@@ -120,6 +127,43 @@ def merge_window_partials(partials: DataFrame) -> DataFrame:
     ).select(*WINDOW_AGGREGATE_COLUMNS)
 
 
+def window_activity(clean_lines: DataFrame) -> DataFrame:
+    """When each source bin's lines of a window came first and last, and their sums."""
+    return clean_lines.groupBy(
+        source_bin("SourceIP").alias("source_ip_bin"), time_bucket("capture_ts").alias("window_start")
+    ).agg(
+        F.min("capture_ts").alias("first_ts"),
+        F.max("capture_ts").alias("last_ts"),
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("BytesSent").alias("sum_bytes_sent"),
+        F.sum("BytesReceived").alias("sum_bytes_received"),
+    )
+
+
+def merge_sessions(activity: DataFrame) -> DataFrame:
+    """Each source bin's unbroken spells: flows that follow each other within five minutes."""
+    windows = activity.groupBy("source_ip_bin", "window_start").agg(
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        *[F.sum(c).alias(c) for c in ("rows", "sum_bytes_sent", "sum_bytes_received")],
+    )
+    in_order = Window.partitionBy("source_ip_bin").orderBy("window_start")
+    reach = F.lag("last_ts").over(in_order) + F.expr(f"INTERVAL {WINDOW_MINUTES} MINUTES")
+    starts = F.when(reach >= F.col("first_ts"), 0).otherwise(1)
+    numbered = windows.withColumn("starts", starts).withColumn("session", F.sum("starts").over(in_order))
+    return (
+        numbered.groupBy("source_ip_bin", "session")
+        .agg(
+            F.min("first_ts").alias("session_start"),
+            F.max("last_ts").alias("session_end"),
+            F.sum("rows").alias("connection_count"),
+            F.sum("sum_bytes_sent").alias("total_bytes_sent"),
+            F.sum("sum_bytes_received").alias("total_bytes_received"),
+        )
+        .drop("session")
+    )
+
+
 class FlowBatchWriter:
     """The ``foreachBatch`` function that writes each micro-batch's outputs idempotently.
 
@@ -140,7 +184,7 @@ class FlowBatchWriter:
         self.root = root.rstrip("/")
         # Stored raw lines are what later batches are checked against, so any
         # de-duplicated output also keeps them.
-        if {"windows", "scores"} & set(outputs) and "raw" not in outputs:
+        if COUNTED_ONCE & set(outputs) and "raw" not in outputs:
             outputs = ("raw", *outputs)
         self.outputs = tuple(outputs)
         self.model = model
@@ -173,14 +217,16 @@ class FlowBatchWriter:
         batch_id = int(batch_id)
         if "appended" in self.outputs:
             self._write(batch.select(*RECORD_COLUMNS), "appended", batch_id)
-        if not {"raw", "windows", "scores"} & set(self.outputs):
+        if not {"raw", *COUNTED_ONCE} & set(self.outputs):
             return
         fresh = self.new_lines(batch, batch_id).persist()
         try:
             clean = fresh.filter(is_clean())
+            timed = clean.filter(F.col("capture_ts").isNotNull())
             if "windows" in self.outputs:
-                timed = clean.filter(F.col("capture_ts").isNotNull())
                 self._write(partial_window_aggregates(timed), "windows", batch_id)
+            if "activity" in self.outputs:
+                self._write(window_activity(timed), "activity", batch_id)
             if "scores" in self.outputs:
                 scored = self.model.score(
                     clean.withColumn("PacketSize", F.col("BytesSent") + F.col("BytesReceived"))
@@ -263,6 +309,15 @@ def window_aggregates(spark: SparkSession, root: str) -> DataFrame:
     return merge_window_partials(_read_batches(spark, f"{root.rstrip('/')}/windows", schema))
 
 
+def source_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """The spells of activity of every source bin, from all clean lines seen so far."""
+    schema = (
+        "source_ip_bin double, window_start timestamp_ntz, first_ts timestamp_ntz, last_ts timestamp_ntz, "
+        "rows bigint, sum_bytes_sent double, sum_bytes_received double"
+    )
+    return merge_sessions(_read_batches(spark, f"{root.rstrip('/')}/activity", schema))
+
+
 def heavy_windows(aggs: DataFrame, threshold: float | None) -> DataFrame:
     """Streamed windows above a heavy-hitter threshold fitted in batch."""
     cols = ["source_ip_bin", "window_start", "total_bytes_sent", "connection_count"]
