@@ -305,21 +305,37 @@ def _short_sketches(sets: DataFrame) -> DataFrame:
     return sets.select("key", "n", *(word(i).alias(f"word_{i}") for i in range(SKETCH)))
 
 
-def _meetings(entries: DataFrame, sketched: bool = False) -> DataFrame:
+def _meetings(entries: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs of keys from different components that meet in an entry where one of them asks.
 
-    With ``sketched``, the entries have the columns of short sketches, and pairs
-    whose sketches differ too much are left out.
+    Pairs whose sizes or sketches differ too much are left out.  The component that
+    holds most of an entry's sets is only compared with the others, never within
+    itself, so a large group of near copies costs no more than its size.
     """
-    a, b = entries.where("asks").alias("a"), entries.alias("b")
-    meet = (F.col("a.entry") == F.col("b.entry")) & (F.col("a.component") != F.col("b.component"))
-    once = (F.col("a.key") < F.col("b.key")) | ~F.col("b.asks")
-    if sketched:
-        apart = (F.bit_count(F.col(f"a.word_{i}").bitwiseXOR(F.col(f"b.word_{i}"))) for i in range(SKETCH))
-        meet &= 7 * sum(apart, F.lit(0)) <= F.col("a.n") + F.col("b.n")
-    return a.join(b, meet & once).select(
-        F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b")
-    ).distinct()
+    main = (
+        entries.groupBy("entry", "component")
+        .agg(F.count("*").alias("held"), F.max("asks").alias("asked"))
+        .groupBy("entry")
+        .agg(F.max_by("component", F.struct("held", "component")).alias("main"), F.max("asked").alias("asked"), F.count("*").alias("n"))
+        .where("asked and n > 1")
+        .select("entry", "main")
+    )
+    rows = stored(
+        entries.join(main, "entry").withColumn("outside", F.col("component") != F.col("main")).drop("main").join(_short_sketches(sets), "key"),
+        "meetings",
+    )
+    apart = (F.bit_count(F.col(f"a.word_{i}").bitwiseXOR(F.col(f"b.word_{i}"))) for i in range(SKETCH))
+    likely = (
+        (F.col("a.entry") == F.col("b.entry"))
+        & (F.col("a.component") != F.col("b.component"))
+        & (4 * F.least("a.n", "b.n") >= 3 * F.greatest("a.n", "b.n"))
+        & (7 * sum(apart, F.lit(0)) <= F.col("a.n") + F.col("b.n"))
+    )
+    once = (F.col("a.key") < F.col("b.key")) | ~(F.col("b.asks") & F.col("b.outside"))
+    pair = [F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b")]
+    from_outside = rows.where("asks and outside").alias("a").join(rows.alias("b"), likely & once).select(*pair)
+    from_main = rows.where("asks and not outside").alias("a").join(rows.where("outside and not asks").alias("b"), likely).select(*pair)
+    return from_outside.union(from_main).distinct()
 
 
 def _open_entries(placed: DataFrame) -> DataFrame:
@@ -409,9 +425,9 @@ def _all_links(members: DataFrame, links: DataFrame, sets: DataFrame, documents:
     left = left.join(bound, "key", "left").select(
         "entry", "key", (~F.col("common") | F.coalesce("short", F.lit(False))).alias("asks")
     )
-    rare = _meetings(_one_of_equal(_with_component(left, components)))
+    rare = _meetings(_one_of_equal(_with_component(left, components)), sets)
     rarest = _one_of_equal(_with_component(rarest, components)).withColumn("asks", F.lit(True))
-    close = _meetings(rarest.join(_short_sketches(sets), "key"), sketched=True)
+    close = _meetings(rarest, sets)
     return links.union(_similar(rare.union(close).distinct(), sets, documents))
 
 

@@ -17,11 +17,14 @@ BATCH_LIMITS = {"spark.sql.execution.arrow.maxRecordsPerBatch": 1000}
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet into a folder of its own and read it back.
 
-    This cuts the lineage: an executor lost later costs no earlier work.
+    This cuts the lineage: an executor lost later costs no earlier work.  Spark
+    deletes shuffle files once the driver's garbage collector has found them
+    unused, which a large heap puts off for long, so it is asked to run here.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/corpus/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
+    spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
 
 
