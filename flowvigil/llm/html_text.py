@@ -26,6 +26,7 @@ FEATURES = (
 
 # in_article: 1 inside an article or main element, 0 outside one, -1 on pages that have none.
 # in_frame: 1 inside navigation, header, footer, sidebar, form, notice, advert or comments.
+# Both weigh what surrounds a block by the text it holds, see ``_weighed``.
 # Last column: 1 for article text.
 LABELLED_BLOCKS = [
     (9, 0.0, 0, 0.0, 62, 0.0, 1, 0, 1),
@@ -81,6 +82,7 @@ _NAMES = re.compile(
 )
 _ATTRIBUTE = re.compile(r"([^\s\"'=/]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 _UNSEEN = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])")
+_HREF = re.compile(r"(?<![\w-])href\s*=", re.IGNORECASE)
 _PART = re.compile(r"[a-z]+")
 
 _INLINE = frozenset(
@@ -100,6 +102,8 @@ _FRAME_NAMES = frozenset(
     "related replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar "
     "widget".split()
 )
+# class names that begin with these tell about the page or its layout, as in has-sidebar
+_ABOUT = frozenset("has no with without is not category tag tags topic section page layout".split())
 
 
 def _is_hidden(attributes: str) -> bool:
@@ -115,12 +119,47 @@ def _is_hidden(attributes: str) -> bool:
     )
 
 
+def _has_frame_name(attributes: str) -> bool:
+    for value in _NAMES.findall(attributes):
+        for name in value.strip("\"'").lower().split():
+            parts = _PART.findall(name)
+            if parts and (parts[0] not in _ABOUT or len(parts) == 1) and not _FRAME_NAMES.isdisjoint(parts):
+                return True
+    return False
+
+
 class Block(NamedTuple):
+    """``named`` numbers the elements around the block that only their names mark as a frame."""
+
     text: str
     words: int
     link_words: int
     in_article: bool
     in_frame: bool
+    named: tuple[int, ...] = ()
+    title: bool = False
+
+
+def _weighed(blocks: list[Block]) -> tuple[list[bool], bool]:
+    """Which blocks lie in a frame, and whether the page marks its article with an element.
+
+    An element that holds the page's title and most of its text is no frame, whatever
+    it is called.  Article elements that hold less than a quarter of the text are
+    teasers beside an article that has no such element.
+    """
+    plain = [b.words - b.link_words for b in blocks]
+    held: dict[int, int] = {}
+    for b, n in zip(blocks, plain, strict=True):
+        for name in b.named:
+            held[name] = held.get(name, 0) + n
+    titled = {name for b in blocks if b.title for name in b.named}
+    released = {name for name in titled if 2 * held[name] > sum(plain)}
+    framed = [b.in_frame or any(name not in released for name in b.named) for b in blocks]
+    left = [(b.in_article, n) for b, n, f in zip(blocks, plain, framed, strict=True) if not f]
+    inside = sum(n for article, n in left if article)
+    if 4 * inside < sum(n for _, n in left):
+        return [f or b.in_article for b, f in zip(blocks, framed, strict=True)], False
+    return framed, any(article for article, _ in left)
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -130,8 +169,8 @@ def text_blocks(page: str) -> list[Block]:
     decoded, and white space inside a block becomes one space.
     """
     blocks: list[Block] = []
-    # open elements that matter: tag, inside an article, inside a frame
-    opened: list[tuple[str, bool, bool]] = [("", False, False)]
+    # open elements that matter: tag, inside an article, inside a frame, and named ones around
+    opened: list[tuple[str, bool, bool, tuple[int, ...]]] = [("", False, False, ())]
     parts: list[str] = []
     linked: list[str] = []
     in_link = False
@@ -140,7 +179,8 @@ def text_blocks(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             links = " ".join(linked).split()
-            blocks.append(Block(text, text.count(" ") + 1, len(links), *opened[-1][1:]))
+            title = any(name in ("h1", "main") for name, *_ in opened[-2:])
+            blocks.append(Block(text, text.count(" ") + 1, len(links), *opened[-1][1:], title))
         parts.clear()
         linked.clear()
 
@@ -158,43 +198,42 @@ def text_blocks(page: str) -> list[Block]:
         if not tag:
             continue
         closes = bool(token["close"] or token["close2"])
+        attributes = token["attributes"] or ""
         if tag == "a":
-            in_link = not closes
+            in_link = not closes and bool(_HREF.search(attributes))  # others only mark a place
         if tag in _EMPTY:
             if tag not in _INLINE:
                 end_block()
             continue
-        _, article, frame = opened[-1]
+        _, article, frame, around = opened[-1]
         if closes:
             if tag not in _INLINE:
                 end_block()
-            if any(tag == name for name, _, _ in opened):
+            if any(tag == name for name, *_ in opened):
                 while opened[-1][0] != tag:
                     end_block()
                     opened.pop()
                 end_block()
                 opened.pop()
             continue
-        attributes = token["attributes"] or ""
-        named = attributes and any(
-            part in _FRAME_NAMES
-            for value in _NAMES.findall(attributes)
-            for part in _PART.findall(value.lower())
-        )
-        named = named or _is_hidden(attributes)
+        hidden = _is_hidden(attributes)
+        named = not hidden and _has_frame_name(attributes)
         if tag in _INLINE:
-            if named and tag != "a":
-                end_block()
-                opened.append((tag, article, True))
+            # one inside another of its kind is noted, so that its end does not close the outer one
+            if (hidden or named) and tag != "a" or any(tag == name for name, *_ in opened):
+                if hidden or named:
+                    end_block()
+                opened.append((tag, article, frame or hidden or named, around))
             continue
         end_block()
         if opened[-1][0] in _CLOSED_BY_BLOCKS or tag in _CLOSED_BY_SAME and opened[-1][0] == tag:
             opened.pop()
-            _, article, frame = opened[-1]
+            _, article, frame, around = opened[-1]
         starts = tag in _ARTICLE and not frame
-        named = named and tag not in ("html", "body")
-        framed = tag in _FRAME or tag == "header" and not article or named
-        opened.append((tag, article or starts, frame or framed))
+        framed = tag in _FRAME or tag == "header" and not article or hidden
+        if named and tag not in ("html", "body"):
+            around = (*around, token.start())
+        opened.append((tag, article or starts, frame or framed, around))
     add(page[at:])
     end_block()
     return blocks
@@ -235,13 +274,13 @@ def fit_tree(rows: list[tuple], depth: int = 6) -> Node:
 def main_text(page: str | None, tree: Node) -> str:
     """The article text of one page: kept blocks in page order, joined by one space."""
     blocks = text_blocks(page or "")
-    has_article = any(b.in_article for b in blocks)
+    framed, has_article = _weighed(blocks)
     edge = (0, 0.0)
     about = [edge, *((b.words, b.link_words / b.words) for b in blocks), edge]
     kept = []
-    for k, block in enumerate(blocks, 1):
+    for k, (block, in_frame) in enumerate(zip(blocks, framed, strict=True), 1):
         place = int(block.in_article) if has_article else -1
-        row = (*about[k], *about[k - 1], *about[k + 1], place, int(block.in_frame))
+        row = (*about[k], *about[k - 1], *about[k + 1], place, int(in_frame))
         node = tree
         while node.feature >= 0:
             node = node.low if row[node.feature] <= node.bound else node.high

@@ -53,6 +53,29 @@ def test_only_elements_that_are_not_shown_are_left_out(attributes, shown):
     assert html_text.main_text(page, tree) == (text if shown else "")
 
 
+STORY = " ".join(f"<p>{f'story{k} ' * 30}</p>" for k in range(4))
+STORY_TEXT = " ".join(f"story{k}" for k in range(4) for _ in range(30))
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article class='post category-social'>{}</article>",
+        "<div class=has-sidebar><article>{}</article></div>",
+        "<body class='no-sidebar'><main id=content>{}</main>",
+        "<div class='search-results'><h1>story0</h1><article>{}</article></div>",
+        "<a name=top><div>{}</div>",
+        "<article><p>A teaser of another text</p></article><div>{}</div>",
+        "<span class=ad>Buy <span>now</span> cheap</span><div>{}</div>",
+        "<article>{}</article><div class=comments><article><p>I disagree " + "so much " * 90 + "</p></article></div>",
+    ],
+)
+def test_stories_are_kept_whole(page):
+    found = html_text.main_text(page.format(STORY), html_text.fit_tree(html_text.LABELLED_BLOCKS))
+    assert found.removeprefix("story0 story0 story0").strip() in STORY_TEXT and STORY_TEXT in found
+    assert not {"Buy", "cheap", "disagree", "teaser"} & {*found.split()}
+
+
 def _tokenizer(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
