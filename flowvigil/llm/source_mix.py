@@ -24,21 +24,27 @@ def source_weights(sizes: DataFrame, weights: dict[str, float] | None, slots: in
     """Target weights as whole numbers: ``source, chars, weight``, from ``source, chars``.
 
     Without ``weights``, a source's weight is the square root of its size, which
-    lifts small sources.  Sources that ``weights`` leaves out get that too, in
-    proportion.  Every source gets a slot in two frames at least, or, where that
+    lifts small sources, and each gets a slot in two frames at least, or, where that
     would take more than a hundredth of all slots, an even share of a hundredth.
+    Given ``weights`` hold as they are, in proportion to their sum; they must be
+    positive.  Sources that they leave out are weighed as above among themselves and
+    add to that sum what their natural share of all sources is.
     """
+    if weights and not all(0 < w < float("inf") for w in weights.values()):
+        raise ValueError("weights must be positive; leave out the rows of sources that are not wanted")
     natural = F.sqrt(F.greatest("chars", F.lit(1)))
     everything = Window.partitionBy()
-    share = natural / F.sum(natural).over(everything)
+    given = F.lit(None).cast("double")
     if weights:
-        given = F.create_map(*(F.lit(x) for k, w in weights.items() for x in (k, float(w))))
-        share = F.coalesce(F.greatest(given[F.col("source")], F.lit(0.0)), share)
-    weighed = sizes.withColumn("weight", share).withColumn(
-        "weight", F.coalesce(F.try_divide("weight", F.sum("weight").over(everything)), F.lit(0.0))
+        given = F.create_map(*(F.lit(x) for k, w in weights.items() for x in (k, float(w))))[F.col("source")]
+    weighed = sizes.withColumn("given", given).withColumn("weight", F.coalesce("given", natural / F.sum(natural).over(everything)))
+    # only weights found here are lifted, at the cost of each other
+    found = F.when(F.col("given").isNull(), F.col("weight"))
+    least = F.least(F.lit(0.5 / slots), 0.01 / F.count("*").over(everything)) * F.sum("weight").over(everything)
+    lifted = weighed.withColumn("found", F.sum(found).over(everything)).withColumn("raised", F.greatest(found, least))
+    lifted = lifted.withColumn(
+        "weight", F.coalesce(F.when(F.col("given").isNull(), F.col("raised") * F.col("found") / F.sum(F.when(F.col("given").isNull(), F.col("raised"))).over(everything)), "given")
     )
-    least = F.least(F.lit(0.5 / slots), 0.01 / F.count("*").over(everything))
-    lifted = weighed.withColumn("weight", F.greatest("weight", least))
     exact = F.col("weight") / F.sum("weight").over(everything) * WHOLE
     left = WHOLE - F.sum(F.floor(exact)).over(everything)
     place = F.row_number().over(Window.orderBy(F.desc(exact - F.floor(exact)), "source"))

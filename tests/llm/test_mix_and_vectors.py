@@ -29,6 +29,17 @@ def test_every_source_stays_within_one_block_of_its_weight(spark, weights):
             assert abs(placed[source] - (r.slot + 1) * weight / sum(weights.values())) < 1 + 1e-6
 
 
+def test_weights_are_taken_as_given(spark):
+    sizes = spark.createDataFrame([("a", 10), ("b", 1_000_000), ("c", 9_000_000), ("d", 1)], "source string, chars long")
+    shares = lambda given: {r.source: r.weight / source_mix.WHOLE for r in source_mix.source_weights(sizes, given, 1000).collect()}
+    assert shares({"a": 3, "b": 1, "c": 2, "d": 2}) == {"a": 0.375, "b": 0.125, "c": 0.25, "d": 0.25}
+    some = shares({"a": 0.5, "b": 0.25})
+    assert some["a"] == pytest.approx(2 * some["b"], rel=1e-6) and 0 < some["d"] < some["c"]
+    assert min(shares(None).values()) >= 0.00049
+    with pytest.raises(ValueError, match="positive"):
+        source_mix.source_weights(sizes, {"a": 0.0}, 1000)
+
+
 def test_all_rows_are_mixed_once(spark):
     rows = [(i, None if i % 50 == 0 else "w" * (i % 40), "big" if i % 3 else f"s{i % 7}", i) for i in range(900)]
     rows += [(1000, "x" * 5000, None, 0), (1001, "", "", 0)]
