@@ -11,17 +11,15 @@ from conftest import assert_same, duck
 from flowvigil.functions.columns import source_bin, time_bucket
 from flowvigil.operators import cleaning, features
 from flowvigil.plans import jobs
-from flowvigil.schema import RAW_TRAFFIC_SCHEMA
+from flowvigil.schema import MEASURE_COLUMNS, RAW_TRAFFIC_SCHEMA
 
 T0 = dt.datetime(2024, 1, 1)
 
 
-def flow(row_id, ts, src=0.1, proto=-1.25, sent=1000.0, label=0, port=0.75, **kw):
-    base = dict(row_id=row_id, timestamp=ts, SourceIP=src, DestinationIP=-0.6, SourcePort=port,
-                DestinationPort=1.5, Protocol=proto, BytesSent=sent, BytesReceived=2000.0,
-                PacketsSent=5.0, PacketsReceived=-0.5, Duration=1.0, IsAnomaly=label)
-    base.update(kw)
-    return tuple(base[c] for c in RAW_TRAFFIC_SCHEMA.fieldNames())
+def flow(row_id, ts, **changes):
+    """A clean flow whose measures are all one half, but for the given changes."""
+    values = dict.fromkeys(MEASURE_COLUMNS, 0.5) | {"row_id": row_id, "timestamp": ts, "IsAnomaly": 0} | changes
+    return tuple(values[c] for c in RAW_TRAFFIC_SCHEMA.fieldNames())
 
 
 def frame(spark, rows):
@@ -29,10 +27,10 @@ def frame(spark, rows):
 
 
 def test_cleaning_rules_and_audit(spark):
-    kept = [flow(1, T0), flow(2, T0, proto=3.0), flow(3, T0, proto=-3.0), flow(4, T0, port=None, label=None)]
-    incomplete = [flow(5, T0, sent=None), flow(6, T0, Duration=None), flow(7, T0, proto=None)]
-    out_of_range = [flow(8, T0, proto=-3.5), flow(9, T0, proto=3.0000001)]
-    both = [flow(10, T0, src=None, proto=17.0)]  # in both audits, removed once
+    kept = [flow(1, T0), flow(2, T0, Protocol=3.0), flow(3, T0, Protocol=-3.0), flow(4, T0, SourcePort=None, IsAnomaly=None)]
+    incomplete = [flow(5, T0, BytesSent=None), flow(6, T0, Duration=None), flow(7, T0, Protocol=None)]
+    out_of_range = [flow(8, T0, Protocol=-3.5), flow(9, T0, Protocol=3.0000001)]
+    both = [flow(10, T0, SourceIP=None, Protocol=17.0)]  # in both audits, removed once
     df = frame(spark, kept + incomplete + out_of_range + both)
     assert {r.row_id for r in cleaning.clean_flows(df).collect()} == {1, 2, 3, 4}
     assert {r.row_id for r in cleaning.drop_out_of_range(df).collect()} >= {1, 5, 7}
@@ -80,7 +78,8 @@ def _groups(spark, totals):
     [
         # mean 10, deviation 20: the threshold is 50
         ([0, 0, 0, 0, 10, 0, 0, 0, 20, 70], [70.0]),
-        ([7.3] * 6, []),
+        # the mean of equal values comes out just below them
+        ([0.7] * 3, []),
         # mean 1, deviation 2: 5 does not exceed a threshold of 5
         ([0, 5, 0, 0, 0], []),
         ([], []),
@@ -102,25 +101,32 @@ def test_threshold_values(spark):
 
 
 def test_window_aggregates_and_processed_rows(spark):
-    rows = [flow(i + 1, T0 + dt.timedelta(seconds=i), src=0.1 * (i % 10)) for i in range(20)]
-    rows += [flow(21, dt.datetime(2024, 1, 1, 0, 1), src=0.1), flow(22, dt.datetime(2024, 1, 1, 0, 6), src=0.1)]
-    rows += [flow(23, T0, src=0.1, sent=9_000_000.0, label=1), flow(24, T0, src=0.1, label=None)]
-    df = frame(spark, rows)
-    aggs = features.window_aggregates(df)
-    assert aggs.count() == 11
-    assert aggs.agg(F.sum("connection_count")).first()[0] == 24
-    thr = features.threshold_value(features.sigma_threshold(aggs))
-    processed = features.processed_flows(df, features.flag_groups(aggs, thr))
-    assert processed.count() == 24
-    hot = {r.row_id for r in processed.filter("is_heavy_hitter = 1").collect()}
-    assert 23 in hot and 22 not in hot
-    row23 = processed.filter("row_id = 23").first()
-    assert row23.window_anomaly_count == 1
-    assert row23.window_conn_count == 5
+    noon = dt.datetime(2024, 5, 17, 12, 0)
+    at = lambda minute, second=0: noon + dt.timedelta(minutes=minute, seconds=second)
+    rows = [
+        flow(1, at(0), SourceIP=1.04, BytesSent=4.0, Duration=3.0),
+        flow(2, at(4, 59), SourceIP=0.96, BytesSent=6.0, Duration=0.0, IsAnomaly=1),
+        flow(3, at(2), SourceIP=1.0, BytesSent=2.0, Duration=0.0, IsAnomaly=None),
+        flow(4, at(5), SourceIP=1.0, BytesSent=8.0),
+        flow(5, at(1), SourceIP=-2.26, BytesSent=-1.5),
+        flow(6, at(3), SourceIP=-2.34, BytesSent=2.5),
+    ]
+    aggs = features.window_aggregates(frame(spark, rows))
+    columns = ["source_ip_bin", "window_start", "total_bytes_sent", "connection_count", "avg_duration", "max_bytes_sent", "anomaly_count_in_window"]
+    assert {tuple(r) for r in aggs.select(columns).collect()} == {
+        (1.0, at(0), 12.0, 3, 1.0, 6.0, 1),
+        (1.0, at(5), 8.0, 1, 0.5, 8.0, 0),
+        (-2.3, at(0), 1.0, 2, 0.5, 2.5, 0),
+    }
+    # totals of 12, 8 and 1: mean 7, deviation 4.55, so that one deviation above the mean is 11.55
+    threshold = features.threshold_value(features.sigma_threshold(aggs, sigma=1))
+    processed = features.processed_flows(frame(spark, rows), features.flag_groups(aggs, threshold))
+    got = {r.row_id: (r.window_total_bytes, r.window_conn_count, r.is_heavy_hitter) for r in processed.collect()}
+    assert got == {1: (12, 3, 1), 2: (12, 3, 1), 3: (12, 3, 1), 4: (8, 1, 0), 5: (1, 2, 0), 6: (1, 2, 0)}
 
 
 def test_label_sum_is_null_when_all_labels_null(spark):
-    df = frame(spark, [flow(1, T0, label=None), flow(2, T0, label=None)])
+    df = frame(spark, [flow(1, T0, IsAnomaly=None), flow(2, T0, IsAnomaly=None)])
     assert features.window_aggregates(df).first().anomaly_count_in_window is None
     processed = features.processed_flows(df, features.flag_groups(features.window_aggregates(df), None))
     assert {r.window_anomaly_count for r in processed.collect()} == {0}

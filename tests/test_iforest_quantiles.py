@@ -36,21 +36,21 @@ def test_hand_built_tree_path_lengths():
     assert h == pytest.approx([1.0, 1.0, 1.0 + 1.207392], abs=1e-6)
 
 
-def _planted(spark, n=20):
-    """Points on a ring around the origin and, as the last row, one far outside it."""
-    angles = [2 * math.pi * i / (n - 1) for i in range(n - 1)]
-    rows = [(i + 1, 3 * math.cos(a), 3 * math.sin(a)) for i, a in enumerate(angles)]
-    rows.append((n, 400.0, -250.0))
+STRAYS = {17: (900.0, 700.0), 60: (800.0, -700.0), 101: (-650.0, 820.0)}
+
+
+def _grid(spark, strays=STRAYS):
+    """An even grid of 12 by 12 points, some of which are moved far away."""
+    rows = [(i, *strays.get(i, (float(i // 12), float(i % 12)))) for i in range(144)]
     return spark.createDataFrame(rows, "row_id long, PacketSize double, Duration double")
 
 
-def test_planted_outlier_is_flagged(spark):
-    df = _planted(spark)
-    model = iforest.IsolationForest(["PacketSize", "Duration"], n_trees=20, max_samples=20, seed=42).fit(df)
-    out = iforest.predict(model.score(df), 0.1).toPandas()
-    assert out.loc[out.row_id == 20, "prediction"].item() == -1
-    assert (out.prediction == -1).sum() <= 6
-    assert (out.prediction == 1).sum() >= 15
+def test_exactly_the_strays_are_flagged(spark):
+    df = _grid(spark)
+    model = iforest.IsolationForest(["PacketSize", "Duration"], n_trees=40, max_samples=48, seed=11).fit(df)
+    # the cutoff lies at rank 0.02 * 143 = 2.86, between the third and the fourth lowest score
+    out = iforest.predict(model.score(df), 0.02).toPandas()
+    assert set(out.row_id[out.prediction == -1]) == set(STRAYS)
     assert out.raw_score.between(-1, 0, inclusive="left").all()
 
 
@@ -109,7 +109,7 @@ def test_sampling_is_exact_and_repeatable(spark):
 
 
 def test_save_and_load_round_trip(spark, tmp_path):
-    df = _planted(spark)
+    df = _grid(spark)
     model = iforest.IsolationForest(["PacketSize", "Duration"], n_trees=8, max_samples=16).fit(df)
     model.save(spark, str(tmp_path / "model"))
     loaded = iforest.IsolationForestModel.load(spark, str(tmp_path / "model"))
@@ -119,7 +119,7 @@ def test_save_and_load_round_trip(spark, tmp_path):
 
 
 def test_a_model_with_missing_trees_does_not_load(spark, tmp_path):
-    model = iforest.IsolationForest(["PacketSize", "Duration"], n_trees=3, max_samples=16).fit(_planted(spark))
+    model = iforest.IsolationForest(["PacketSize", "Duration"], n_trees=3, max_samples=16).fit(_grid(spark))
     model.save(spark, str(tmp_path / "whole"))
     model.trees = model.trees.head(2)
     model.save(spark, str(tmp_path / "part"))
@@ -131,7 +131,7 @@ def test_a_model_with_missing_trees_does_not_load(spark, tmp_path):
 
 
 def test_chunked_scoring_matches_single_broadcast(spark):
-    df = _planted(spark, n=200)
+    df = _grid(spark)
     model = iforest.IsolationForest(["PacketSize", "Duration"], n_trees=12, max_samples=64).fit(df)
     a = model.score(df).select("row_id", "raw_score").toPandas().sort_values("row_id")
     b = model.score(df, max_broadcast_bytes=1).select("row_id", "raw_score").toPandas().sort_values("row_id")
@@ -188,18 +188,18 @@ def test_grouped_quantile_with_own_probabilities(spark):
         assert lt - slack <= target <= le + slack
 
 
-def test_ml_estimator_flags_the_planted_outlier(spark):
+def test_ml_estimator_flags_the_strays(spark):
     from pyspark.ml import Pipeline
 
     from flowvigil.operators.iforest_ml import IsolationForestDetector
 
-    df = _planted(spark)
-    detector = IsolationForestDetector(numTrees=20, maxSamples=20, contamination=0.1)
+    df = _grid(spark)
+    detector = IsolationForestDetector(numTrees=40, maxSamples=48, contamination=0.02)
     model = Pipeline(stages=[detector]).fit(df)
     out = model.transform(df).toPandas()
-    assert out.loc[out.row_id == 20, "prediction"].item() == -1
+    assert set(out.row_id[out.prediction == -1]) == set(STRAYS)
     assert {"raw_score", "anomaly_score", "prediction"} <= set(out.columns)
-    assert model.stages[0].getOrDefault("numTrees") == 20
+    assert model.stages[0].getOrDefault("numTrees") == 40
 
 
 def test_quantile_of_mostly_tied_values(spark, monkeypatch):
