@@ -219,9 +219,17 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
     )
 
 
-def _with_starts(documents: DataFrame) -> DataFrame:
-    """The documents with the column ``_repeated`` of repeated windows, null if there are none."""
-    found = repeated_windows(documents).withColumnRenamed("starts", "_repeated")
+def _free_name(documents: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column is called so."""
+    taken = {c.lower() for c in documents.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
+def _with_starts(documents: DataFrame, name: str) -> DataFrame:
+    """The documents with the column ``name`` of repeated windows, null if there are none."""
+    found = repeated_windows(documents).withColumnRenamed("starts", name)
     return documents.join(found.hint("shuffle_hash"), "doc_id", "left")
 
 
@@ -240,7 +248,8 @@ def removed_passages(documents: DataFrame) -> DataFrame:
     A word goes when it lies in thirteen words in a row that also stand in a
     document with a smaller ``doc_id``.  Words are split at white space and
     compared as they are.  The digest is that of the kept words, joined by one
-    space.  Null and blank texts have no words.
+    space.  Null and blank texts have no words.  ``doc_id`` must be unique; a row
+    with a null one keeps its whole text and takes nothing from others.
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,7 +265,7 @@ def removed_passages(documents: DataFrame) -> DataFrame:
             )
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    return _with_starts(texts).select("doc_id", "text", "_repeated").transform(
+    return _with_starts(texts, "repeated").select("doc_id", "text", "repeated").transform(
         map_batches, digest, "doc_id long, n_words long, n_removed long, kept_sha256 string"
     )
 
@@ -275,10 +284,11 @@ def drop_repeated_passages(documents: DataFrame, keep_words: int = 1) -> DataFra
         kept = [None if s is None else _keep(t, s)[0] for t, s in zip(texts, repeated, strict=True)]
         return pd.Series([None if k is None else b" ".join(k).decode() for k in kept], dtype=object)
 
-    changed = F.col("_repeated").isNotNull()
-    left = _with_starts(documents).withColumn("_left", cut(F.when(changed, F.col("text")), "_repeated"))
-    enough = F.size(F.filter(F.split("_left", " "), lambda w: w != "")) >= keep_words
-    left = left.where(~changed | enough).withColumn("text", F.when(changed, F.col("_left")).otherwise(F.col("text")))
+    repeated, rest = _free_name(documents, "repeated"), _free_name(documents, "rest")
+    changed = F.col(repeated).isNotNull()
+    left = _with_starts(documents, repeated).withColumn(rest, cut(F.when(changed, F.col("text")), repeated))
+    enough = F.size(F.filter(F.split(rest, " "), lambda w: w != "")) >= keep_words
+    left = left.where(~changed | enough).withColumn("text", F.when(changed, F.col(rest)).otherwise(F.col("text")))
     if "n_chars" in documents.columns:
         length = F.length("text").cast(documents.schema["n_chars"].dataType)
         left = left.withColumn("n_chars", F.when(changed, length).otherwise(F.col("n_chars")))

@@ -109,6 +109,7 @@ def test_repeated_passages(spark, monkeypatch, common):
 def test_cutting_passages_keeps_other_texts_as_they_are(spark):
     passage = " ".join(f"p{k}" for k in range(13))
     rows = _frame(spark, {1: passage + "\nend", 2: "new " + passage + "  more", 3: passage, 4: None, 5: "", 6: "a\tb"})
+    rows = rows.withColumns({c: rows.starts for c in ("_repeated", "repeated", "_left", "rest", "_rest")})
     left = substring_dedup.drop_repeated_passages(rows)
     assert left.columns == rows.columns
     assert {r.doc_id: r.text for r in left.collect()} == {1: passage + "\nend", 2: "new more", 4: None, 5: "", 6: "a\tb"}
