@@ -470,7 +470,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .where("centre <> other and about is not null")
         .select("entry", "centre")
     )
-    members = stored(entries.join(shared.hint("shuffle_hash"), "entry").distinct(), "shared-entries")
+    members = stored(entries.join(shared.hint("shuffle_hash"), "entry").distinct(), "shared-entries", shuffled_much=True)
     # near copies share most entries with the smallest of them
     stars = (
         members.where("key <> centre")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -14,17 +15,20 @@ from flowvigil.session import shared_dir
 BATCH_LIMITS = {"spark.sql.execution.arrow.maxRecordsPerBatch": 1000}
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, shuffled_much: bool = False) -> DataFrame:
     """Write ``df`` as Parquet into a folder of its own and read it back.
 
     This cuts the lineage: an executor lost later costs no earlier work.  Spark
     deletes shuffle files once the driver's garbage collector has found them
-    unused, which a large heap puts off for long, so it is asked to run here.
+    unused, which a large heap puts off for long.  With ``shuffled_much`` it is asked
+    to run at once, so that later steps don't need disk on top of these files.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/corpus/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
-    spark.sparkContext._jvm.System.gc()
+    if shuffled_much:
+        time.sleep(1)  # until Spark's listeners have let go of the finished query
+        spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
 
 

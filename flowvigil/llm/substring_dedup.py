@@ -187,7 +187,7 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
         .dropna(subset=rest)
         .select("anchor", (F.col("n") > COMMON).alias("common"))
     )
-    shared = stored(stretches.join(anchors.hint("shuffle_hash"), "anchor"), "stretches")
+    shared = stored(stretches.join(anchors.hint("shuffle_hash"), "anchor"), "stretches", shuffled_much=True)
     wanted = (
         shared.groupBy("anchor", "content", "common")
         .agg(F.min(F.struct("doc_id", "start", "length")).alias("s"))
@@ -195,7 +195,9 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("anchor", "content", "common", "s.start", "s.length")).alias("wanted"))
     )
     pieces = stored(
-        documents.join(wanted.hint("shuffle_hash"), "doc_id").transform(map_batches, _cut, _PIECE), "stretch-texts"
+        documents.join(wanted.hint("shuffle_hash"), "doc_id").transform(map_batches, _cut, _PIECE),
+        "stretch-texts",
+        shuffled_much=True,
     ).withColumn("piece", F.xxhash64("text"))
     found = (
         pieces.groupBy("key", "piece")
@@ -229,7 +231,7 @@ def _free_name(documents: DataFrame, name: str) -> str:
 
 def _with_starts(documents: DataFrame, name: str) -> DataFrame:
     """The documents with the column ``name`` of repeated windows, null if there are none."""
-    found = repeated_windows(documents).withColumnRenamed("starts", name)
+    found = stored(repeated_windows(documents), "repeated-windows", shuffled_much=True).withColumnRenamed("starts", name)
     return documents.join(found.hint("shuffle_hash"), "doc_id", "left")
 
 
