@@ -140,7 +140,7 @@ def test_token_counts_equal_the_public_tokenizer(spark):
             assert r.n_chars == len(text or "")
 
 
-def test_licence_notices(spark):
+def test_licence_notices(spark, licence_model):
     notices = {
         "Released under the MIT License.": "MIT",
         "This file is licensed under the Apache License, Version 2.0.": "Apache-2.0",
@@ -150,17 +150,67 @@ def test_licence_notices(spark):
     plain = ["Er ging an der Schule vorbei.", "The general public read the text with care.", "", "|"]
     text = "\n".join([*plain, *notices, *plain])
     rows = spark.createDataFrame([(1, text, "x"), (2, None, "x"), (3, "", "x"), (4, plain[0], "x")], "doc_id long, text string, family string")
-    got = license_scan.find_licenses(rows, license_scan.fit_license_model(spark)).collect()
+    got = license_scan.find_licenses(rows, licence_model).collect()
     assert [(r.doc_id, r.notice, r.family) for r in sorted(got, key=lambda r: r.paragraph)] == [(1, n, f) for n, f in notices.items()]
 
 
-def test_every_licence_name_is_found(spark):
+@pytest.fixture(scope="module")
+def licence_model(spark):
+    return license_scan.fit_license_model(spark)
+
+
+def _licences(spark, model, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {k: set() for k in range(len(texts))}
+    for r in license_scan.find_licenses(rows, model).collect():
+        found[r.doc_id].add(r.family)
+    return [found[k] for k in range(len(texts))]
+
+
+def test_every_licence_name_is_found(spark, licence_model):
     notices = [(f"Released under the {name}.", family) for family, names in license_scan.FAMILY_NAMES.items() for name in names]
     rows = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(notices)], "doc_id long, text string")
-    got = license_scan.find_licenses(rows, license_scan.fit_license_model(spark)).collect()
+    got = license_scan.find_licenses(rows, licence_model).collect()
     assert {(r.notice, r.family) for r in got} == set(notices)
 
 
+def test_pasted_wrapped_unlisted_and_mentioned_licences(spark, licence_model):
+    filler = "wandering along the river bank "
+    cases = [
+        # the usual openings of two licence texts, under a made-up copyright line
+        ("Copyright (c) 2021 J. Doe\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\r\n"
+         "of this software and associated documentation files, to deal\nin the Software without restriction.", {"MIT"}),
+        ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that "
+         "the following conditions are met:", {"BSD"}),
+        ("This work is licensed under a Creative Commons\nAttribution 4.0 International License.", {"CC-BY"}),
+        ("Licensed under the Eclipse Public License 2.0.", {"unknown"}),
+        ("We read about the MIT License project yesterday.", set()),
+        ("Sie kam mit dem Rad und fuhr mit dem Zug.", set()),
+        (filler * 400 + "Licensed under CC BY 4.0. " + filler * 400, {"CC-BY"}),
+        (filler * 40000 + "\nReleased under the MIT License.", {"MIT"}),  # over 1 MiB
+        ("Released under the MIT License.\nLicensed under the Apache License 2.0.", {"MIT", "Apache-2.0"}),
+    ]
+    assert _licences(spark, licence_model, [text for text, _ in cases]) == [families for _, families in cases]
+
+
+def test_skipped_paragraphs_hold_no_notice(spark, licence_model):
+    """Scoring every paragraph with a known word finds the same as scoring those with a needed word."""
+    vocabulary = {w for gram in licence_model.steps.stages[0].vocabulary for w in gram.split(" ")}
+    rng = random.Random(5)
+    words = sorted(vocabulary)
+    texts = [" ".join(rng.choice(words) for _ in range(rng.randrange(1, 30))) + "." for _ in range(300)]
+    texts += [" ".join(rng.choice(sorted(vocabulary - set(licence_model.cues))) for _ in range(25)) for _ in range(300)]
+    every_word = licence_model._replace(cues=words)
+    assert _licences(spark, licence_model, texts) == _licences(spark, every_word, texts)
+
+
+def test_no_documents_no_licences(spark, licence_model):
+    empty = spark.createDataFrame([], "doc_id long, text string")
+    assert license_scan.find_licenses(empty, licence_model).count() == 0
+    repeated = spark.createDataFrame([(None, "Released under the MIT License.")] * 2, "doc_id long, text string")
+    assert [(r.doc_id, r.family) for r in license_scan.find_licenses(repeated, licence_model).collect()] == [(None, "MIT")]
+
+
 @pytest.mark.parametrize("operator", [html_text.extract_main_text])
 def test_empty_page_table(spark, operator):
     assert operator(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
