@@ -242,7 +242,7 @@ def fit_license_model(spark: SparkSession) -> LicenseModel:
     learn = table.where("not held").coalesce(1).cache()
     vectors = CountVectorizer(inputCol="grams", outputCol="features", binary=True, minDF=2).fit(learn)
     regression = LogisticRegression(
-        maxIter=100, regParam=2e-4, elasticNetParam=1.0, standardization=False, weightCol="weight", family="multinomial"
+        maxIter=50, regParam=2e-4, elasticNetParam=1.0, standardization=False, weightCol="weight", family="multinomial"
     ).fit(vectors.transform(learn))
     learn.unpersist()
     steps = PipelineModel([vectors, regression])
