@@ -6,18 +6,29 @@ placed before slot (k+1)/w.  Filling each slot with the released block that has
 the earliest deadline keeps every source within one block of its share at all
 times.  The slots are filled in frames, side by side: which blocks stand before
 a frame follows from the weights alone.
+
+Where there are more than ``MOST_TOGETHER`` sources, the lighter ones are put into
+groups of similar weight.  A group is scheduled like one source, and its members
+share its slots by a schedule of their own.  A member then stays within
+one block plus its share of the group, so within two blocks, of its weight.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowvigil.llm.storage import stored
+
 BLOCK_CHARS = 100_000
 FRAME_SLOTS = 1000
 ROWS_PER_RANGE = 10_000
-# weights are whole numbers with this sum
+MOST_TOGETHER = 256
+# weights are whole numbers with about this sum
 WHOLE = 1_000_000_000
+LEAST_SHARE = 1e-5
 
 
 def source_weights(sizes: DataFrame, weights: dict[str, float] | None, slots: int) -> DataFrame:
@@ -28,7 +39,9 @@ def source_weights(sizes: DataFrame, weights: dict[str, float] | None, slots: in
     would take more than a hundredth of all slots, an even share of a hundredth.
     Given ``weights`` hold as they are, in proportion to their sum; they must be
     positive.  Sources that they leave out are weighed as above among themselves and
-    add to that sum what their natural share of all sources is.
+    add to that sum what their natural share of all sources is.  A share below
+    ``LEAST_SHARE`` (with over 1000 sources, a hundredth of an even share) counts as that,
+    so that every source has its turn.
     """
     if weights and not all(0 < w < float("inf") for w in weights.values()):
         raise ValueError("weights must be positive; leave out the rows of sources that are not wanted")
@@ -48,13 +61,19 @@ def source_weights(sizes: DataFrame, weights: dict[str, float] | None, slots: in
     exact = F.col("weight") / F.sum("weight").over(everything) * WHOLE
     left = WHOLE - F.sum(F.floor(exact)).over(everything)
     place = F.row_number().over(Window.orderBy(F.desc(exact - F.floor(exact)), "source"))
-    return lifted.select("source", "chars", (F.floor(exact) + (place <= left).cast("long")).alias("weight"))
+    smallest = F.greatest(F.floor(WHOLE * F.least(F.lit(LEAST_SHARE), 0.01 / F.count("*").over(everything))), F.lit(1))
+    return lifted.select("source", "chars", F.greatest(F.floor(exact) + (place <= left).cast("long"), smallest).alias("weight"))
 
 
 def _div(a: Column, b: Column) -> Column:
     return F.call_function("div", a, b)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once and not again for each item of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _with_start(frames: DataFrame) -> DataFrame:
     """Add ``done``: how many blocks of each source stand before the slot ``first``.
 
@@ -76,9 +95,9 @@ def _with_start(frames: DataFrame) -> DataFrame:
         whole = lambda n, s: n + F.greatest(zero, _div(s["weight"] * first, total) - ceil(s["weight"] * slot, total))
         return F.struct(slot.alias("slot"), (first - slot - F.aggregate("sources", zero, whole)).alias("free"))
 
-    def take(state, block):
+    def take(state, block, left):
         since = lambda x: x["slot"] <= block["released"]
-        fits = (F.size(state["taken"]) < F.col("left")) & ~F.exists(state["room"], lambda x: since(x) & (x["free"] <= 0))
+        fits = (F.size(state["taken"]) < left) & ~F.exists(state["room"], lambda x: since(x) & (x["free"] <= 0))
         less = lambda x: F.struct(x["slot"].alias("slot"), (x["free"] - since(x).cast("long")).alias("free"))
         return F.when(
             fits,
@@ -91,6 +110,10 @@ def _with_start(frames: DataFrame) -> DataFrame:
     earliest = F.array_min(F.transform("begun", lambda x: x["released"]))
     no_room = F.array().cast("array<struct<slot:bigint,free:bigint>>")
     start = F.struct(F.col("room").alias("room"), F.array().cast("array<int>").alias("taken"))
+    taken = _once(
+        F.col("left"), lambda left: F.aggregate("begun", start, lambda s, block: take(s, block, left), lambda s: s["taken"])
+    )
+    done = _once(F.col("taken"), lambda taken: F.transform("due", lambda k, i: k + F.array_contains(taken, i).cast("long")))
     return (
         frames.withColumn("due", F.transform("sources", lambda s: _div(s["weight"] * first, total)))
         .withColumn("left", first - F.aggregate("due", zero, lambda n, k: n + k))
@@ -98,22 +121,24 @@ def _with_start(frames: DataFrame) -> DataFrame:
         .withColumn(
             "room", F.when(F.size("begun") > 0, F.transform(F.sequence(earliest, first - 1), free)).otherwise(no_room)
         )
-        .withColumn("taken", F.aggregate("begun", start, take, lambda state: state["taken"]))
-        .withColumn("done", F.transform("due", lambda k, i: k + F.array_contains("taken", i).cast("long")))
-        .select("sources", "total", "first", "done")
+        .withColumn("taken", taken)
+        .withColumn("done", done)
+        .select("group", "sources", "total", "first", "done")
     )
 
 
-def schedule(weights: DataFrame, block_chars: int, slots: int) -> DataFrame:
-    """Earliest deadline first: ``source, nth, slot`` for each block of ``source, chars, weight``."""
-    blocks = (F.floor(F.col("chars") / block_chars) + 1).alias("blocks")
-    one = weights.agg(F.array_sort(F.collect_list(F.struct("source", "weight", blocks))).alias("sources")).select(
-        "sources", F.aggregate("sources", F.lit(0).cast("long"), lambda n, s: n + s["weight"]).alias("total")
-    )
+def _fill_slots(nodes: DataFrame, slots: int) -> DataFrame:
+    """Earliest deadline first within each group of ``group, node, weight, blocks``.
+
+    Returns ``group, node, nth, slot`` for each block of a node.
+    """
     total = F.col("total")
+    groups = nodes.groupBy("group").agg(
+        F.array_sort(F.collect_list(F.struct("node", "weight", "blocks"))).alias("sources"), F.sum("weight").alias("total")
+    )
     last = F.array_max(F.transform("sources", lambda s: _div(s["blocks"] * total, s["weight"])))
-    frames = one.where(total > 0).select(
-        "sources", "total", F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(slots).cast("long"))).alias("first")
+    frames = groups.where(total > 0).select(
+        "group", "sources", "total", F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(slots).cast("long"))).alias("first")
     )
 
     def place(state, slot):
@@ -121,26 +146,61 @@ def schedule(weights: DataFrame, block_chars: int, slots: int) -> DataFrame:
         released = lambda k, i: _div(k * total, weight(i)) <= slot
         deadline = lambda k, i: F.when(released(k, i), _div((k + 1) * total + weight(i) - 1, weight(i)))
         waiting = F.transform(state["done"], lambda k, i: F.struct(deadline(k, i).alias("due"), i.alias("i"), k.alias("nth")))
-        chosen = F.array_min(F.filter(waiting, lambda x: x["due"].isNotNull()))
-        return F.struct(
-            F.transform(state["done"], lambda k, i: k + (i == chosen["i"]).cast("long")).alias("done"),
-            F.concat(
-                state["order"], F.array(F.struct(chosen["i"].alias("i"), chosen["nth"].alias("nth"), slot.alias("slot")))
-            ).alias("order"),
+        return _once(
+            F.array_min(F.filter(waiting, lambda x: x["due"].isNotNull())),
+            lambda chosen: F.struct(
+                F.transform(state["done"], lambda k, i: k + (i == chosen["i"]).cast("long")).alias("done"),
+                F.concat(
+                    state["order"],
+                    F.array(F.struct(chosen["i"].alias("i"), chosen["nth"].alias("nth"), slot.alias("slot"))),
+                ).alias("order"),
+            ),
         )
 
     # a stated number of tasks, because frames are small rows with much work
-    tasks = int(weights.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     start = F.struct(F.col("done").alias("done"), F.array().cast("array<struct<i:int,nth:bigint,slot:bigint>>").alias("order"))
     order = F.aggregate(F.sequence("first", F.col("first") + slots - 1), start, place, lambda s: s["order"])
     return (
-        _with_start(frames.repartition(tasks, "first"))
-        .select("sources", F.explode(order).alias("o"))
-        .where(F.col("o.nth") < F.col("sources")[F.col("o.i")]["blocks"])
-        .select(F.col("sources")[F.col("o.i")]["source"].alias("source"), "o.nth", "o.slot")
+        _with_start(frames.repartition(tasks, "group", "first"))
+        .select("group", "sources", F.explode(order).alias("o"))
+        .select("group", F.col("sources")[F.col("o.i")].alias("s"), "o.nth", "o.slot")
+        .where("nth < s.blocks")
+        .select("group", "s.node", "nth", "slot")
     )
 
 
+def schedule(weights: DataFrame, block_chars: int, slots: int, together: int = MOST_TOGETHER) -> DataFrame:
+    """Earliest deadline first: ``source, nth, slot`` for each block of ``source, chars, weight``.
+
+    No more than ``together`` sources (at least 4) are scheduled in one row.
+    """
+    blocks = (F.floor(F.col("chars") / block_chars) + 1).alias("blocks")
+    nodes = weights.select(F.concat(F.lit("source "), "source").alias("node"), "weight", blocks)
+    n, alone, members = nodes.count(), together // 2, []
+    while n > together:
+        groups = -((alone - n) // together)
+        place = F.row_number().over(Window.orderBy(F.desc("weight"), "node")) - alone - 1
+        nth = _div(place.cast("long") * groups, F.lit(n - alone)).cast("string")
+        group = F.when(place >= 0, F.concat(F.lit(f"group {len(members)} "), nth))
+        grouped = nodes.withColumn("group", group)
+        members.append(grouped.where("group is not null"))
+        total = F.sum("weight").over(Window.partitionBy("group"))
+        needed = F.max(_div(F.col("blocks") * F.col("total"), F.col("weight")) + 1).alias("blocks")
+        sums = members[-1].withColumn("total", total).groupBy(F.col("group").alias("node")).agg(F.sum("weight").alias("weight"), needed)
+        nodes = grouped.where("group is null").select("node", "weight", "blocks").unionByName(sums)
+        n = alone + groups
+    placed = _fill_slots(nodes.withColumn("group", F.lit("")), slots).select("node", "nth", "slot")
+    for inner in reversed(members):
+        # the nth slot of a group, counted within it, is where the group's nth block stands
+        outer = placed.select(F.col("node").alias("group"), F.col("nth").alias("within"), F.col("slot").alias("place"))
+        inside = _fill_slots(inner, slots).withColumnRenamed("slot", "within")
+        placed = placed.join(inner.select(F.col("group").alias("node")).distinct(), "node", "left_anti").unionByName(
+            inside.join(outer, ["group", "within"]).select("node", "nth", F.col("place").alias("slot"))
+        )
+    return placed.select(F.expr("substr(node, 8)").alias("source"), "nth", "slot")
+
+
 def mix_sources(
     documents: DataFrame,
     weights: dict[str, float] | None = None,
@@ -170,7 +230,7 @@ def mix_sources(
         }
     )
     # characters before each range of a source, from one small row per range
-    sizes = rows.groupBy("_mix_source", "_mix_range").agg(F.sum("_mix_size").alias("chars"))
+    sizes = stored(rows.groupBy("_mix_source", "_mix_range").agg(F.sum("_mix_size").alias("chars")), "source-sizes")
     earlier = Window.partitionBy("_mix_source").orderBy("_mix_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         "_mix_source", "_mix_range", F.coalesce(F.sum("chars").over(earlier), F.lit(0)).alias("_mix_before")

@@ -29,6 +29,41 @@ def test_every_source_stays_within_one_block_of_its_weight(spark, weights):
             assert abs(placed[source] - (r.slot + 1) * weight / sum(weights.values())) < 1 + 1e-6
 
 
+def _sizes(spark, weights, blocks):
+    total = sum(weights.values())
+    return spark.createDataFrame([(s, int(10 * blocks * w / total)) for s, w in weights.items()], "source string, chars long")
+
+
+def test_many_sources_equal_a_plain_schedule(spark):
+    weights = {f"s{k:03d}": 1.0 + k * k % 37 for k in range(199)} | {"large": 3000.0}
+    whole = source_mix.source_weights(_sizes(spark, weights, 1500), weights, 500)
+    of = sorted((r.source, r.weight) for r in whole.collect())
+    total, done, want = sum(w for _, w in of), [0] * len(of), []
+    for slot in range(1400):
+        released = [i for i, (_, w) in enumerate(of) if done[i] * total // w <= slot]
+        first = min(released, key=lambda i: (-(-(done[i] + 1) * total // of[i][1]), i))
+        want.append((slot, of[first][0], done[first]))
+        done[first] += 1
+    got = source_mix.schedule(whole, 10, 500).where("slot < 1400").collect()
+    assert sorted((r.slot, r.source, r.nth) for r in got) == want
+
+
+def test_groups_of_small_sources_stay_within_two_blocks(spark):
+    weights = {f"s{k:02d}": 1.0 + k % 5 for k in range(70)} | {"large": 150.0, "group 0 1": 2.0}
+    whole = source_mix.source_weights(_sizes(spark, weights, 1000), weights, 100)
+    got = source_mix.schedule(whole, 10, 100, together=6).orderBy("slot").collect()
+    assert len({r.slot for r in got}) == len(got)
+    blocks = {r.source: r.chars // 10 + 1 for r in whole.collect()}
+    placed = dict.fromkeys(weights, 0)
+    for r in got:
+        assert r.nth == placed[r.source]
+        placed[r.source] += 1
+        for source, weight in weights.items():
+            due = (r.slot + 1) * weight / sum(weights.values())
+            assert placed[source] == blocks[source] or abs(placed[source] - due) < 2
+    assert placed == blocks
+
+
 def test_weights_are_taken_as_given(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1_000_000), ("c", 9_000_000), ("d", 1)], "source string, chars long")
     shares = lambda given: {r.source: r.weight / source_mix.WHOLE for r in source_mix.source_weights(sizes, given, 1000).collect()}
@@ -36,6 +71,7 @@ def test_weights_are_taken_as_given(spark):
     some = shares({"a": 0.5, "b": 0.25})
     assert some["a"] == pytest.approx(2 * some["b"], rel=1e-6) and 0 < some["d"] < some["c"]
     assert min(shares(None).values()) >= 0.00049
+    assert shares({"a": 1, "b": 1e-12, "c": 1, "d": 1})["b"] == source_mix.LEAST_SHARE
     with pytest.raises(ValueError, match="positive"):
         source_mix.source_weights(sizes, {"a": 0.0}, 1000)
 
