@@ -13,16 +13,16 @@ from flowvigil.llm import decontaminate, jaccard_join, language_id, source_mix,
 from flowvigil.llm.jobs import language_model, table
 from flowvigil.llm.storage import stored
 
-LEAST_LANGUAGE_SCORE = 0.3
-
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents in a language that the labelled documents hold.
+    """Keep documents whose text has a language; null texts and texts without letters go.
 
+    Scores set no limit.  Languages that no labelled document holds score about as low as
+    short or garbled texts in known ones, so a limit would cost good documents.
     Documents with a null ``doc_id`` are left out, because later stages tell documents apart by it.
     """
     found = language_id.identify_language(docs, language_model(docs))
-    good = found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    good = found.where(F.col("lang_pred") != language_id.UNDETERMINED)
     return docs.join(good.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 
