@@ -27,7 +27,9 @@ def stored(df: DataFrame, name: str, shuffled_much: bool = False) -> DataFrame:
     path = f"{shared_dir(spark)}/corpus/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     if shuffled_much:
-        time.sleep(1)  # until Spark's listeners have let go of the finished query
+        # Spark's listeners hold on to the query that ended last: let a tiny one follow and wait for them
+        spark.range(1).count()
+        time.sleep(1)
         spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
 
