@@ -72,3 +72,29 @@ def test_summaries_keep_all_frequent_keys():
     values, counts = np.unique(keys, return_counts=True)
     assert 0 < summary.missed < 30 and len(summary.keys) <= summary.capacity
     assert {*values[counts >= 30].tolist()} <= {*summary.frequent(30).tolist()}
+
+
+def test_each_frequent_run_is_spelled_out_once(spark, monkeypatch):
+    """Made-up copies of a few texts in many blocks: what is frequent must not be written for every block."""
+    passed = []
+    monkeypatch.setattr(mining, "stored", lambda df, name, **_: passed.append((name, df.localCheckpoint())) or passed[-1][1])
+    rows = [(i, "the old mill. by the old river", lang, "p", 1) for i in range(40) for lang in ("a-language1", "a-language2")]
+    frequent, _ = mining.frequent_runs(spark.createDataFrame(rows, SCHEMA).repartition(4), least=30)
+    found = {(r.lang, r.phrase): r.f for r in frequent.collect()}
+    assert frequent.count() == len(found) == 2 * 13
+    assert found["a-language1", "the old"] == found["a-language2", "the old"] == 80
+    handed_back = dict(passed)["frequent-hashes"]
+    assert handed_back.selectExpr("sum(length(keys)) div 8").first()[0] == 2 * 13
+
+
+def test_spelled_in_portions(monkeypatch):
+    monkeypatch.setattr(mining, "SPELLED_AT_ONCE", 2)
+    data = np.frombuffer("je ne sais où ".encode(), np.uint8)
+    got = mining.spelled(data, np.array([0, 3, 6, 0, 11]), np.array([2, 10, 10, 5, 14]))
+    assert got.to_pylist() == ["je", "ne sais", "sais", "je ne", "où"] and got.num_chunks == 3
+
+
+def test_no_task_ranks_all_phrases_of_a_language(spark):
+    """Ranking starts within shares of a language, whatever the number of phrases returned."""
+    plan = mining.collocations(spark.createDataFrame(_rows()[:20], SCHEMA), least=6)._jdf.queryExecution().optimizedPlan().toString()
+    assert "share" in plan and plan.count("row_number()") == 2
