@@ -28,7 +28,9 @@ Outputs (any subset):
 ``scores``
     New clean lines scored with an isolation forest fitted in batch beforehand.
 ``appended``
-    Every row as received (copies and NaN kept), for a plain append log.
+    Every row as received (copies and NaN kept), for a plain append log.  Each
+    export file is appended by itself, into its own folder of the batch, so a batch
+    may hold many files.
 
 The stream itself keeps no state, so stopping and restarting it (with the same
 checkpoint) resumes exactly after the last committed batch.
@@ -216,7 +218,9 @@ class FlowBatchWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch_id = int(batch_id)
         if "appended" in self.outputs:
-            self._write(batch.select(*RECORD_COLUMNS), "appended", batch_id)
+            # named by hash: folder names would lose empty names and change the type of numeric ones
+            by_file = batch.select(*RECORD_COLUMNS, F.xxhash64("file_name").alias("export"))
+            self._write(by_file, "appended", batch_id, ["export"])
         if not {"raw", *COUNTED_ONCE} & set(self.outputs):
             return
         fresh = self.new_lines(batch, batch_id).persist()

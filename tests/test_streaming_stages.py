@@ -154,6 +154,15 @@ def test_append_log_keeps_copies_and_nan_and_is_idempotent(spark, tmp_path):
     assert all(math.isnan(r.SourceIP) for r in rows)
 
 
+def test_each_export_file_of_a_batch_is_appended_by_itself(spark, tmp_path):
+    row = (1, dt.datetime(2024, 1, 1), *[0.5] * 10, 0)
+    names = ["1", "02", "", "a/b.csv", "a/b.csv"]
+    batch = spark.createDataFrame([(name, *row) for name in names], FLOW_RECORD_SCHEMA).coalesce(1)
+    stream.FlowBatchWriter(str(tmp_path / "log"), outputs=("appended",))(batch, 0)
+    assert len(list((tmp_path / "log/appended/batch_id=0").glob("export=*/*.parquet"))) == 4
+    assert sorted(r.file_name for r in stream.appended_rows(spark, str(tmp_path / "log")).collect()) == sorted(names)
+
+
 def test_database_rows_widen_integers_and_serialise_arrays(spark, sf001):
     runs = spark.read.parquet(f"{sf001}/detector_runs.parquet")
     out = jdbc.for_database(runs)
