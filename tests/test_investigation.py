@@ -80,7 +80,7 @@ def test_fanout_of_many_destinations_and_merged_deliveries(spark):
         assert have == pytest.approx(want, rel=0.05)
 
 
-def _robust(x: np.ndarray) -> np.ndarray:
+def _robust(x: np.ndarray, steps: list | None = None) -> np.ndarray:
     half = -(-len(x) // 2)
     z = (x - np.median(x, 0)) / np.median(np.abs(x - np.median(x, 0)), 0)
     d, core = (z**2).sum(1), None
@@ -89,6 +89,8 @@ def _robust(x: np.ndarray) -> np.ndarray:
         if core is not None and (new == core).all():
             return d
         core = new
+        if steps is not None:
+            steps.append(core)
         apart = x - x[core].mean(0)
         d = np.einsum("ij,jk,ik->i", apart, np.linalg.inv(np.cov(x[core].T, bias=True)), apart)
 
@@ -112,6 +114,23 @@ def test_robust_distances(spark, monkeypatch, ranked):
         robust.robust_outliers(table.withColumn("Duration", F.col("BytesSent") * 2))
 
 
+@pytest.mark.parametrize("edge", [100_000, 200, 3])
+def test_robust_steps_on_the_edge_of_the_core(spark, monkeypatch, edge):
+    """Most steps need no pass over all flows, and the result is that of plain steps."""
+    monkeypatch.setattr(robust, "EDGE", edge)
+    passes = []
+    sums = robust._sums
+    monkeypatch.setattr(robust, "_sums", lambda *args: passes.append(1) or sums(*args))
+    x = np.random.default_rng(3).standard_normal((300 if edge == 3 else 3000, 5))
+    x[: len(x) // 10] += 3
+    steps = []
+    want = _robust(x, steps)
+    table = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(x)], "row_id long, " + ", ".join(f"{m} double" for m in robust.MEASURES))
+    got = robust.robust_outliers(table).orderBy("row_id").toPandas()
+    assert np.allclose(got.distance, want, rtol=1e-6)
+    assert edge < 100_000 or len(passes) <= len(steps) / 2
+
+
 def test_weekly_refits_see_only_the_past(spark):
     flows = spark.range(4000).select(
         F.col("id").alias("row_id"),
