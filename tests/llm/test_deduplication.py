@@ -65,6 +65,15 @@ def test_near_duplicate_groups(spark, monkeypatch, common):
     assert got == _groups(texts)
 
 
+def test_sets_that_share_many_entries_form_a_pair_once(spark):
+    """Made-up index: 20 sets of one component and 20 others; each misses some of 90 entries."""
+    entries = [(e, k, k if k > 20 else 0, True) for k in range(1, 41) for e in range(90) if (e * 7 + k * k) % 11]
+    entries = spark.createDataFrame(entries, "entry long, key long, component long, asks boolean")
+    sets = spark.createDataFrame([(k, 100, [0] * 16) for k in range(1, 41)], "key long, n long, sketch array<long>")
+    met = [tuple(r) for r in jaccard_join._meetings(entries, sets).collect()]
+    assert sorted(met) == [(a, b) for a in range(1, 41) for b in range(max(a, 20) + 1, 41)]
+
+
 def test_copies_without_an_id_break_no_links(spark):
     words = [f"w{k}" for k in range(100)]
     copy, near = " ".join(words), " ".join([*words[:-1], "other"])
